@@ -14,7 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recurwise.operators import marts, reports, star
+from recurwise.operators import marts, quality, reports, star
+from recurwise.plans import validation
+from recurwise.session import new_work_dir
 from recurwise.sources.tables import SourceTables
 
 EXPORT_DAY = dt.date(2026, 7, 27)
@@ -117,3 +119,86 @@ def refund_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_vs_renewal_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue of first payments against renewals."""
     return reports.first_vs_renewal_revenue(_tables(spark, tables_dir).payments)
+
+
+# Data quality ------------------------------------------------------------
+
+def _core(t: SourceTables) -> dict[str, DataFrame]:
+    return {"users": t.users, "subscriptions": t.subscriptions, "payments": t.payments}
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each source table rule."""
+    return quality.constraint_violations(_core(_tables(spark, tables_dir)))
+
+
+def source_validation_quarantine(spark: SparkSession, tables_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Quarantine rule-breaking source rows; list each broken rule per row."""
+    out_dir = out_dir or new_work_dir(spark, "source-validation")
+    listing, _clean = validation.quarantine_sources(spark, _core(_tables(spark, tables_dir)), out_dir)
+    return listing
+
+
+def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments without a known subscription."""
+    t = _tables(spark, tables_dir)
+    return quality.orphan_payments(t.payments, t.subscriptions)
+
+
+def orphan_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions without a known user."""
+    t = _tables(spark, tables_dir)
+    return quality.orphan_subscriptions(t.subscriptions, t.users)
+
+
+def conflicting_user_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User ids with more than one distinct version."""
+    return quality.conflicting_user_versions(_tables(spark, tables_dir).users)
+
+
+def status_cancellation_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions whose status and cancellation date disagree."""
+    return quality.status_cancellation_conflicts(_tables(spark, tables_dir).subscriptions)
+
+
+def unknown_plan_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions on plans without a price."""
+    t = _tables(spark, tables_dir)
+    return quality.unknown_plan_subscriptions(t.subscriptions, star.dim_plans(spark, t.plans))
+
+
+def price_mismatch_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments charged off the list price."""
+    t = _tables(spark, tables_dir)
+    return quality.price_mismatch_payments(t.payments, t.subscriptions, star.dim_plans(spark, t.plans))
+
+
+def late_arriving_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments recorded more than a day late."""
+    return quality.late_arriving_payments(_tables(spark, tables_dir).payments)
+
+
+def duplicate_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment ids delivered more than once."""
+    return quality.duplicate_payment_rows(_tables(spark, tables_dir).payments)
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue totals of each mart against the payment total."""
+    t = _tables(spark, tables_dir)
+    return quality.revenue_reconciliation(t.payments, t.subscriptions, t.users)
+
+
+def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the raw tables and of the daily revenue mart."""
+    t = _tables(spark, tables_dir)
+    return quality.row_count_audit({
+        "raw_users": t.users, "raw_subscriptions": t.subscriptions, "raw_payments": t.payments,
+        "mart_mrr_daily": marts.mart_mrr_daily(t.payments, t.subscriptions)})
+
+
+def pending_cancellation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation requests not yet in the subscription snapshot."""
+    t = _tables(spark, tables_dir)
+    return quality.pending_cancellation_requests(t.cancellations, t.subscriptions)

@@ -79,3 +79,34 @@ def fact_payments(payments: DataFrame) -> DataFrame:
     """Every payment row, repeats and failures kept, with ``net_amount``
     (negative for a refund, which has no separate positive row)."""
     return payments.withColumn("net_amount", net_amount())
+
+
+DIM_USERS_SQL = """
+SELECT DISTINCT user_id, email, country, marketing_channel, signup_date FROM users
+"""
+
+DIM_PLANS_SQL = """
+SELECT plan_type, monthly_price FROM plans
+UNION ALL
+SELECT * FROM (VALUES ('Free', 0), ('Basic', 29000), ('Pro', 79000), ('Enterprise', 149000))
+       AS std(plan_type, monthly_price)
+WHERE plan_type NOT IN (SELECT plan_type FROM plans)
+"""
+
+FACT_SUBSCRIPTIONS_SQL = """
+SELECT *, CAST(CASE WHEN cancelled_at IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS is_churned,
+       CAST(COALESCE(cancelled_at, DATE '2026-07-27') - start_date AS INTEGER) AS subscription_days
+FROM subscriptions
+"""
+
+FACT_PAYMENTS_SQL = """
+SELECT *, CASE WHEN refund_flag THEN -amount ELSE amount END AS net_amount FROM payments
+"""
+
+COERCE_TEMPORAL_TYPES_SQL = """
+SELECT charge_ref, subscription_id, amount,
+       CASE WHEN regexp_full_match(payment_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(payment_date AS DATE) END AS payment_date,
+       outcome, received_at
+FROM charge_outcomes
+"""
