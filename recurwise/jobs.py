@@ -14,9 +14,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recurwise.operators import marts, quality, reports, star
-from recurwise.plans import validation
+from recurwise.operators import billing, cohorts, maintenance, marts, quality, reports, star
+from recurwise.plans import billing_runs, ingest, validation
 from recurwise.session import new_work_dir
+from recurwise.sources.warehouse import new_run_id
 from recurwise.sources.tables import SourceTables
 
 EXPORT_DAY = dt.date(2026, 7, 27)
@@ -202,3 +203,137 @@ def pending_cancellation_requests(spark: SparkSession, tables_dir: str) -> DataF
     """Cancellation requests not yet in the subscription snapshot."""
     t = _tables(spark, tables_dir)
     return quality.pending_cancellation_requests(t.cancellations, t.subscriptions)
+
+
+# Cohorts -----------------------------------------------------------------
+
+def observation_end(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY) -> DataFrame:
+    """The date the data ends under each candidate policy."""
+    return cohorts.observation_end(_tables(spark, tables_dir).subscriptions, as_of)
+
+
+def at_risk_subscriptions(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
+    """Subscriptions old enough to judge early churn."""
+    return cohorts.at_risk_subscriptions(_tables(spark, tables_dir).subscriptions, horizon)
+
+
+def early_churn_naive(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
+    """Early churn per start-month cohort over all subscriptions."""
+    return cohorts.early_churn_naive(_tables(spark, tables_dir).subscriptions, horizon)
+
+
+def early_churn_matured(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
+    """Early churn per cohort over subscriptions old enough to judge."""
+    return cohorts.early_churn_matured(_tables(spark, tables_dir).subscriptions, horizon)
+
+
+def early_churn_comparison(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
+    """Naive and corrected early churn side by side."""
+    return cohorts.early_churn_comparison(_tables(spark, tables_dir).subscriptions, horizon)
+
+
+def retention_survival_curve(spark: SparkSession, tables_dir: str, max_day: int = 90) -> DataFrame:
+    """Kaplan-Meier retention per start-month cohort."""
+    return cohorts.retention_survival_curve(_tables(spark, tables_dir).subscriptions, max_day)
+
+
+# Billing -----------------------------------------------------------------
+
+LAST_BUSINESS_DAY = EXPORT_DAY - dt.timedelta(days=1)
+INGEST_TIME = dt.datetime(2026, 8, 1)
+
+
+def cancellation_eligible(spark: SparkSession, tables_dir: str, day: dt.date = LAST_BUSINESS_DAY,
+                          min_days: int = 30) -> DataFrame:
+    """Subscriptions a cancellation run may draw from."""
+    return billing.cancellation_eligible(_tables(spark, tables_dir).subscriptions, day, min_days)
+
+
+def cancellation_quota_sample(spark: SparkSession, tables_dir: str, day: dt.date = LAST_BUSINESS_DAY,
+                              seed: int = 42, rate: float = 0.03) -> DataFrame:
+    """An exact-size seeded sample of the cancellation pool."""
+    pool = billing.cancellation_eligible(_tables(spark, tables_dir).subscriptions, day)
+    return billing.quota_sample(pool, "subscription_id", seed, rate)
+
+
+def first_charges(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 7, 20)) -> DataFrame:
+    """First charges of subscriptions starting on a day."""
+    t = _tables(spark, tables_dir)
+    return billing.first_charges(t.subscriptions, star.dim_plans(spark, t.plans), day)
+
+
+def renewals_due(spark: SparkSession, tables_dir: str, day: dt.date = LAST_BUSINESS_DAY) -> DataFrame:
+    """Renewal charges due on a day."""
+    t = _tables(spark, tables_dir)
+    return billing.renewals_due(t.subscriptions, star.dim_plans(spark, t.plans), day)
+
+
+def billing_schedule(spark: SparkSession, tables_dir: str,
+                     first_day: dt.date = dt.date(2026, 4, 27),
+                     last_day: dt.date = LAST_BUSINESS_DAY) -> DataFrame:
+    """All first charges and renewals due over a range of days."""
+    t = _tables(spark, tables_dir)
+    return billing.billing_schedule(t.subscriptions, star.dim_plans(spark, t.plans), first_day, last_day)
+
+
+def normalize_payment_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processor outcomes mapped to payment status and refund flag."""
+    return billing.normalize_payment_outcome(_tables(spark, tables_dir).charge_outcomes)
+
+
+def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day signups, subscriptions, cancellations and payment attempts."""
+    t = _tables(spark, tables_dir)
+    return billing.daily_activity(t.users, t.subscriptions, t.payments)
+
+
+def billing_day(spark: SparkSession, tables_dir: str, day: dt.date = EXPORT_DAY,
+                out_dir: str | None = None) -> DataFrame:
+    """One billing day: cancellations first, then charges."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or new_work_dir(spark, "billing-day")
+    return billing_runs.billing_day(spark, t.subscriptions, t.cancellations,
+                                    star.dim_plans(spark, t.plans), day, out_dir)
+
+
+def billing_catch_up(spark: SparkSession, tables_dir: str, first_day: dt.date = EXPORT_DAY,
+                     last_day: dt.date = dt.date(2026, 7, 31), state_dir: str | None = None) -> DataFrame:
+    """Restartable billing of every day in a range."""
+    t = _tables(spark, tables_dir)
+    state_dir = state_dir or new_work_dir(spark, "billing-catch-up")
+    return billing_runs.billing_catch_up(spark, t.subscriptions, t.cancellations,
+                                         star.dim_plans(spark, t.plans), first_day, last_day, state_dir)
+
+
+def apply_cancellations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The subscription snapshot with every cancellation request applied,
+    written to a new location."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or new_work_dir(spark, "subscriptions-snapshot")
+    maintenance.apply_cancellations(t.subscriptions, t.cancellations).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def charge_outcome_ingest(spark: SparkSession, tables_dir: str, now: dt.datetime = INGEST_TIME,
+                          state_dir: str | None = None) -> DataFrame:
+    """Load the processor outcome feed into payments."""
+    t = _tables(spark, tables_dir)
+    state_dir = state_dir or new_work_dir(spark, "charge-ingest")
+    return ingest.ingest_charge_outcomes(spark, t.charge_outcomes, t.payments, now, state_dir,
+                                         new_run_id())
+
+
+def assign_payment_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fresh sequential payment ids for the outcome feed rows."""
+    t = _tables(spark, tables_dir)
+    return ingest.assign_payment_ids(t.charge_outcomes, t.payments)
+
+
+def payments_append_with_defaults(spark: SparkSession, tables_dir: str, now: dt.datetime = INGEST_TIME,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Payments with the outcome feed appended as default-filled charges,
+    written as a new snapshot."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or new_work_dir(spark, "payments-snapshot")
+    ingest.append_outcome_batch(t.payments, t.charge_outcomes, now).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)

@@ -101,3 +101,13 @@ def apply_cancellations(subscriptions: DataFrame, cancellations: DataFrame) -> D
           F.when(hit, F.col("__effective")).otherwise(F.col("cancelled_at")).alias("cancelled_at")
           if c == "cancelled_at" else F.col(c)
           for c in subscriptions.columns])
+
+
+APPLY_CANCELLATIONS_SQL = """
+WITH e AS (SELECT subscription_id, MIN(cancel_date) AS d FROM cancellations GROUP BY subscription_id)
+SELECT s.subscription_id, s.user_id, s.plan_type, s.start_date,
+       CASE WHEN e.d IS NOT NULL THEN 'cancelled' ELSE s.status END AS status,
+       CASE WHEN e.d IS NOT NULL THEN e.d ELSE s.cancelled_at END AS cancelled_at,
+       s.created_at
+FROM subscriptions s LEFT JOIN e ON s.subscription_id = e.subscription_id
+"""
