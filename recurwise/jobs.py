@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from recurwise.operators import billing, cohorts, maintenance, marts, quality, reports, star
-from recurwise.plans import billing_runs, ingest, validation
+from recurwise.plans import billing_runs, ingest, refresh, validation
 from recurwise.session import new_work_dir
 from recurwise.sources.warehouse import new_run_id
 from recurwise.sources.tables import SourceTables
@@ -337,3 +337,36 @@ def payments_append_with_defaults(spark: SparkSession, tables_dir: str, now: dt.
     out_dir = out_dir or new_work_dir(spark, "payments-snapshot")
     ingest.append_outcome_batch(t.payments, t.charge_outcomes, now).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+# Warehouse refresh -------------------------------------------------------
+
+def _sources(t: SourceTables) -> dict[str, DataFrame]:
+    return {"users": t.users, "subscriptions": t.subscriptions, "payments": t.payments, "plans": t.plans}
+
+
+def raw_extract_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land raw copies of the source tables; returns their row counts."""
+    root = root or new_work_dir(spark, "warehouse")
+    return refresh.raw_extract_load(spark, _sources(_tables(spark, tables_dir)), root)
+
+
+def star_schema_build(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY,
+                      root: str | None = None) -> DataFrame:
+    """Build and publish the star schema; returns its row counts."""
+    root = root or new_work_dir(spark, "warehouse")
+    return refresh.star_schema_build(spark, _sources(_tables(spark, tables_dir)), root, as_of)
+
+
+def marts_build(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY,
+                root: str | None = None) -> DataFrame:
+    """Build and publish the four marts; returns their row counts."""
+    root = root or new_work_dir(spark, "warehouse")
+    return refresh.marts_build(spark, _sources(_tables(spark, tables_dir)), root, as_of)
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY,
+                      root: str | None = None) -> DataFrame:
+    """The daily full rebuild; returns the row counts of all written tables."""
+    root = root or new_work_dir(spark, "warehouse")
+    return refresh.refresh_warehouse(spark, _sources(_tables(spark, tables_dir)), root, as_of)

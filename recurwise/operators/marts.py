@@ -51,7 +51,11 @@ def mart_mrr_daily(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     drop out at the join; the plan comes from the subscription, never from
     the payment. Days without payments have no row.
     """
-    daily = paid_per_subscription(payments, "day")
+    return mrr_from_paid(paid_per_subscription(payments, "day"), subscriptions)
+
+
+def mrr_from_paid(daily: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The daily mart from (date, subscription) totals."""
     plans = subscriptions.select("subscription_id", "plan_type")
     return (daily.join(plans, "subscription_id")
             .groupBy("date", "plan_type")
@@ -75,11 +79,11 @@ def mart_churn_monthly(subscriptions: DataFrame) -> DataFrame:
                         pct_half_up("churned_subscriptions", "new_subscriptions", 2)))
 
 
-def user_countries(users: DataFrame) -> DataFrame:
+def user_countries(users: DataFrame, users_distinct: bool = False) -> DataFrame:
     """(user_id, country, versions): how many distinct whole user rows carry
     each country, so joins can weight by version without repeating rows."""
-    return (dim_users(users).groupBy("user_id", "country")
-            .agg(F.count(F.lit(1)).alias("versions")))
+    dim = users if users_distinct else dim_users(users)
+    return dim.groupBy("user_id", "country").agg(F.count(F.lit(1)).alias("versions"))
 
 
 def mart_revenue_by_country(payments: DataFrame, subscriptions: DataFrame,
@@ -93,16 +97,22 @@ def mart_revenue_by_country(payments: DataFrame, subscriptions: DataFrame,
     ``active_subscriptions`` means subscriptions with a successful payment
     in the month.
     """
-    monthly = paid_per_subscription(payments, "month")
+    return country_from_paid(paid_per_subscription(payments, "month"), subscriptions, users)
+
+
+def country_from_paid(monthly: DataFrame, subscriptions: DataFrame, users: DataFrame,
+                      users_distinct: bool = False) -> DataFrame:
+    """The country mart from (month, subscription) totals; ``users`` may be
+    the user dimension already (``users_distinct``)."""
     owners = subscriptions.select("subscription_id", "user_id")
     return (monthly.join(owners, "subscription_id")
-            .join(user_countries(users), "user_id")
+            .join(user_countries(users, users_distinct), "user_id")
             .groupBy("country", "month")
             .agg(F.sum(F.col("net") * F.col("versions")).alias("revenue"),
                  F.count(F.lit(1)).alias("active_subscriptions")))
 
 
-def mart_user_cohort(users: DataFrame, as_of: dt.date) -> DataFrame:
+def mart_user_cohort(users: DataFrame, as_of: dt.date, users_distinct: bool = False) -> DataFrame:
     """Users per signup month and channel, with counts of distinct users who
     signed up at most 30 and 90 days before ``as_of``.
 
@@ -113,7 +123,8 @@ def mart_user_cohort(users: DataFrame, as_of: dt.date) -> DataFrame:
     user), so both distinct counts come from one pass with no Expand.
     """
     age = days_between(F.lit(as_of), "signup_date")
-    per_user = (dim_users(users)
+    dim = users if users_distinct else dim_users(users)
+    per_user = (dim
                 .groupBy(month_start("signup_date").alias("signup_month"),
                          "marketing_channel", "user_id")
                 .agg(F.count(F.lit(1)).alias("n"),
