@@ -14,9 +14,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recurwise.operators import billing, cohorts, maintenance, marts, quality, reports, star
+from recurwise.operators import approx, billing, cohorts, maintenance, marts, quality, reports, star
 from recurwise.plans import billing_runs, ingest, refresh, validation
 from recurwise.session import new_work_dir
+from recurwise.streaming import ingest as stream_ingest
+from recurwise.streaming import marts as stream_marts
 from recurwise.sources.warehouse import new_run_id
 from recurwise.sources.tables import SourceTables
 
@@ -370,3 +372,74 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = EXP
     """The daily full rebuild; returns the row counts of all written tables."""
     root = root or new_work_dir(spark, "warehouse")
     return refresh.refresh_warehouse(spark, _sources(_tables(spark, tables_dir)), root, as_of)
+
+
+# Streams -----------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str):
+    return stream_marts.file_stream(spark, tables_dir, name, file_glob=f"{name}.parquet")
+
+
+def streaming_mrr_daily(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The daily revenue mart kept from the payments stream (run until the
+    stream has delivered what is available)."""
+    t = _tables(spark, tables_dir)
+    state_dir = state_dir or new_work_dir(spark, "stream-mrr-daily")
+    q = stream_marts.start_mrr_daily(spark, _stream_of(spark, tables_dir, "payments"),
+                                     t.subscriptions, state_dir)
+    q.awaitTermination()
+    return stream_marts.read_mrr_daily(spark, state_dir)
+
+
+def streaming_revenue_by_country(spark: SparkSession, tables_dir: str,
+                                 state_dir: str | None = None) -> DataFrame:
+    """The country mart kept from the payments stream."""
+    t = _tables(spark, tables_dir)
+    state_dir = state_dir or new_work_dir(spark, "stream-country")
+    q = stream_marts.start_revenue_by_country(spark, _stream_of(spark, tables_dir, "payments"),
+                                              t.subscriptions, t.users, state_dir)
+    q.awaitTermination()
+    return stream_marts.read_revenue_by_country(spark, state_dir)
+
+
+def streaming_daily_activity(spark: SparkSession, tables_dir: str,
+                             state_dir: str | None = None) -> DataFrame:
+    """Daily activity counts kept from the users, subscriptions and
+    payments streams."""
+    state_dir = state_dir or new_work_dir(spark, "stream-activity")
+    q = stream_marts.start_daily_activity(
+        spark, _stream_of(spark, tables_dir, "users"), _stream_of(spark, tables_dir, "subscriptions"),
+        _stream_of(spark, tables_dir, "payments"), state_dir)
+    q.awaitTermination()
+    return stream_marts.read_daily_activity(spark, state_dir)
+
+
+def streaming_charge_outcome_ingest(spark: SparkSession, tables_dir: str, now: dt.datetime = INGEST_TIME,
+                                    state_dir: str | None = None) -> DataFrame:
+    """Payments appended from the processor outcome stream."""
+    t = _tables(spark, tables_dir)
+    state_dir = state_dir or new_work_dir(spark, "stream-ingest")
+    q = stream_ingest.start_charge_outcome_ingest(
+        spark, _stream_of(spark, tables_dir, "charge_outcomes"), t.payments, state_dir, now)
+    q.awaitTermination()
+    return stream_ingest.read_ingested(spark, state_dir)
+
+
+# Approximate marts -------------------------------------------------------
+
+def approx_paying_subscriptions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue mart with estimated paying subscriptions."""
+    t = _tables(spark, tables_dir)
+    return approx.approx_mrr_daily(t.payments, t.subscriptions)
+
+
+def approx_country_active_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country mart with estimated active subscriptions."""
+    t = _tables(spark, tables_dir)
+    return approx.approx_revenue_by_country(t.payments, t.subscriptions, t.users)
+
+
+def approx_subscription_days_quantiles(spark: SparkSession, tables_dir: str,
+                                       as_of: dt.date = EXPORT_DAY) -> DataFrame:
+    """Approximate lifetime percentiles per plan."""
+    return approx.approx_subscription_days_quantiles(_tables(spark, tables_dir).subscriptions, as_of)

@@ -1,0 +1,58 @@
+"""Exact incremental maintenance of a mart keyed by a date.
+
+Distinct counts and means cannot be summed across batches, so each batch is
+reduced to the mart's finest exact grain (for the daily revenue mart, one
+row per (day, subscription)) and written, keyed by its batch id, under
+``<state>/pairs``. The mart rows of every month the batch touches are then
+recomputed from all recorded rows of those months and written with a
+dynamic partition overwrite: only the touched month partitions are
+rewritten, the others stay as they are. Month partitions keep the number of
+folders and files small while a late row still rewrites one month, not the
+whole mart.
+
+The steps are idempotent for a given batch id: a retried batch overwrites
+its own recorded rows and recomputes the same partitions from scratch, so a
+stop and restart neither loses nor double-counts rows. Late rows simply
+touch an older partition; nothing is dropped for arriving late. Writes are
+rebalanced by the partition column, so each partition gets few files while
+adaptive execution still splits a hot month across tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from recurwise.functions import month_start
+
+PART = "part_month"
+
+
+def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_dir: str,
+                       batch_id: int, recompute: Callable[[DataFrame], DataFrame]) -> int:
+    """Record one batch's reduced rows and rewrite the mart partitions they
+    touch. Returns the number of month partitions rewritten.
+
+    ``reduced`` holds the batch's rows at the exact grain with the date
+    column ``key``; ``recompute`` turns all recorded rows of some months
+    into their mart rows (also carrying ``key``).
+    """
+    batch_path = f"{state_dir}/pairs/batch={batch_id}"
+    (reduced.withColumn(PART, month_start(key)).hint("rebalance", PART)
+     .write.mode("overwrite").partitionBy(PART).parquet(batch_path))
+    touched = [r[0] for r in spark.read.parquet(batch_path).select(PART).distinct().collect()]
+    if not touched:
+        return 0
+    recorded = (spark.read.parquet(f"{state_dir}/pairs")
+                .where(F.col(PART).cast("date").isin(touched)).drop("batch", PART))
+    rows = recompute(recorded).withColumn(PART, month_start(key))
+    (rows.hint("rebalance", PART).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(f"{state_dir}/mart"))
+    return len(touched)
+
+
+def read_mart(spark: SparkSession, state_dir: str, columns: list[str]) -> DataFrame:
+    """The maintained mart with its columns in the published order."""
+    return spark.read.parquet(f"{state_dir}/mart").select(*columns)
