@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recurwise.operators import approx, billing, cohorts, maintenance, marts, quality, reports, star
+from recurwise.operators import approx, billing, cohorts, maintenance, marts, quality, reports, risk_model, star
 from recurwise.plans import billing_runs, ingest, refresh, validation
 from recurwise.session import new_work_dir
 from recurwise.streaming import ingest as stream_ingest
@@ -443,3 +443,11 @@ def approx_subscription_days_quantiles(spark: SparkSession, tables_dir: str,
                                        as_of: dt.date = EXPORT_DAY) -> DataFrame:
     """Approximate lifetime percentiles per plan."""
     return approx.approx_subscription_days_quantiles(_tables(spark, tables_dir).subscriptions, as_of)
+
+
+def early_churn_risk_model(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
+    """Early-churn probability of each subscription too young to judge,
+    learned from the matured ones."""
+    t = _tables(spark, tables_dir)
+    return risk_model.early_churn_risk(t.subscriptions, t.users, t.payments,
+                                       star.dim_plans(spark, t.plans), horizon)
