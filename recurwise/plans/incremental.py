@@ -39,7 +39,7 @@ def refresh_mrr_daily(spark: SparkSession, payments: DataFrame, subscriptions: D
         new = payments.join(processed.select("payment_id").distinct(), "payment_id", "left_anti")
     incoming = f"{state_dir}/incoming/batch={batch_id}"
     new.write.mode("overwrite").parquet(incoming)
-    new = spark.read.parquet(incoming)
+    new = spark.read.schema(new.schema).parquet(incoming)
     update_mrr_daily(spark, new, subscriptions, state_dir, batch_id)
     (new.select("payment_id").distinct().write.mode("overwrite")
      .parquet(f"{state_dir}/processed/batch={batch_id}"))

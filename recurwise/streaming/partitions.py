@@ -40,9 +40,10 @@ def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_
     into their mart rows (also carrying ``key``).
     """
     batch_path = f"{state_dir}/pairs/batch={batch_id}"
-    (reduced.withColumn(PART, month_start(key)).hint("rebalance", PART)
-     .write.mode("overwrite").partitionBy(PART).parquet(batch_path))
-    touched = [r[0] for r in spark.read.parquet(batch_path).select(PART).distinct().collect()]
+    tagged = reduced.withColumn(PART, month_start(key))
+    tagged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(batch_path)
+    written = spark.read.schema(tagged.schema).parquet(batch_path)
+    touched = [r[0] for r in written.select(PART).distinct().collect()]
     if not touched:
         return 0
     recorded = (spark.read.parquet(f"{state_dir}/pairs")
