@@ -30,6 +30,24 @@ def _row_condition(column: str, rule: str, arg) -> Column:
     raise ValueError(rule)
 
 
+def missing_references(child: DataFrame, column: str, parent: DataFrame,
+                       parent_column: str) -> DataFrame:
+    """Non-null values of ``child.column`` absent from ``parent.parent_column``,
+    with ``__refs`` = the number of child rows holding each.
+
+    References are counted per value first (map-side partial aggregation),
+    so a value held by a third of the child rows crosses the shuffle as a
+    handful of partial counts; only distinct values meet the parent keys.
+    """
+    refs = (child.where(F.col(column).isNotNull())
+            .groupBy(column).agg(F.count(F.lit(1)).alias("__refs")))
+    parents = parent.select(F.col(parent_column).alias("__parent")).distinct()
+    # The count test is always true; it ties the join to the aggregate so the
+    # optimizer keeps the reduction below the join instead of anti-joining raw rows.
+    matched = (F.col(column) == F.col("__parent")) & (F.col("__refs") > 0)
+    return refs.join(parents, matched, "left_anti")
+
+
 def constraint_violations(tables: Mapping[str, DataFrame],
                           rules=schemas.SOURCE_RULES) -> DataFrame:
     """Rows breaking each source table rule, one row per rule, zeros kept.
@@ -66,11 +84,8 @@ def constraint_violations(tables: Mapping[str, DataFrame],
                     F.when(F.col(c).isNull() | (F.col("n") > 1), F.col("n")).otherwise(0)),
                     F.lit(0)).cast("long").alias("violations"))
             elif rule == "foreign_key":
-                parent_table, parent_col = arg
-                parents = tables[parent_table].select(F.col(parent_col).alias("__parent")).distinct()
-                refs = df.where(F.col(c).isNotNull()).select(c)
-                bad = (refs.join(parents, F.col(c) == F.col("__parent"), "left_anti")
-                       .agg(F.count(F.lit(1)).alias("violations")))
+                missing = missing_references(df, c, tables[arg[0]], arg[1])
+                bad = missing.agg(F.coalesce(F.sum("__refs"), F.lit(0)).cast("long").alias("violations"))
             else:
                 continue
             parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
@@ -102,17 +117,17 @@ def rule_breaks(tables: Mapping[str, DataFrame], rules=schemas.SOURCE_RULES) ->
                 checks.append(F.when(_row_condition(c, rule, arg), tag))
             elif rule == "primary_key":
                 dups = (df.groupBy(c).agg(F.count(F.lit(1)).alias("__n"))
-                        .where(F.col("__n") > 1).select(F.col(c).alias(f"__dup{i}"), F.lit(True).alias(f"__isdup{i}")))
-                df = df.join(dups, F.col(c) == F.col(f"__dup{i}"), "left")
-                extra_cols += [f"__dup{i}", f"__isdup{i}"]
-                checks.append(F.when(F.col(c).isNull() | F.col(f"__isdup{i}").isNotNull(), tag))
+                        .where(F.col("__n") > 1)
+                        .select(F.col(c).alias(f"__key{i}"), F.lit(True).alias(f"__flag{i}")))
+                df = df.join(dups, F.col(c) == F.col(f"__key{i}"), "left")
+                extra_cols += [f"__key{i}", f"__flag{i}"]
+                checks.append(F.when(F.col(c).isNull() | F.col(f"__flag{i}").isNotNull(), tag))
             elif rule == "foreign_key":
-                parent_table, parent_col = arg
-                parents = (tables[parent_table].select(F.col(parent_col).alias(f"__par{i}"))
-                           .distinct().withColumn(f"__haspar{i}", F.lit(True)))
-                df = df.join(parents, F.col(c) == F.col(f"__par{i}"), "left")
-                extra_cols += [f"__par{i}", f"__haspar{i}"]
-                checks.append(F.when(F.col(c).isNotNull() & F.col(f"__haspar{i}").isNull(), tag))
+                missing = (missing_references(tables[table], c, tables[arg[0]], arg[1])
+                           .select(F.col(c).alias(f"__key{i}"), F.lit(True).alias(f"__flag{i}")))
+                df = df.join(missing, F.col(c) == F.col(f"__key{i}"), "left")
+                extra_cols += [f"__key{i}", f"__flag{i}"]
+                checks.append(F.when(F.col(f"__flag{i}").isNotNull(), tag))
         broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
         out[table] = df.withColumn("broken_rules", broken).drop(*extra_cols)
     return out
@@ -138,12 +153,13 @@ def rule_break_listing(flagged: Mapping[str, DataFrame]) -> DataFrame:
 def orphan_payments(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Payment rows every revenue join drops: a null subscription id
     ('null_subscription') or one absent from subscriptions
-    ('unknown_subscription'). Repeated rows are kept."""
+    ('unknown_subscription'). Repeated rows are kept. Unknown ids are found
+    on distinct ids first; payments then meet only that small set."""
     cols = ["payment_id", "subscription_id", "amount", "payment_date", "status"]
     nulls = (payments.where(F.col("subscription_id").isNull()).select(*cols)
              .withColumn("reason", F.lit("null_subscription")))
-    unknown = (payments.where(F.col("subscription_id").isNotNull()).select(*cols)
-               .join(subscriptions.select("subscription_id"), "subscription_id", "left_anti")
+    missing = missing_references(payments, "subscription_id", subscriptions, "subscription_id")
+    unknown = (payments.join(missing.select("subscription_id"), "subscription_id", "left_semi")
                .select(*cols).withColumn("reason", F.lit("unknown_subscription")))
     return nulls.unionByName(unknown)
 
@@ -197,13 +213,21 @@ def unknown_plan_subscriptions(subscriptions: DataFrame, price_list: DataFrame)
 def price_mismatch_payments(payments: DataFrame, subscriptions: DataFrame,
                             price_list: DataFrame) -> DataFrame:
     """Payment rows charged at an amount other than their plan's list price,
-    or whose plan has no price (``list_price`` null). The plan price is
-    attached to each subscription first, so payments make one join."""
+    or whose plan has no price (``list_price`` null).
+
+    Payments are first reduced to distinct (subscription, amount) pairs and
+    checked against the price attached to each subscription; only the
+    payments of off-list pairs are then fetched, so the bulk of a heavily
+    billed subscription's rows never meets a join."""
     priced = (subscriptions.select("subscription_id", "plan_type")
               .join(price_list.select("plan_type", F.col("monthly_price").alias("list_price")),
                     "plan_type", "left"))
-    joined = payments.select("payment_id", "subscription_id", "amount").join(priced, "subscription_id")
-    return (joined.where(F.col("list_price").isNull() | (F.col("amount") != F.col("list_price")))
+    charged = (payments.where(F.col("subscription_id").isNotNull())
+               .select("subscription_id", "amount").distinct())
+    off_list = (charged.join(priced, "subscription_id")
+                .where(F.col("list_price").isNull() | (F.col("amount") != F.col("list_price"))))
+    return (payments.select("payment_id", "subscription_id", "amount")
+            .join(off_list, ["subscription_id", "amount"])
             .select("payment_id", "subscription_id", "plan_type", "amount", "list_price"))
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -80,17 +81,18 @@ def label_and_split(features: DataFrame, end: F.Column, horizon: int) -> tuple[D
             features.where(~matured))
 
 
-def churn_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def churn_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
     """Index and one-hot the categorical features, assemble, and fit a
     class-weighted logistic regression (early churn is rare)."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC,
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+                            regParam=reg_param, maxIter=max_iter, tol=1e-5)
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def with_class_weights(labelled: DataFrame) -> DataFrame:
@@ -118,8 +120,14 @@ def early_churn_risk(subscriptions: DataFrame, users: DataFrame, payments: DataF
     """Score every subscription still too young to judge: its probability
     of cancelling within ``horizon`` days and whether it crosses
     ``threshold`` (probabilities are calibrated to balanced classes, so 0.5
-    means "more likely than a typical subscription")."""
+    means "more likely than a typical subscription").
+
+    The feature table is kept (memory, spilling to disk) while the pipeline
+    fits its indexers and the regression's iterations; a lost block is
+    recomputed from its lineage.
+    """
     feats = subscription_features(subscriptions, users, payments, price_list)
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     train, young = label_and_split(feats, end_of_data(subscriptions, policy, as_of), horizon)
     model = fit_churn_model(train)
     return (score(model, young)

@@ -10,27 +10,28 @@ from pyspark.sql import functions as F
 
 from recurwise.operators.quality import rule_break_listing, rule_breaks
 
+FLAG = "quarantined"
+
 
 def quarantine_sources(spark: SparkSession, tables: Mapping[str, DataFrame],
                        out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Split each source table into quarantined and clean rows.
 
-    Writes ``<out_dir>/quarantine/<table>`` (the rows with a
-    ``broken_rules`` array) and ``<out_dir>/clean/<table>`` (the other rows,
-    columns unchanged). Returns the listing of broken rules per row key and
-    the clean tables as read back.
+    Each table is checked once and written once to ``<out_dir>/<table>``,
+    partitioned by ``quarantined``: the ``quarantined=true`` partition holds
+    the rule-breaking rows with their ``broken_rules``, the
+    ``quarantined=false`` partition the clean rows. Returns the listing of
+    broken rules per row key and the clean tables, with their original
+    columns, as read back.
     """
     flagged = rule_breaks(tables)
-    clean = {}
-    written = {}
+    bad, clean = {}, {}
     for table, df in flagged.items():
-        staged = f"{out_dir}/flagged/{table}"
-        df.write.mode("overwrite").parquet(staged)
-        df = spark.read.parquet(staged)
-        bad = df.where(F.size("broken_rules") > 0)
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}")
-        good = df.where(F.size("broken_rules") == 0).drop("broken_rules")
-        good.write.mode("overwrite").parquet(f"{out_dir}/clean/{table}")
-        clean[table] = spark.read.parquet(f"{out_dir}/clean/{table}")
-        written[table] = spark.read.parquet(f"{out_dir}/quarantine/{table}")
-    return rule_break_listing(written), clean
+        path = f"{out_dir}/{table}"
+        marked = df.withColumn(FLAG, F.size("broken_rules") > 0)
+        marked.write.mode("overwrite").partitionBy(FLAG).parquet(path)
+        schema = marked.schema
+        stored = spark.read.schema(schema).parquet(path)
+        bad[table] = stored.where(F.col(FLAG)).drop(FLAG)
+        clean[table] = stored.where(~F.col(FLAG)).drop(FLAG, "broken_rules")
+    return rule_break_listing(bad), clean
