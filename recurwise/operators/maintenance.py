@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recurwise import schemas
 from recurwise.session import shared_dir
 
 
@@ -50,6 +51,24 @@ def append_with_defaults(existing: DataFrame, rows: DataFrame, schema: T.StructT
     return existing.select(*schema.fieldNames()).unionByName(batch)
 
 
+def append_rows(existing: DataFrame, rows: DataFrame, table: str, now: dt.datetime) -> DataFrame:
+    """Append a batch to source table ``table`` with that table's defaults:
+    status 'active' for subscriptions, status 'success' and no refund for
+    payments, and ``created_at`` = ``now``. An explicit null stays null."""
+    return append_with_defaults(existing, rows, schemas.SOURCE_SCHEMAS[table],
+                                schemas.TABLE_DEFAULTS.get(table, {}), now)
+
+
+def assign_keys(rows: DataFrame, existing: DataFrame, key: str,
+                order_by: Sequence[Column]) -> DataFrame:
+    """Give new rows unique, increasing ``key`` values above the largest key
+    in ``existing``, in ``order_by`` order, so child rows can refer to
+    them; equal to what an auto-increment column would hand out."""
+    top = existing.agg(F.max(key)).first()[0] or 0
+    return number_rows(rows.drop(key) if key in rows.columns else rows, order_by,
+                       start=top + 1, name=key)
+
+
 def number_rows(df: DataFrame, order_by: Sequence[Column], start: int = 1,
                 name: str = "row_number") -> DataFrame:
     """Number the rows 0-gap in ``order_by`` order, beginning at ``start``.

@@ -77,6 +77,7 @@ STANDARD_PLANS = [
 # Column defaults applied when a batch omits them.
 PAYMENT_DEFAULTS = {"status": "success", "refund_flag": False}
 SUBSCRIPTION_DEFAULTS = {"status": "active"}
+TABLE_DEFAULTS = {"payments": PAYMENT_DEFAULTS, "subscriptions": SUBSCRIPTION_DEFAULTS}
 
 # Source table rules: (table, column, rule, argument). The argument is the
 # maximum length for max_length and the parent (table, column) for foreign_key.

@@ -50,6 +50,24 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return reader.load()
 
 
+def extract_snapshot(spark: SparkSession, source: str | dict, table: str) -> DataFrame:
+    """Read every row and column of a source table.
+
+    ``source`` is either a folder holding ``<table>.parquet`` or a dict of
+    JDBC settings: ``url``, optional ``properties`` (user, password, driver
+    ...) and, for a parallel read, ``partition_column``, ``lower_bound``,
+    ``upper_bound`` and ``num_partitions``. Known tables come back with
+    their declared types.
+    """
+    if isinstance(source, str):
+        return read_source(spark, source, table)
+    df = read_jdbc(spark, source["url"], table, source.get("properties"),
+                   source.get("partition_column"), source.get("lower_bound"),
+                   source.get("upper_bound"), source.get("num_partitions"))
+    schema = schemas.SOURCE_SCHEMAS.get(table)
+    return conform(df, schema) if schema is not None else df
+
+
 class SourceTables:
     """The business's source tables in one folder, read lazily by name."""
 

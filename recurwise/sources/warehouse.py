@@ -64,17 +64,29 @@ class Warehouse:
         except Exception:
             return None
 
-    def latest_run(self) -> str | None:
-        """The newest published run id, or None when nothing is published."""
+    def latest_run(self, table: str | None = None) -> str | None:
+        """The newest published run (holding ``table`` when given), or None."""
         runs = self.published_runs()
         if runs is None:
             return None
+        if table is not None:
+            runs = runs.where(F.array_contains("tables", table))
         row = runs.agg(F.max("run_id")).first()
         return row[0] if row else None
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame | None:
-        """A table of the given or newest published run (None if absent)."""
-        run_id = run_id or self.latest_run()
+        """A table as of the given run, or its newest published version
+        (None when it was never published)."""
+        run_id = run_id or self.latest_run(table)
         if run_id is None:
             return None
         return self.spark.read.parquet(self.run_path(run_id, table))
+
+    def replace_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace one table: write it as a new run of its own and publish
+        it, so readers switch from the old version to the new one at once
+        and the old files are never overwritten while being read."""
+        run_id = new_run_id()
+        written = self.write(run_id, name, df)
+        self.publish(run_id, [name])
+        return written
