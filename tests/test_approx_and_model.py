@@ -13,6 +13,7 @@ from recurwise import jobs, schemas
 from recurwise.operators import approx, risk_model
 from recurwise.operators.cohorts import end_of_data
 from recurwise.sources.tables import SourceTables
+from tests.helpers import collect, same_rows
 
 
 def test_approx_distinct_within_bounds(spark, data_root):
@@ -93,3 +94,17 @@ def test_churn_model_held_out_auc(spark):
     assert out.count() == young.count() > 0
     probs = [r[0] for r in out.select("churn_probability").collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from recurwise.operators.joins import join_splitting_hot_keys
+    # One key holds a third of the fact rows; a null key and an unknown key are included.
+    fact = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") == 7, F.lit(None))
+        .when(F.col("id") == 8, F.lit(999)).otherwise(F.col("id") % 50).cast("long").alias("k"),
+        F.col("id").alias("v"))
+    dim = spark.range(0, 50).select(F.col("id").alias("k"), (F.col("id") * 10).alias("d"))
+    for how in ("inner", "left"):
+        split = collect(join_splitting_hot_keys(fact, dim, "k", how, hot_rows=500))
+        plain = collect(fact.join(dim, "k", how))
+        assert same_rows(split, plain) and len(plain) >= 2900
