@@ -35,11 +35,10 @@ def land_raw(warehouse: Warehouse, run_id: str, sources: Mapping[str, DataFrame]
     """Write ``raw_<table>`` for each source table with declared types:
     dates stay dates and insert times timestamps; values are copied as they
     are (no trimming, deduplication or filtering)."""
-    out = {}
-    for name in RAW_TABLES:
-        df = star.coerce_temporal_types(conform(sources[name], schemas.SOURCE_SCHEMAS[name]))
-        out[name] = warehouse.write(run_id, f"raw_{name}", df)
-    return out
+    tables = {f"raw_{name}": star.coerce_temporal_types(conform(sources[name], schemas.SOURCE_SCHEMAS[name]))
+              for name in RAW_TABLES}
+    written = warehouse.write_many(run_id, tables)
+    return {name: written[f"raw_{name}"] for name in RAW_TABLES}
 
 
 def build_star(spark: SparkSession, warehouse: Warehouse, run_id: str, raw: Mapping[str, DataFrame],
@@ -61,7 +60,7 @@ def build_star(spark: SparkSession, warehouse: Warehouse, run_id: str, raw: Mapp
         "fact_subscriptions": star.fact_subscriptions(raw["subscriptions"], as_of),
         "fact_payments": star.fact_payments(raw["payments"]),
     }
-    return {name: warehouse.write(run_id, name, df) for name, df in tables.items()}
+    return warehouse.write_many(run_id, tables)
 
 
 def build_marts(warehouse: Warehouse, run_id: str, star_tables: Mapping[str, DataFrame],
@@ -69,12 +68,14 @@ def build_marts(warehouse: Warehouse, run_id: str, star_tables: Mapping[str, Dat
     """Write the four marts of a run from its star schema.
 
     Successful payments are reduced once to (day, subscription) totals,
-    kept for the run, and feed both the daily mart and, rolled up to
+    kept for the run (computed before the marts start, so the concurrent
+    mart jobs share them), and feed both the daily mart and, rolled up to
     months, the country mart, so payments are scanned once for both.
     """
     payments, subs = star_tables["fact_payments"], star_tables["fact_subscriptions"]
     users = star_tables["dim_users"]
     daily = marts.paid_per_subscription(payments, "day").persist(StorageLevel.MEMORY_AND_DISK)
+    daily.count()
     monthly = (daily.groupBy(month_start("date").alias("month"), "subscription_id")
                .agg(F.sum("net").alias("net"), F.sum("rows").alias("rows")))
     tables = {
@@ -84,7 +85,7 @@ def build_marts(warehouse: Warehouse, run_id: str, star_tables: Mapping[str, Dat
         "mart_user_cohort": marts.mart_user_cohort(users, as_of, users_distinct=True),
     }
     try:
-        return {name: warehouse.write(run_id, name, df) for name, df in tables.items()}
+        return warehouse.write_many(run_id, tables)
     finally:
         daily.unpersist()
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,18 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path) if not partition_by \
             else self.spark.read.parquet(path)
 
+    def write_many(self, run_id: str, tables: Mapping[str, DataFrame],
+                   parallel: int = 4) -> dict[str, DataFrame]:
+        """Write independent tables of a run as concurrent Spark jobs (the
+        scheduler interleaves their tasks, so small tables do not leave
+        cores idle); returns them read back. The first failure is raised
+        after the others finish, and nothing is published."""
+        if parallel <= 1 or len(tables) <= 1:
+            return {name: self.write(run_id, name, df) for name, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, run_id, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def publish(self, run_id: str, tables: list[str]) -> None:
         """Mark a run complete; call only after all its tables are written."""
         manifest = self.spark.createDataFrame(
