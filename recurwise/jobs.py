@@ -19,7 +19,7 @@ from recurwise.plans import billing_runs, ingest, refresh, validation
 from recurwise.session import new_work_dir
 from recurwise.streaming import ingest as stream_ingest
 from recurwise.streaming import marts as stream_marts
-from recurwise.sources.warehouse import new_run_id
+from recurwise.sources.warehouse import Warehouse, new_run_id
 from recurwise.sources.tables import SourceTables
 
 EXPORT_DAY = dt.date(2026, 7, 27)
@@ -36,9 +36,16 @@ def dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.dim_users(_tables(spark, tables_dir).users)
 
 
-def dim_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored price list plus any missing standard plan."""
-    return star.dim_plans(spark, _tables(spark, tables_dir).plans)
+def dim_plans(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The stored price list plus any missing standard plan, written to the
+    warehouse under ``root`` and kept between runs: plans already in the
+    newest published dim_plans keep their price."""
+    wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
+    existing = _tables(spark, tables_dir).plans
+    previous = wh.read("dim_plans")
+    if previous is not None:
+        existing = maintenance.insert_missing(existing, previous, ["plan_type"])
+    return wh.replace_table("dim_plans", star.dim_plans(spark, existing))
 
 
 def fact_subscriptions(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY) -> DataFrame:
