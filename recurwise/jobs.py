@@ -115,6 +115,13 @@ def channel_acquisition(spark: SparkSession, tables_dir: str, as_of: dt.date = E
     return reports.channel_acquisition(mart_user_cohort(spark, tables_dir, as_of))
 
 
+def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and paying subscriptions of each start-month cohort by
+    months since start."""
+    t = _tables(spark, tables_dir)
+    return reports.cohort_revenue_retention(t.payments, t.subscriptions)
+
+
 def subscription_lifetime(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY) -> DataFrame:
     """Mean subscription length per plan."""
     return reports.subscription_lifetime(_tables(spark, tables_dir).subscriptions, as_of)

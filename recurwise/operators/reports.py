@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recurwise.functions import days_between, net_amount, pct_half_up, ratio_half_up
+from recurwise.functions import days_between, month_start, net_amount, pct_half_up, ratio_half_up
+from recurwise.operators import marts
 
 
 def recent_daily_revenue(mrr_daily: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
@@ -125,6 +126,38 @@ def first_vs_renewal_revenue(payments: DataFrame) -> DataFrame:
             .agg(F.sum("net").alias("revenue"), F.sum("n").alias("payment_count")))
 
 
+def cohort_revenue_retention(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Net successful revenue of each start-month cohort per month since
+    start, with the cohort's size and two retention shares.
+
+    ``months_since_start`` counts calendar months from the cohort month to
+    the payment month (negative for a payment dated before its start).
+    ``paying_subscriptions`` are distinct subscriptions paid that month;
+    ``subscription_retention_pct`` divides them by every subscription that
+    started in the cohort month, and ``revenue_retention_pct`` divides the
+    month's revenue by the cohort's revenue in month 0 (null when that is
+    not positive). Payments are reduced per (month, subscription) before
+    the join, and the per-cohort window spans one row per month.
+    """
+    monthly = marts.paid_per_subscription(payments, "month")
+    starts = subscriptions.select("subscription_id", month_start("start_date").alias("cohort_month"))
+    since = (F.year("month") * 12 + F.month("month")) - (F.year("cohort_month") * 12 + F.month("cohort_month"))
+    per_month = (monthly.join(starts, "subscription_id")
+                 .groupBy("cohort_month", since.alias("months_since_start"))
+                 .agg(F.sum("net").alias("revenue"), F.count(F.lit(1)).alias("paying_subscriptions")))
+    sizes = starts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_subscriptions"))
+    month0 = F.max(F.when(F.col("months_since_start") == 0, F.col("revenue"))).over(
+        Window.partitionBy("cohort_month"))
+    return (per_month.join(sizes, "cohort_month")
+            .withColumn("__base", month0)
+            .select("cohort_month", F.col("months_since_start").cast("int").alias("months_since_start"),
+                    "cohort_subscriptions", "paying_subscriptions", "revenue",
+                    pct_half_up("paying_subscriptions", "cohort_subscriptions", 2)
+                    .alias("subscription_retention_pct"),
+                    F.when(F.col("__base") > 0, pct_half_up("revenue", "__base", 2))
+                    .alias("revenue_retention_pct")))
+
+
 RECENT_DAILY_REVENUE_SQL = """
 SELECT date, CAST(SUM(daily_revenue) AS BIGINT) AS total_revenue,
        CAST(SUM(paying_subscriptions) AS BIGINT) AS total_subs
@@ -223,3 +256,28 @@ SELECT CASE WHEN ok.payment_date = f.first_date THEN 'First Payment' ELSE 'Renew
 FROM ok JOIN first_payment f ON ok.subscription_id = f.subscription_id
 GROUP BY 1
 """
+
+COHORT_REVENUE_RETENTION_SQL = """
+WITH m AS (
+  SELECT p.subscription_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month,
+         SUM(CASE WHEN p.refund_flag THEN -p.amount ELSE p.amount END) AS net
+  FROM payments p WHERE p.status = 'success' AND p.subscription_id IS NOT NULL
+  GROUP BY 1, 2),
+s AS (SELECT subscription_id, CAST(date_trunc('month', start_date) AS DATE) AS cohort_month FROM subscriptions),
+g AS (
+  SELECT s.cohort_month,
+         CAST((year(m.month) * 12 + month(m.month)) - (year(s.cohort_month) * 12 + month(s.cohort_month)) AS INTEGER)
+             AS months_since_start,
+         SUM(m.net) AS revenue, COUNT(*) AS paying_subscriptions
+  FROM m JOIN s ON m.subscription_id = s.subscription_id GROUP BY 1, 2),
+z AS (SELECT cohort_month, COUNT(*) AS cohort_subscriptions FROM s GROUP BY 1),
+b AS (SELECT cohort_month, MAX(CASE WHEN months_since_start = 0 THEN revenue END) AS base FROM g GROUP BY 1)
+SELECT g.cohort_month, g.months_since_start, z.cohort_subscriptions, g.paying_subscriptions,
+       CAST(g.revenue AS BIGINT) AS revenue,
+       ((20000 * g.paying_subscriptions + z.cohort_subscriptions) // (2 * z.cohort_subscriptions)) / 100.0
+           AS subscription_retention_pct,
+       CASE WHEN b.base > 0 THEN
+         sign(g.revenue) * (((20000 * abs(g.revenue) + b.base) // (2 * b.base)) / 100.0) END
+           AS revenue_retention_pct
+FROM g JOIN z USING (cohort_month) JOIN b USING (cohort_month)
+"""

@@ -32,6 +32,7 @@ CASES = [
     (jobs.subscription_lifetime, reports.SUBSCRIPTION_LIFETIME_SQL),
     (jobs.refund_rate, reports.REFUND_RATE_SQL),
     (jobs.first_vs_renewal_revenue, reports.FIRST_VS_RENEWAL_REVENUE_SQL),
+    (jobs.cohort_revenue_retention, reports.COHORT_REVENUE_RETENTION_SQL),
     (jobs.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
     (jobs.source_validation_quarantine, quality.SOURCE_RULE_BREAKS_SQL),
     (jobs.orphan_payments, quality.ORPHAN_PAYMENTS_SQL),
