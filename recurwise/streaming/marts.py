@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recurwise import schemas
 from recurwise.operators import billing, marts
-from recurwise.streaming.partitions import read_mart, refresh_partitions
+from recurwise.streaming.partitions import DEFAULT_COMPACT_EVERY, read_mart, refresh_partitions
 
 MRR_COLUMNS = ["date", "plan_type", "paying_subscriptions", "daily_revenue", "arpu"]
 COUNTRY_COLUMNS = ["country", "month", "revenue", "active_subscriptions"]
@@ -43,21 +43,24 @@ def merged_pairs(recorded: DataFrame, period: str) -> DataFrame:
 
 
 def update_mrr_daily(spark: SparkSession, batch: DataFrame, subscriptions: DataFrame,
-                     state_dir: str, batch_id: int) -> int:
+                     state_dir: str, batch_id: int, compact_every: int = DEFAULT_COMPACT_EVERY) -> int:
     """Fold one batch of payments into the daily revenue mart."""
     reduced = marts.paid_per_subscription(batch, "day")
     return refresh_partitions(
         spark, reduced, "date", state_dir, batch_id,
-        lambda recorded: marts.mrr_from_paid(merged_pairs(recorded, "date"), subscriptions))
+        lambda recorded: merged_pairs(recorded, "date"),
+        lambda merged: marts.mrr_from_paid(merged, subscriptions), compact_every)
 
 
 def update_revenue_by_country(spark: SparkSession, batch: DataFrame, subscriptions: DataFrame,
-                              users: DataFrame, state_dir: str, batch_id: int) -> int:
+                              users: DataFrame, state_dir: str, batch_id: int,
+                              compact_every: int = DEFAULT_COMPACT_EVERY) -> int:
     """Fold one batch of payments into the monthly country mart."""
     reduced = marts.paid_per_subscription(batch, "month")
     return refresh_partitions(
         spark, reduced, "month", state_dir, batch_id,
-        lambda recorded: marts.country_from_paid(merged_pairs(recorded, "month"), subscriptions, users))
+        lambda recorded: merged_pairs(recorded, "month"),
+        lambda merged: marts.country_from_paid(merged, subscriptions, users), compact_every)
 
 
 def activity_events(users: DataFrame | None, subscriptions: DataFrame | None,
@@ -82,11 +85,11 @@ def activity_events(users: DataFrame | None, subscriptions: DataFrame | None,
 
 
 def update_daily_activity(spark: SparkSession, batch_events: DataFrame, state_dir: str,
-                          batch_id: int) -> int:
+                          batch_id: int, compact_every: int = DEFAULT_COMPACT_EVERY) -> int:
     """Fold one batch of tagged events into the daily activity mart."""
     return refresh_partitions(
         spark, batch_events.distinct(), "date", state_dir, batch_id,
-        lambda recorded: billing.activity_counts(recorded.distinct()))
+        lambda recorded: recorded.distinct(), billing.activity_counts, compact_every)
 
 
 def _run(stream: DataFrame, handler, state_dir: str, trigger: dict | None) -> StreamingQuery:

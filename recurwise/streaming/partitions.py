@@ -2,20 +2,27 @@
 
 Distinct counts and means cannot be summed across batches, so each batch is
 reduced to the mart's finest exact grain (for the daily revenue mart, one
-row per (day, subscription)) and written, keyed by its batch id, under
+row per (day, subscription)) and recorded, keyed by its batch id, under
 ``<state>/pairs``. The mart rows of every month the batch touches are then
-recomputed from all recorded rows of those months and written with a
+recomputed from the recorded rows of those months and written with a
 dynamic partition overwrite: only the touched month partitions are
 rewritten, the others stay as they are. Month partitions keep the number of
 folders and files small while a late row still rewrites one month, not the
 whole mart.
 
+Every ``compact_every`` batches the merged rows of the touched months are
+written as a new base under ``<state>/base`` and listed in
+``<state>/base_index``; later batches read a month's newest base plus only
+the batches recorded after it, so the work per batch does not grow with the
+number of batches. Older files are left in place, never rewritten.
+
 The steps are idempotent for a given batch id: a retried batch overwrites
-its own recorded rows and recomputes the same partitions from scratch, so a
-stop and restart neither loses nor double-counts rows. Late rows simply
-touch an older partition; nothing is dropped for arriving late. Writes are
-rebalanced by the partition column, so each partition gets few files while
-adaptive execution still splits a hot month across tasks.
+its own recorded rows and base and recomputes the same partitions from
+scratch (it never reads a base it made itself), so a stop and restart
+neither loses nor double-counts rows. Late rows simply touch an older
+partition; nothing is dropped for arriving late. Writes are rebalanced by
+the partition column, so each partition gets few files while adaptive
+execution still splits a hot month across tasks.
 """
 
 from __future__ import annotations
@@ -28,27 +35,69 @@ from pyspark.sql import functions as F
 from recurwise.functions import month_start
 
 PART = "part_month"
+DEFAULT_COMPACT_EVERY = 20
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def _latest_bases(spark: SparkSession, state_dir: str, batch_id: int, touched: list) -> dict:
+    index = _read_or_none(spark, f"{state_dir}/base_index")
+    if index is None:
+        return {}
+    rows = (index.where((F.col("batch") < batch_id) & F.col(PART).cast("date").isin(touched))
+            .groupBy(PART).agg(F.max("batch").alias("base")).collect())
+    return {r[0]: r[1] for r in rows}
 
 
 def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_dir: str,
-                       batch_id: int, recompute: Callable[[DataFrame], DataFrame]) -> int:
+                       batch_id: int, merge: Callable[[DataFrame], DataFrame],
+                       finish: Callable[[DataFrame], DataFrame],
+                       compact_every: int = DEFAULT_COMPACT_EVERY) -> int:
     """Record one batch's reduced rows and rewrite the mart partitions they
     touch. Returns the number of month partitions rewritten.
 
     ``reduced`` holds the batch's rows at the exact grain with the date
-    column ``key``; ``recompute`` turns all recorded rows of some months
-    into their mart rows (also carrying ``key``).
+    column ``key``; ``merge`` combines recorded rows of several batches
+    into one row per grain (it must give the same result when applied
+    again to its own output); ``finish`` turns merged rows into mart rows
+    carrying ``key``.
     """
     batch_path = f"{state_dir}/pairs/batch={batch_id}"
     tagged = reduced.withColumn(PART, month_start(key))
     tagged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(batch_path)
-    written = spark.read.schema(tagged.schema).parquet(batch_path)
-    touched = [r[0] for r in written.select(PART).distinct().collect()]
+    schema = tagged.schema
+    touched = [r[0] for r in spark.read.schema(schema).parquet(batch_path)
+               .select(PART).distinct().collect()]
     if not touched:
         return 0
+    bases = _latest_bases(spark, state_dir, batch_id, touched)
+    newer = F.lit(False)
+    for month in touched:
+        newer = newer | ((F.col(PART).cast("date") == F.lit(month))
+                         & (F.col("batch") > F.lit(bases.get(month, -1))))
     recorded = (spark.read.parquet(f"{state_dir}/pairs")
-                .where(F.col(PART).cast("date").isin(touched)).drop("batch", PART))
-    rows = recompute(recorded).withColumn(PART, month_start(key))
+                .where(F.col(PART).cast("date").isin(touched) & (F.col("batch") <= batch_id) & newer)
+                .drop("batch"))
+    if bases:
+        base_rows = None
+        for month, base in bases.items():
+            part = (spark.read.parquet(f"{state_dir}/base/batch={base}")
+                    .where(F.col(PART).cast("date") == F.lit(month)))
+            base_rows = part if base_rows is None else base_rows.unionByName(part)
+        recorded = recorded.unionByName(base_rows.select(*recorded.columns))
+    merged = merge(recorded.drop(PART)).withColumn(PART, month_start(key))
+    if compact_every and batch_id % compact_every == 0:
+        base_path = f"{state_dir}/base/batch={batch_id}"
+        merged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(base_path)
+        merged = spark.read.schema(merged.schema).parquet(base_path)
+        (spark.createDataFrame([(m,) for m in touched], f"{PART} date").coalesce(1)
+         .write.mode("overwrite").parquet(f"{state_dir}/base_index/batch={batch_id}"))
+    rows = finish(merged.drop(PART)).withColumn(PART, month_start(key))
     (rows.hint("rebalance", PART).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(f"{state_dir}/mart"))
     return len(touched)

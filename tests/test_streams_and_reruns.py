@@ -41,6 +41,23 @@ def test_payment_stream_with_late_rows_and_restart(spark, data_root, scratch):
     assert same_rows(got, want)
 
 
+def test_compaction_keeps_results_exact(spark, data_root, scratch):
+    t = SourceTables(spark, f"{data_root}/odd")
+    pays, state = t.payments, f"{scratch}/state"
+    def run(batch_id):
+        part = pays.where(F.pmod(F.col("payment_id"), F.lit(5)) == batch_id)
+        stream_marts.update_mrr_daily(spark, part, t.subscriptions, state, batch_id, compact_every=2)
+
+    for batch_id in range(5):
+        run(batch_id)
+        if batch_id in (2, 3):
+            # Retried after a stop, before the next batch: it overwrites its own
+            # records and base and never reads a base of its own.
+            run(batch_id)
+    got = collect(stream_marts.read_mrr_daily(spark, state))
+    assert same_rows(got, collect(marts.mart_mrr_daily(pays, t.subscriptions)))
+
+
 def test_activity_from_three_streams(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     got = collect(jobs.streaming_daily_activity(spark, tables, state_dir=f"{scratch}/s"))
