@@ -3,11 +3,14 @@
 A shuffle join sends every row of a key to one task, so a key holding a
 third of the fact rows makes one task do a third of the work. Here the
 keys are first counted with map-side partial aggregation; keys with at
-least ``hot_rows`` rows are hot. Their number is bounded by
-``fact rows / hot_rows``, and each has one dimension row (the dimension is
-keyed), so the hot dimension rows are broadcast and the hot fact rows are
-joined where they lie, with no shuffle. Only the cold rows, which spread
-evenly, take the ordinary shuffle join.
+least ``hot_rows`` rows are hot. At most ``max_hot_keys`` of them are
+fetched (a bounded result: there can be no more than ``fact rows /
+hot_rows`` hot keys in any case), their dimension rows (one per key, the
+dimension being keyed) are broadcast, and the hot fact rows are joined
+where they lie, with no shuffle. Only the cold rows, which spread evenly,
+take the ordinary shuffle join. When more keys than ``max_hot_keys`` are
+hot the data is not skewed in the sense meant here, and the plain join,
+with adaptive execution's skew splitting, is used instead.
 """
 
 from __future__ import annotations
@@ -16,22 +19,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(fact: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Keys of ``fact`` holding at least ``hot_rows`` rows."""
-    return (fact.where(F.col(key).isNotNull()).groupBy(key)
+def hot_keys(fact: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
+             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> list | None:
+    """Keys of ``fact`` holding at least ``hot_rows`` rows, or None when
+    there are more than ``max_keys`` of them."""
+    rows = (fact.where(F.col(key).isNotNull()).groupBy(key)
             .agg(F.count(F.lit(1)).alias("__rows"))
-            .where(F.col("__rows") >= hot_rows).select(key))
+            .where(F.col("__rows") >= hot_rows).select(key)
+            .limit(max_keys + 1).collect())
+    if len(rows) > max_keys:
+        return None
+    return [r[0] for r in rows]
 
 
 def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                            hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                            hot_rows: int = DEFAULT_HOT_ROWS,
+                            max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """``fact.join(dim, key, how)`` for a ``dim`` with one row per key
     (``how`` is 'inner' or 'left'), with hot keys joined by broadcast."""
-    hot = F.broadcast(hot_keys(fact, key, hot_rows))
-    hot_fact = fact.join(hot, key, "left_semi")
-    cold_fact = fact.join(hot, key, "left_anti")
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    keys = hot_keys(fact, key, hot_rows, max_hot_keys)
+    if not keys:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(keys)
+    hot_fact = fact.where(is_hot)
+    cold_fact = fact.where(~is_hot | F.col(key).isNull())
+    hot_dim = F.broadcast(dim.where(is_hot))
     return (hot_fact.join(hot_dim, key, how)
             .unionByName(cold_fact.join(dim, key, how)))

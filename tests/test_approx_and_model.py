@@ -105,6 +105,9 @@ def test_hot_key_split_join_equals_plain_join(spark):
         F.col("id").alias("v"))
     dim = spark.range(0, 50).select(F.col("id").alias("k"), (F.col("id") * 10).alias("d"))
     for how in ("inner", "left"):
-        split = collect(join_splitting_hot_keys(fact, dim, "k", how, hot_rows=500))
         plain = collect(fact.join(dim, "k", how))
+        split = collect(join_splitting_hot_keys(fact, dim, "k", how, hot_rows=500))
         assert same_rows(split, plain) and len(plain) >= 2900
+        # Too many hot keys for the bound: the plain join is used instead.
+        fallback = collect(join_splitting_hot_keys(fact, dim, "k", how, hot_rows=1, max_hot_keys=3))
+        assert same_rows(fallback, plain)
