@@ -464,4 +464,5 @@ def early_churn_risk_model(spark: SparkSession, tables_dir: str, horizon: int =
     learned from the matured ones."""
     t = _tables(spark, tables_dir)
     return risk_model.early_churn_risk(t.subscriptions, t.users, t.payments,
-                                       star.dim_plans(spark, t.plans), horizon)
+                                       star.dim_plans(spark, t.plans), horizon,
+                                       cancellations=t.cancellations)

@@ -6,8 +6,9 @@ before the data ends (their 30-day outcome is known); the label is a
 cancellation within ``horizon`` days. Features are what is known in the
 first days of a subscription: its plan, the owner's channel and country
 (text normalised), the weekday it started, how many subscriptions the owner
-holds, and how its first billing day went (a failed charge, a refund, a
-charge below list price). Every feature is built with joins and
+holds, how its first billing day went (a failed charge, a refund, a charge
+below list price) and, when requests are given, how many cancellation
+requests were filed in its first week. Every feature is built with joins and
 aggregations (payments are reduced per subscription and day before they
 meet the subscriptions), and the model is Spark MLlib's logistic
 regression, trained in parallel over the partitions.
@@ -30,12 +31,19 @@ from recurwise.operators.cohorts import end_of_data
 
 CATEGORICAL = ["plan_type", "channel", "country_code", "start_weekday"]
 NUMERIC = ["owner_subscriptions", "first_day_failed", "first_day_refunded", "first_day_discounted",
-           "first_day_charges"]
+           "first_day_charges", "first_week_requests"]
+FIRST_WEEK = 7
 
 
 def subscription_features(subscriptions: DataFrame, users: DataFrame, payments: DataFrame,
-                          price_list: DataFrame | None = None) -> DataFrame:
-    """One feature row per subscription (plus its dates for labelling)."""
+                          price_list: DataFrame | None = None,
+                          cancellations: DataFrame | None = None) -> DataFrame:
+    """One feature row per subscription (plus its dates for labelling).
+
+    With ``cancellations``, ``first_week_requests`` counts the distinct
+    cancellation requests filed within a week of the start: known a week
+    in, for matured and young subscriptions alike.
+    """
     owner = (users.groupBy("user_id")
              .agg(F.min(trimmed_lower("marketing_channel")).alias("channel"),
                   F.min(F.upper(F.trim("country"))).alias("country_code")))
@@ -53,6 +61,14 @@ def subscription_features(subscriptions: DataFrame, users: DataFrame, payments:
                  .select("subscription_id", "failed", "refunded", "min_amount", "charges"))
     feats = (subs.join(owner, "user_id", "left").join(owner_subs, "user_id", "left")
              .join(first_day, "subscription_id", "left"))
+    if cancellations is not None:
+        requests = (cancellations.join(subs.select("subscription_id", "start_date"), "subscription_id")
+                    .where(days_between(F.to_date("requested_at"), "start_date") <= FIRST_WEEK)
+                    .groupBy("subscription_id")
+                    .agg(F.count_distinct("request_id").alias("first_week_requests")))
+        feats = feats.join(requests, "subscription_id", "left")
+    else:
+        feats = feats.withColumn("first_week_requests", F.lit(None).cast("long"))
     if price_list is not None:
         feats = feats.join(price_list.select("plan_type", F.col("monthly_price").alias("list_price")),
                            "plan_type", "left")
@@ -69,6 +85,7 @@ def subscription_features(subscriptions: DataFrame, users: DataFrame, payments:
         F.coalesce(F.col("min_amount") < F.col("list_price"), F.lit(False)).cast("double")
         .alias("first_day_discounted"),
         F.coalesce("charges", F.lit(0)).cast("double").alias("first_day_charges"),
+        F.coalesce("first_week_requests", F.lit(0)).cast("double").alias("first_week_requests"),
     )
 
 
@@ -116,7 +133,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def early_churn_risk(subscriptions: DataFrame, users: DataFrame, payments: DataFrame,
                      price_list: DataFrame | None = None, horizon: int = 30,
                      policy: str = "max_created_at", as_of: dt.date | None = None,
-                     threshold: float = 0.5) -> DataFrame:
+                     threshold: float = 0.5, cancellations: DataFrame | None = None) -> DataFrame:
     """Score every subscription still too young to judge: its probability
     of cancelling within ``horizon`` days and whether it crosses
     ``threshold`` (probabilities are calibrated to balanced classes, so 0.5
@@ -126,7 +143,7 @@ def early_churn_risk(subscriptions: DataFrame, users: DataFrame, payments: DataF
     fits its indexers and the regression's iterations; a lost block is
     recomputed from its lineage.
     """
-    feats = subscription_features(subscriptions, users, payments, price_list)
+    feats = subscription_features(subscriptions, users, payments, price_list, cancellations)
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     train, young = label_and_split(feats, end_of_data(subscriptions, policy, as_of), horizon)
     model = fit_churn_model(train)
