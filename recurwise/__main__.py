@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit -m recurwise JOB TABLES_DIR [--output PATH]
+    spark-submit --py-files recurwise.zip recurwise/__main__.py JOB TABLES_DIR [--output PATH]
     python -m recurwise JOB TABLES_DIR --local [--show N]
 
 JOB is any function of ``recurwise.jobs`` (for example ``warehouse_refresh``
