@@ -73,31 +73,64 @@ def _completed_days(spark: SparkSession, state_dir: str) -> set[dt.date]:
     return {r[0] for r in rows}
 
 
+def charges_for_days(subscriptions: DataFrame, cancellations: DataFrame, price_list: DataFrame,
+                     first_day: dt.date, days: list[dt.date]) -> DataFrame:
+    """The charges of running billing days ``days`` (all on or after
+    ``first_day``) in order from ``first_day``, computed in one job.
+
+    A subscription is cancelled on the first requested date in the range,
+    so it renews on day d only if its original status is exactly 'active',
+    it started before d on the same day of the month, and its first
+    in-range request is dated after d. The calendar of the days is bounded
+    by the range, so it is broadcast.
+    """
+    spark = subscriptions.sparkSession
+    last = max(days)
+    first_cancel = (cancellations
+                    .where(F.col("cancel_date").between(F.lit(first_day), F.lit(last)))
+                    .groupBy("subscription_id").agg(F.min("cancel_date").alias("__first_cancel")))
+    cal = (spark.createDataFrame([(d,) for d in days], "payment_date date")
+           .withColumn("__dom", F.dayofmonth("payment_date")))
+    firsts = (subscriptions.where(F.col("start_date").isin(days))
+              .select("subscription_id", "plan_type", F.col("start_date").alias("payment_date"),
+                      F.lit("first").alias("charge_type")))
+    candidates = (subscriptions
+                  .where((F.col("status") == "active") & (F.col("start_date") < F.lit(last)))
+                  .select("subscription_id", "plan_type", "start_date",
+                          F.dayofmonth("start_date").alias("__dom"))
+                  .join(first_cancel, "subscription_id", "left"))
+    renewals = (candidates.join(F.broadcast(cal), "__dom")
+                .where((F.col("payment_date") > F.col("start_date"))
+                       & (F.col("__first_cancel").isNull()
+                          | (F.col("__first_cancel") > F.col("payment_date"))))
+                .select("subscription_id", "plan_type", "payment_date",
+                        F.lit("renewal").alias("charge_type")))
+    return price_charges(firsts.unionByName(renewals), price_list).select(*CHARGE_COLUMNS)
+
+
 def billing_catch_up(spark: SparkSession, subscriptions: DataFrame, cancellations: DataFrame,
                      price_list: DataFrame, first_day: dt.date, last_day: dt.date,
                      state_dir: str) -> DataFrame:
-    """Bill every day from ``first_day`` to ``last_day`` in order, each on
-    the snapshot the previous day left, restartable.
-
-    The snapshot after day d equals the original with the requests dated
-    ``first_day``..d applied, so each day is computed from the original
-    snapshot and the requests, never from a chain of rewritten snapshots.
-    Each finished day's charges are written to
-    ``<state_dir>/charges/payment_date=<d>`` and then recorded under
-    ``<state_dir>/completed``; a restart skips recorded days, so no day is
-    billed twice and an interrupted day is simply redone. The final
-    snapshot goes to ``<state_dir>/subscriptions``.
+    """Bill every day from ``first_day`` to ``last_day`` as if each ran in
+    order on the snapshot the previous day left, restartably.
+
+    The days not yet recorded under ``<state_dir>/completed`` are billed
+    together in one job (one scan of the subscriptions, not one per day):
+    their charges replace those days' partitions of ``<state_dir>/charges``
+    (so a day half-written by a stopped run is redone, never billed twice)
+    and only then are the days recorded. The final snapshot, with every
+    request dated in the range applied, goes to
+    ``<state_dir>/subscriptions``.
     """
     done = _completed_days(spark, state_dir)
-    day = first_day
-    while day <= last_day:
-        if day not in done:
-            snapshot = apply_requests_in_range(subscriptions, cancellations, first_day, day)
-            charges = charges_for_day(snapshot, price_list, day).drop("payment_date")
-            charges.write.mode("overwrite").parquet(f"{state_dir}/charges/payment_date={day.isoformat()}")
-            (spark.createDataFrame([(day,)], "day date").coalesce(1)
-             .write.mode("overwrite").parquet(f"{state_dir}/completed/{day.isoformat()}"))
-        day += dt.timedelta(days=1)
+    todo = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    todo = [d for d in todo if d not in done]
+    if todo:
+        charges = charges_for_days(subscriptions, cancellations, price_list, first_day, todo)
+        (charges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("payment_date").parquet(f"{state_dir}/charges"))
+        (spark.createDataFrame([(d,) for d in todo], "day date").coalesce(1)
+         .write.mode("overwrite").parquet(f"{state_dir}/completed/through={todo[-1].isoformat()}"))
     final = apply_requests_in_range(subscriptions, cancellations, first_day, last_day)
     final.write.mode("overwrite").parquet(f"{state_dir}/subscriptions")
     charges = spark.read.parquet(f"{state_dir}/charges")

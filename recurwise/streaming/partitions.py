@@ -91,7 +91,7 @@ def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_
             base_rows = part if base_rows is None else base_rows.unionByName(part)
         recorded = recorded.unionByName(base_rows.select(*recorded.columns))
     merged = merge(recorded.drop(PART)).withColumn(PART, month_start(key))
-    if compact_every and batch_id % compact_every == 0:
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
         base_path = f"{state_dir}/base/batch={batch_id}"
         merged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(base_path)
         merged = spark.read.schema(merged.schema).parquet(base_path)
