@@ -4,6 +4,7 @@ aside with the rules they break, the other rows pass on unchanged."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ def quarantine_sources(spark: SparkSession, tables: Mapping[str, DataFrame],
                        out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Split each source table into quarantined and clean rows.
 
-    Each table is checked once and written once to ``<out_dir>/<table>``,
+    Each table is checked once and written once (the tables as concurrent
+    jobs) to ``<out_dir>/<table>``,
     partitioned by ``quarantined``: the ``quarantined=true`` partition holds
     the rule-breaking rows with their ``broken_rules``, the
     ``quarantined=false`` partition the clean rows. Returns the listing of
@@ -25,13 +27,16 @@ def quarantine_sources(spark: SparkSession, tables: Mapping[str, DataFrame],
     columns, as read back.
     """
     flagged = rule_breaks(tables)
-    bad, clean = {}, {}
-    for table, df in flagged.items():
+
+    def check(table: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir}/{table}"
         marked = df.withColumn(FLAG, F.size("broken_rules") > 0)
         marked.write.mode("overwrite").partitionBy(FLAG).parquet(path)
-        schema = marked.schema
-        stored = spark.read.schema(schema).parquet(path)
-        bad[table] = stored.where(F.col(FLAG)).drop(FLAG)
-        clean[table] = stored.where(~F.col(FLAG)).drop(FLAG, "broken_rules")
+        return spark.read.schema(marked.schema).parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(flagged)) as pool:
+        futures = {table: pool.submit(check, table, df) for table, df in flagged.items()}
+        stored = {table: f.result() for table, f in futures.items()}
+    bad = {t: df.where(F.col(FLAG)).drop(FLAG) for t, df in stored.items()}
+    clean = {t: df.where(~F.col(FLAG)).drop(FLAG, "broken_rules") for t, df in stored.items()}
     return rule_break_listing(bad), clean
