@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurwise.functions import trimmed_lower
+from recurwise.operators.joins import broadcast_if_small
 from recurwise.operators.maintenance import number_rows
 
 CHARGE_COLUMNS = ["subscription_id", "payment_date", "amount", "charge_type"]
@@ -54,8 +55,10 @@ def quota_sample(pool: DataFrame, key: str, seed: int, rate: float = 0.03) -> Da
 
 def price_charges(charges: DataFrame, price_list: DataFrame) -> DataFrame:
     """Attach ``amount`` = the plan's monthly price to each charge, failing
-    the job when a charge's plan has no price."""
-    prices = price_list.select("plan_type", F.col("monthly_price").alias("__price"))
+    the job when a charge's plan has no price. The price list is broadcast
+    after a size check: joined by plan name, a shuffle would send each plan
+    to one task."""
+    prices = broadcast_if_small(price_list.select("plan_type", F.col("monthly_price").alias("__price")))
     joined = charges.join(prices, "plan_type", "left")
     amount = F.when(F.col("__price").isNull(),
                     F.raise_error(F.concat(F.lit("no price for plan: "),

@@ -20,6 +20,17 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows
+    (counted, reading at most ``max_rows + 1``), else unchanged so the
+    planner picks a shuffle join. For lookup tables such as the price list,
+    whose few keys would otherwise gather a fact table into a few tasks."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def hot_keys(fact: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,

@@ -70,7 +70,7 @@ def assign_keys(rows: DataFrame, existing: DataFrame, key: str,
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], start: int = 1,
-                name: str = "row_number") -> DataFrame:
+                name: str = "row_number", break_ties: bool = True) -> DataFrame:
     """Number the rows 0-gap in ``order_by`` order, beginning at ``start``.
 
     A global window would pull every row into one task, so the rows are
@@ -80,10 +80,18 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], start: int = 1,
     per partition) become offsets. The sorted rows are checkpointed to the
     shared folder first, so the count and the numbering see the same
     partitions and a lost executor cannot reshuffle them in between.
+
+    With ``break_ties`` rows equal in the order get a final tiebreaker (their
+    position in the input), so even a large group of identical rows is
+    split across range partitions instead of landing in one task; callers
+    use it where equal rows are interchangeable.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    pid, pos = "__part", "__pos"
+    pid, pos, tie = "__part", "__pos", "__tie"
+    if break_ties:
+        df = df.withColumn(tie, F.monotonically_increasing_id())
+        order_by = [*order_by, F.col(tie)]
     ordered = (df.orderBy(*order_by)
                .withColumn(pid, F.spark_partition_id())
                .withColumn(pos, F.monotonically_increasing_id()))
@@ -99,7 +107,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], start: int = 1,
     numbered = ordered.join(F.broadcast(offset_df), pid)
     numbered = numbered.withColumn(
         name, F.lit(start).cast("long") + F.col("__offset") + F.col(pos))
-    return numbered.drop(pid, pos, "__offset")
+    return numbered.drop(pid, pos, tie, "__offset")
 
 
 def apply_cancellations(subscriptions: DataFrame, cancellations: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from recurwise import schemas
 from recurwise.functions import days_between, net_amount
 from recurwise.operators import marts, reports
+from recurwise.operators.joins import broadcast_if_small
 from recurwise.operators.star import USER_COLUMNS
 
 _RULE_COLS = ["table_name", "column_name", "rule"]
@@ -206,7 +207,7 @@ def unknown_plan_subscriptions(subscriptions: DataFrame, price_list: DataFrame)
     """Subscriptions whose plan has no price (exact name match); billing
     would stop on them."""
     return (subscriptions.select("subscription_id", "plan_type")
-            .join(price_list.select("plan_type"), "plan_type", "left_anti")
+            .join(broadcast_if_small(price_list.select("plan_type")), "plan_type", "left_anti")
             .select("subscription_id", "plan_type"))
 
 
@@ -220,7 +221,8 @@ def price_mismatch_payments(payments: DataFrame, subscriptions: DataFrame,
     payments of off-list pairs are then fetched, so the bulk of a heavily
     billed subscription's rows never meets a join."""
     priced = (subscriptions.select("subscription_id", "plan_type")
-              .join(price_list.select("plan_type", F.col("monthly_price").alias("list_price")),
+              .join(broadcast_if_small(
+                  price_list.select("plan_type", F.col("monthly_price").alias("list_price"))),
                     "plan_type", "left"))
     charged = (payments.where(F.col("subscription_id").isNotNull())
                .select("subscription_id", "amount").distinct())

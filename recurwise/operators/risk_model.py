@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from recurwise.functions import days_between, trimmed_lower
 from recurwise.operators.cohorts import end_of_data
+from recurwise.operators.joins import broadcast_if_small
 
 CATEGORICAL = ["plan_type", "channel", "country_code", "start_weekday"]
 NUMERIC = ["owner_subscriptions", "first_day_failed", "first_day_refunded", "first_day_discounted",
@@ -70,8 +71,8 @@ def subscription_features(subscriptions: DataFrame, users: DataFrame, payments:
     else:
         feats = feats.withColumn("first_week_requests", F.lit(None).cast("long"))
     if price_list is not None:
-        feats = feats.join(price_list.select("plan_type", F.col("monthly_price").alias("list_price")),
-                           "plan_type", "left")
+        feats = feats.join(broadcast_if_small(
+            price_list.select("plan_type", F.col("monthly_price").alias("list_price"))), "plan_type", "left")
     else:
         feats = feats.withColumn("list_price", F.lit(None).cast("long"))
     return feats.select(

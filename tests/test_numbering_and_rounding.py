@@ -71,3 +71,13 @@ def test_quota_sample_depends_on_seed(spark):
     a = {r[0] for r in quota_sample(pool, "subscription_id", seed=1).collect()}
     b = {r[0] for r in quota_sample(pool, "subscription_id", seed=2).collect()}
     assert len(a) == len(b) == 30 and a != b
+
+
+def test_number_rows_splits_a_large_group_of_equal_rows(spark):
+    # A third of the rows are identical copies: they still get distinct, gap-free numbers.
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("v"))
+    out = number_rows(df.repartition(6), [F.col("v")], start=1)
+    nums = sorted(r[0] for r in out.select("row_number").collect())
+    assert nums == list(range(1, 3001))
+    copies = sorted(r[0] for r in out.where(F.col("v") == -1).select("row_number").collect())
+    assert copies == list(range(1, 1001))
