@@ -103,13 +103,21 @@ def mart_revenue_by_country(payments: DataFrame, subscriptions: DataFrame,
 def country_from_paid(monthly: DataFrame, subscriptions: DataFrame, users: DataFrame,
                       users_distinct: bool = False) -> DataFrame:
     """The country mart from (month, subscription) totals; ``users`` may be
-    the user dimension already (``users_distinct``)."""
+    the user dimension already (``users_distinct``).
+
+    Totals are rolled up per (owner, month) before the user join, so an
+    owner of many subscriptions meets the user versions as one row per
+    month. A subscription has one owner, so summing the owners' counts of
+    paying subscriptions per country is the exact distinct count.
+    """
     owners = subscriptions.select("subscription_id", "user_id")
-    return (monthly.join(owners, "subscription_id")
-            .join(user_countries(users, users_distinct), "user_id")
+    per_user = (monthly.join(owners, "subscription_id")
+                .groupBy("user_id", "month")
+                .agg(F.sum("net").alias("net"), F.count(F.lit(1)).alias("subs")))
+    return (per_user.join(user_countries(users, users_distinct), "user_id")
             .groupBy("country", "month")
             .agg(F.sum(F.col("net") * F.col("versions")).alias("revenue"),
-                 F.count(F.lit(1)).alias("active_subscriptions")))
+                 F.sum("subs").alias("active_subscriptions")))
 
 
 def mart_user_cohort(users: DataFrame, as_of: dt.date, users_distinct: bool = False) -> DataFrame:

@@ -172,9 +172,8 @@ def orphan_subscriptions(subscriptions: DataFrame, users: DataFrame) -> DataFram
     cols = ["subscription_id", "user_id", "plan_type", "start_date"]
     nulls = (subscriptions.where(F.col("user_id").isNull()).select(*cols)
              .withColumn("reason", F.lit("null_user")))
-    known = users.select("user_id").distinct()
-    unknown = (subscriptions.where(F.col("user_id").isNotNull()).select(*cols)
-               .join(known, "user_id", "left_anti").select(*cols)
+    missing = missing_references(subscriptions, "user_id", users, "user_id")
+    unknown = (subscriptions.join(missing.select("user_id"), "user_id", "left_semi").select(*cols)
                .withColumn("reason", F.lit("unknown_user")))
     return nulls.unionByName(unknown)
 

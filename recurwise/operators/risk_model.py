@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from recurwise.functions import days_between, trimmed_lower
 from recurwise.operators.cohorts import end_of_data
-from recurwise.operators.joins import broadcast_if_small
+from recurwise.operators.joins import broadcast_if_small, join_splitting_hot_keys
 
 CATEGORICAL = ["plan_type", "channel", "country_code", "start_weekday"]
 NUMERIC = ["owner_subscriptions", "first_day_failed", "first_day_refunded", "first_day_discounted",
@@ -60,7 +60,8 @@ def subscription_features(subscriptions: DataFrame, users: DataFrame, payments:
     first_day = (per_day.join(subs.select("subscription_id", "start_date"), "subscription_id")
                  .where(F.col("payment_date") == F.col("start_date"))
                  .select("subscription_id", "failed", "refunded", "min_amount", "charges"))
-    feats = (subs.join(owner, "user_id", "left").join(owner_subs, "user_id", "left")
+    owners = owner.join(owner_subs, "user_id", "full")
+    feats = (join_splitting_hot_keys(subs, owners, "user_id", "left")
              .join(first_day, "subscription_id", "left"))
     if cancellations is not None:
         requests = (cancellations.join(subs.select("subscription_id", "start_date"), "subscription_id")
