@@ -122,6 +122,13 @@ def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cohort_revenue_retention(t.payments, t.subscriptions)
 
 
+def payment_failure_recovery(spark: SparkSession, tables_dir: str, retry_days: int = 3) -> DataFrame:
+    """Failed charges per plan and month and the share recovered by a
+    successful charge within a few days."""
+    t = _tables(spark, tables_dir)
+    return reports.payment_failure_recovery(t.payments, t.subscriptions, retry_days)
+
+
 def subscription_lifetime(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY) -> DataFrame:
     """Mean subscription length per plan."""
     return reports.subscription_lifetime(_tables(spark, tables_dir).subscriptions, as_of)

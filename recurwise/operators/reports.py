@@ -158,6 +158,40 @@ def cohort_revenue_retention(payments: DataFrame, subscriptions: DataFrame) -> D
                     .alias("revenue_retention_pct")))
 
 
+def payment_failure_recovery(payments: DataFrame, subscriptions: DataFrame,
+                             retry_days: int = 3) -> DataFrame:
+    """Failed charges per plan and month, and how many were recovered.
+
+    ``attempts`` counts payment rows of any non-null status and ``failed``
+    those with status 'failed'. A failure day is a (subscription, day) with
+    at least one failed charge; it is recovered when the subscription has a
+    successful charge within ``retry_days`` days after it, as the
+    processor's retries do. Payments are first reduced per (subscription,
+    day) and the look-ahead is a window per subscription ordered by day, so
+    it spans one row per billing day and never pairs failures with
+    successes.
+    """
+    per_day = (payments.where(F.col("subscription_id").isNotNull() & F.col("status").isNotNull())
+               .groupBy("subscription_id", "payment_date")
+               .agg(F.count(F.lit(1)).alias("attempts"),
+                    F.count_if(F.col("status") == "failed").alias("failed"),
+                    F.max((F.col("status") == "success").cast("int")).alias("paid")))
+    day_number = F.datediff("payment_date", F.lit("1970-01-01").cast("date"))
+    ahead = (Window.partitionBy("subscription_id").orderBy(day_number)
+             .rangeBetween(1, retry_days))
+    per_day = per_day.withColumn("recovered", F.coalesce(F.max("paid").over(ahead), F.lit(0)))
+    plans = subscriptions.select("subscription_id", "plan_type")
+    out = (per_day.join(plans, "subscription_id")
+           .groupBy(month_start("payment_date").alias("month"), "plan_type")
+           .agg(F.sum("attempts").alias("attempts"), F.sum("failed").alias("failed"),
+                F.count_if(F.col("failed") > 0).alias("failure_days"),
+                F.count_if((F.col("failed") > 0) & (F.col("recovered") > 0)).alias("recovered_days")))
+    return out.select("month", "plan_type", "attempts", "failed",
+                      pct_half_up("failed", "attempts", 2).alias("failure_rate_pct"),
+                      "failure_days", "recovered_days",
+                      pct_half_up("recovered_days", "failure_days", 2).alias("recovery_rate_pct"))
+
+
 RECENT_DAILY_REVENUE_SQL = """
 SELECT date, CAST(SUM(daily_revenue) AS BIGINT) AS total_revenue,
        CAST(SUM(paying_subscriptions) AS BIGINT) AS total_subs
@@ -281,3 +315,27 @@ SELECT g.cohort_month, g.months_since_start, z.cohort_subscriptions, g.paying_su
            AS revenue_retention_pct
 FROM g JOIN z USING (cohort_month) JOIN b USING (cohort_month)
 """
+
+PAYMENT_FAILURE_RECOVERY_SQL = """
+WITH d AS (
+  SELECT subscription_id, payment_date, COUNT(*) AS attempts, count_if(status = 'failed') AS failed,
+         MAX(CASE WHEN status = 'success' THEN 1 ELSE 0 END) AS paid
+  FROM payments WHERE subscription_id IS NOT NULL AND status IS NOT NULL
+  GROUP BY 1, 2),
+r AS (
+  SELECT d.*, EXISTS (SELECT 1 FROM d d2 WHERE d2.subscription_id = d.subscription_id AND d2.paid = 1
+                      AND d2.payment_date > d.payment_date AND d2.payment_date <= d.payment_date + 3)
+              AS recovered
+  FROM d),
+g AS (
+  SELECT CAST(date_trunc('month', r.payment_date) AS DATE) AS month, s.plan_type,
+         SUM(attempts) AS attempts, SUM(failed) AS failed,
+         count_if(failed > 0) AS failure_days, count_if(failed > 0 AND recovered) AS recovered_days
+  FROM r JOIN subscriptions s ON r.subscription_id = s.subscription_id GROUP BY 1, 2)
+SELECT month, plan_type, CAST(attempts AS BIGINT) AS attempts, CAST(failed AS BIGINT) AS failed,
+       ((20000 * failed + attempts) // (2 * attempts)) / 100.0 AS failure_rate_pct,
+       CAST(failure_days AS BIGINT) AS failure_days, CAST(recovered_days AS BIGINT) AS recovered_days,
+       CASE WHEN failure_days > 0
+            THEN ((20000 * recovered_days + failure_days) // (2 * failure_days)) / 100.0 END AS recovery_rate_pct
+FROM g
+"""
