@@ -5,7 +5,7 @@
 
 JOB is any function of ``recurwise.jobs`` (for example ``warehouse_refresh``
 or ``mart_mrr_daily``). The result is written as Parquet to ``--output``
-(replacing what is there) or printed with ``--show``.
+(which must not exist yet) or printed with ``--show``.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = local_session() if args.local else SparkSession.builder.appName("recurwise").getOrCreate()
     result = available_jobs()[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     if args.show or not args.output:
         result.show(args.show or 20, truncate=False)
     return 0

@@ -333,7 +333,7 @@ def apply_cancellations(spark: SparkSession, tables_dir: str, out_dir: str | Non
     written to a new location."""
     t = _tables(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "subscriptions-snapshot")
-    maintenance.apply_cancellations(t.subscriptions, t.cancellations).write.mode("overwrite").parquet(out_dir)
+    maintenance.apply_cancellations(t.subscriptions, t.cancellations).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -358,7 +358,7 @@ def payments_append_with_defaults(spark: SparkSession, tables_dir: str, now: dt.
     written as a new snapshot."""
     t = _tables(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "payments-snapshot")
-    ingest.append_outcome_batch(t.payments, t.charge_outcomes, now).write.mode("overwrite").parquet(out_dir)
+    ingest.append_outcome_batch(t.payments, t.charge_outcomes, now).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

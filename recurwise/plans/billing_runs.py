@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurwise.operators.billing import CHARGE_COLUMNS, _same_day_of_month, price_charges
+from recurwise.sources.warehouse import new_run_id
 
 
 def apply_requests_in_range(subscriptions: DataFrame, cancellations: DataFrame,
@@ -53,24 +54,30 @@ def billing_day(spark: SparkSession, subscriptions: DataFrame, cancellations: Da
                 price_list: DataFrame, day: dt.date, out_dir: str) -> DataFrame:
     """Run one billing day.
 
-    Writes the updated subscription snapshot to ``<out_dir>/subscriptions``
-    and the day's charges to ``<out_dir>/charges``; returns the charges. If
-    any due charge has an unpriced plan the job fails before anything is
-    written.
+    Writes the day's charges to ``<out_dir>/run=<id>/charges`` and the
+    updated subscription snapshot to ``<out_dir>/run=<id>/subscriptions``,
+    in a new run folder; returns the charges. If any due charge has an
+    unpriced plan the job fails before the charges are written.
     """
+    run_dir = f"{out_dir}/run={new_run_id()}"
     snapshot = apply_requests_in_range(subscriptions, cancellations, day, day)
     charges = charges_for_day(snapshot, price_list, day)
-    charges.write.mode("overwrite").parquet(f"{out_dir}/charges")
-    snapshot.write.mode("overwrite").parquet(f"{out_dir}/subscriptions")
-    return spark.read.parquet(f"{out_dir}/charges")
+    charges.write.mode("errorifexists").parquet(f"{run_dir}/charges")
+    snapshot.write.mode("errorifexists").parquet(f"{run_dir}/subscriptions")
+    return spark.read.parquet(f"{run_dir}/charges")
 
 
-def _completed_days(spark: SparkSession, state_dir: str) -> set[dt.date]:
+def _completed(spark: SparkSession, state_dir: str) -> dict[dt.date, str]:
+    """Completed day -> the attempt whose charges are the day's record."""
     try:
-        rows = spark.read.parquet(f"{state_dir}/completed").select("day").collect()
+        rows = spark.read.schema("day date, attempt string").parquet(f"{state_dir}/completed").collect()
     except Exception:
-        return set()
-    return {r[0] for r in rows}
+        return {}
+    done: dict[dt.date, str] = {}
+    for day, attempt in rows:
+        if day not in done or attempt > done[day]:
+            done[day] = attempt
+    return done
 
 
 def charges_for_days(subscriptions: DataFrame, cancellations: DataFrame, price_list: DataFrame,
@@ -115,26 +122,35 @@ def billing_catch_up(spark: SparkSession, subscriptions: DataFrame, cancellation
     order on the snapshot the previous day left, restartably.
 
     The days not yet recorded under ``<state_dir>/completed`` are billed
-    together in one job (one scan of the subscriptions, not one per day):
-    their charges replace those days' partitions of ``<state_dir>/charges``
-    (so a day half-written by a stopped run is redone, never billed twice)
-    and only then are the days recorded. The final snapshot, with every
-    request dated in the range applied, goes to
-    ``<state_dir>/subscriptions``.
+    together in one job (one scan of the subscriptions, not one per day)
+    into a new attempt folder ``<state_dir>/charges/attempt=<a>``, and only
+    then recorded as completed by that attempt. A stopped run leaves an
+    attempt nothing refers to; the restart bills its days again in a new
+    attempt, so no day is billed twice and nothing is overwritten. The
+    final snapshot, with every request dated in the range applied, goes to
+    ``<state_dir>/subscriptions/attempt=<a>``.
     """
-    done = _completed_days(spark, state_dir)
+    attempt = new_run_id()
+    done = _completed(spark, state_dir)
     todo = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     todo = [d for d in todo if d not in done]
     if todo:
         charges = charges_for_days(subscriptions, cancellations, price_list, first_day, todo)
-        (charges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("payment_date").parquet(f"{state_dir}/charges"))
-        (spark.createDataFrame([(d,) for d in todo], "day date").coalesce(1)
-         .write.mode("overwrite").parquet(f"{state_dir}/completed/through={todo[-1].isoformat()}"))
+        (charges.write.mode("errorifexists").partitionBy("payment_date")
+         .parquet(f"{state_dir}/charges/attempt={attempt}"))
+        (spark.createDataFrame([(d, attempt) for d in todo], "day date, attempt string").coalesce(1)
+         .write.mode("errorifexists").parquet(f"{state_dir}/completed/attempt={attempt}"))
+        done.update({d: attempt for d in todo})
     final = apply_requests_in_range(subscriptions, cancellations, first_day, last_day)
-    final.write.mode("overwrite").parquet(f"{state_dir}/subscriptions")
-    charges = spark.read.parquet(f"{state_dir}/charges")
-    return charges.select("subscription_id", F.col("payment_date").cast("date"), "amount", "charge_type")
+    final.write.mode("errorifexists").parquet(f"{state_dir}/subscriptions/attempt={attempt}")
+    out = None
+    for att in sorted(set(done.values())):
+        days = [d for d, a in done.items() if a == att]
+        part = (spark.read.schema("subscription_id long, amount long, charge_type string, payment_date date")
+                .parquet(f"{state_dir}/charges/attempt={att}")
+                .where(F.col("payment_date").isin(days)))
+        out = part if out is None else out.unionByName(part)
+    return out.select("subscription_id", "payment_date", "amount", "charge_type")
 
 
 _PRICE_LIST_SQL = """(

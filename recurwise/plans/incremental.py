@@ -1,26 +1,20 @@
 """Refreshing the daily revenue mart from newly loaded payments only.
 
-The job records the payment ids it has processed. Each run takes the
-payments not yet processed (whatever their insert time: rows with a null
-or very late ``created_at`` are picked up too, which a load keyed on insert
-time would miss), folds them into the mart by recomputing only the days
-they touch, and records them last. A run that stops half-way is redone
-under the same batch number and overwrites its own partial output.
+Each run takes the payments not processed by an earlier committed run
+(whatever their insert time: rows with a null or very late ``created_at``
+are picked up too, which a load keyed on insert time would miss), freezes
+them as the run's increment, folds them into the mart by recomputing only
+the months they touch, and commits. The frozen increments of committed runs
+are the record of which payments were processed. A run that stops half-way
+leaves an uncommitted attempt that nothing reads; the next run redoes it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recurwise.streaming.marts import read_mrr_daily, update_mrr_daily
-
-
-def _committed_batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/processed")
-    except Exception:
-        return None
+from recurwise.streaming.partitions import committed, new_attempt
 
 
 def refresh_mrr_daily(spark: SparkSession, payments: DataFrame, subscriptions: DataFrame,
@@ -31,16 +25,15 @@ def refresh_mrr_daily(spark: SparkSession, payments: DataFrame, subscriptions: D
     Repeated rows of one payment id are copies, so they arrive and are
     processed together and each copy counts, as in the full rebuild.
     """
-    processed = _committed_batches(spark, state_dir)
-    batch_id = 0
+    done = {(c[0], c[1]) for c in committed(spark, state_dir)}
+    batch_id = max((b for b, _ in done), default=-1) + 1
     new = payments
-    if processed is not None:
-        batch_id = (processed.agg(F.max("batch")).first()[0] or 0) + 1
+    if done:
+        processed = spark.read.parquet(*[f"{state_dir}/incoming/batch={b}/attempt={a}" for b, a in done])
         new = payments.join(processed.select("payment_id").distinct(), "payment_id", "left_anti")
-    incoming = f"{state_dir}/incoming/batch={batch_id}"
-    new.write.mode("overwrite").parquet(incoming)
+    attempt = new_attempt()
+    incoming = f"{state_dir}/incoming/batch={batch_id}/attempt={attempt}"
+    new.write.mode("errorifexists").parquet(incoming)
     new = spark.read.schema(new.schema).parquet(incoming)
-    update_mrr_daily(spark, new, subscriptions, state_dir, batch_id)
-    (new.select("payment_id").distinct().write.mode("overwrite")
-     .parquet(f"{state_dir}/processed/batch={batch_id}"))
+    update_mrr_daily(spark, new, subscriptions, state_dir, batch_id, attempt=attempt)
     return read_mrr_daily(spark, state_dir)

@@ -65,7 +65,8 @@ def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: D
     and in earlier runs, in (payment_date, charge_ref) order. Writes the
     run's rows to ``ingested/run=<run_id>``, its quarantined charges to
     ``quarantine/run=<run_id>`` and the new payments snapshot (old rows plus
-    every loaded row) to ``payments/run=<run_id>``.
+    every loaded row) to ``payments/run=<run_id>``. ``run_id`` must be new:
+    nothing is ever overwritten.
     """
     good, bad = split_outcomes(outcomes)
     earlier = _read_or_none(spark, f"{state_dir}/ingested")
@@ -78,12 +79,12 @@ def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: D
     numbered = number_rows(rows, [F.col("payment_date"), F.col("charge_ref")], start=start + 1,
                            name="payment_id")
     new = numbered.withColumn("created_at", F.lit(now).cast("timestamp_ntz")).select(*INGESTED_COLUMNS)
-    new.write.mode("overwrite").parquet(f"{state_dir}/ingested/run={run_id}")
-    bad.write.mode("overwrite").parquet(f"{state_dir}/quarantine/run={run_id}")
+    new.write.mode("errorifexists").parquet(f"{state_dir}/ingested/run={run_id}")
+    bad.write.mode("errorifexists").parquet(f"{state_dir}/quarantine/run={run_id}")
     loaded = spark.read.parquet(f"{state_dir}/ingested").drop("run", "charge_ref")
     snapshot = payments.select(*schemas.PAYMENTS.fieldNames()).unionByName(
         loaded.select(*schemas.PAYMENTS.fieldNames()))
-    snapshot.write.mode("overwrite").parquet(f"{state_dir}/payments/run={run_id}")
+    snapshot.write.mode("errorifexists").parquet(f"{state_dir}/payments/run={run_id}")
     return spark.read.parquet(f"{state_dir}/ingested/run={run_id}")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurwise.operators.quality import rule_break_listing, rule_breaks
+from recurwise.sources.warehouse import new_run_id
 
 FLAG = "quarantined"
 
@@ -19,7 +20,7 @@ def quarantine_sources(spark: SparkSession, tables: Mapping[str, DataFrame],
     """Split each source table into quarantined and clean rows.
 
     Each table is checked once and written once (the tables as concurrent
-    jobs) to ``<out_dir>/<table>``,
+    jobs) to ``<out_dir>/run=<id>/<table>`` in a new run folder,
     partitioned by ``quarantined``: the ``quarantined=true`` partition holds
     the rule-breaking rows with their ``broken_rules``, the
     ``quarantined=false`` partition the clean rows. Returns the listing of
@@ -28,10 +29,12 @@ def quarantine_sources(spark: SparkSession, tables: Mapping[str, DataFrame],
     """
     flagged = rule_breaks(tables)
 
+    run_dir = f"{out_dir}/run={new_run_id()}"
+
     def check(table: str, df: DataFrame) -> DataFrame:
-        path = f"{out_dir}/{table}"
+        path = f"{run_dir}/{table}"
         marked = df.withColumn(FLAG, F.size("broken_rules") > 0)
-        marked.write.mode("overwrite").partitionBy(FLAG).parquet(path)
+        marked.write.mode("errorifexists").partitionBy(FLAG).parquet(path)
         return spark.read.schema(marked.schema).parquet(path)
 
     with ThreadPoolExecutor(max_workers=len(flagged)) as pool:

@@ -44,10 +44,10 @@ class Warehouse:
 
     def write(self, run_id: str, table: str, df: DataFrame,
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write one table of a run (replacing any partial attempt of that
-        same table) and return it read back from storage."""
+        """Write one table of a run into its new folder and return it read
+        back from storage. Nothing existing is overwritten."""
         path = self.run_path(run_id, table)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -70,7 +70,7 @@ class Warehouse:
         """Mark a run complete; call only after all its tables are written."""
         manifest = self.spark.createDataFrame(
             [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), tables)], MANIFEST)
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_published/{run_id}")
+        manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_published/{run_id}")
 
     def published_runs(self) -> DataFrame | None:
         try:

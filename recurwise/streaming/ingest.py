@@ -4,9 +4,11 @@ A charge re-delivered by the processor must become at most one payment, so
 the stream drops repeated ``charge_ref`` values with Spark's streaming
 deduplication (the seen references live in the checkpointed state store,
 so a restart remembers them). Each micro-batch then quarantines bad charges
-and numbers the good ones above the highest payment id issued so far; the
-high-water mark is recorded per batch, so a retried batch issues the same
-ids again and nothing is appended twice.
+and numbers the good ones above the highest payment id issued so far. Its
+output goes to a new attempt folder and becomes visible through a commit
+record written last, which also carries the batch's highest id; a retried
+batch commits a new attempt with the same ids, and readers take one
+committed attempt per batch, so nothing is appended twice.
 """
 
 from __future__ import annotations
@@ -20,37 +22,31 @@ from pyspark.sql.streaming import StreamingQuery
 from recurwise import schemas
 from recurwise.operators.maintenance import number_rows
 from recurwise.plans.ingest import outcome_to_payment, split_outcomes
+from recurwise.streaming.partitions import committed, new_attempt, record_commit
 
 STREAM_COLUMNS = ["payment_id", "charge_ref", "subscription_id", "amount", "payment_date",
                   "status", "refund_flag"]
 
 
-def _high_water(spark: SparkSession, state_dir: str, batch_id: int, floor: int) -> int:
-    try:
-        marks = spark.read.parquet(f"{state_dir}/high_water").where(F.col("batch") < batch_id)
-        top = marks.agg(F.max("max_id")).first()[0]
-    except Exception:
-        top = None
-    return max(floor, top or 0)
-
-
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
                  first_free_id: int, now: dt.datetime | None = None) -> None:
     """Quarantine, number and append one micro-batch of new charges."""
+    attempt = new_attempt()
+    folder = f"batch={batch_id}/attempt={attempt}"
     good, bad = split_outcomes(batch)
-    bad.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}")
-    start = _high_water(spark, state_dir, batch_id, first_free_id - 1) + 1
+    bad.write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{folder}")
+    issued = [c[4] for c in committed(spark, state_dir) if c[0] < batch_id and c[4] is not None]
+    start = max([first_free_id - 1, *issued]) + 1
     numbered = number_rows(outcome_to_payment(good), [F.col("payment_date"), F.col("charge_ref")],
                            start=start, name="payment_id")
     rows = numbered.withColumn("created_at", F.lit(now or dt.datetime.now()).cast("timestamp_ntz"))
-    path = f"{state_dir}/ingested/batch={batch_id}"
-    rows.select(*STREAM_COLUMNS, "created_at").write.mode("overwrite").parquet(path)
+    path = f"{state_dir}/ingested/{folder}"
+    rows.select(*STREAM_COLUMNS, "created_at").write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    (written.select(*schemas.PAYMENTS.fieldNames()).write.mode("overwrite")
-     .parquet(f"{state_dir}/payments_appended/batch={batch_id}"))
+    (written.select(*schemas.PAYMENTS.fieldNames()).write.mode("errorifexists")
+     .parquet(f"{state_dir}/payments_appended/{folder}"))
     top = written.agg(F.max("payment_id")).first()[0]
-    (spark.createDataFrame([(top if top is not None else start - 1,)], "max_id long")
-     .coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/high_water/batch={batch_id}"))
+    record_commit(spark, state_dir, batch_id, attempt, [], value=top if top is not None else start - 1)
 
 
 def start_charge_outcome_ingest(spark: SparkSession, outcomes: DataFrame, payments: DataFrame,
@@ -68,6 +64,21 @@ def start_charge_outcome_ingest(spark: SparkSession, outcomes: DataFrame, paymen
     return writer.start()
 
 
+def _committed_folders(spark: SparkSession, state_dir: str, kind: str) -> list[str]:
+    return sorted({f"{state_dir}/{kind}/batch={c[0]}/attempt={c[1]}" for c in committed(spark, state_dir)})
+
+
 def read_ingested(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every payment row the stream has produced."""
-    return spark.read.parquet(f"{state_dir}/ingested").select(*STREAM_COLUMNS)
+    """Every payment row the stream has committed."""
+    folders = _committed_folders(spark, state_dir, "ingested")
+    schema = ("payment_id long, charge_ref string, subscription_id long, amount long, payment_date date, "
+              "status string, refund_flag boolean, created_at timestamp_ntz")
+    if not folders:
+        return spark.createDataFrame([], schema).select(*STREAM_COLUMNS)
+    return spark.read.schema(schema).parquet(*folders).select(*STREAM_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Every charge the stream has quarantined, with its reason."""
+    folders = _committed_folders(spark, state_dir, "quarantine")
+    return spark.read.parquet(*folders) if folders else None

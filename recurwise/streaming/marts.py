@@ -43,13 +43,14 @@ def merged_pairs(recorded: DataFrame, period: str) -> DataFrame:
 
 
 def update_mrr_daily(spark: SparkSession, batch: DataFrame, subscriptions: DataFrame,
-                     state_dir: str, batch_id: int, compact_every: int = DEFAULT_COMPACT_EVERY) -> int:
+                     state_dir: str, batch_id: int, compact_every: int = DEFAULT_COMPACT_EVERY,
+                     attempt: str | None = None) -> int:
     """Fold one batch of payments into the daily revenue mart."""
     reduced = marts.paid_per_subscription(batch, "day")
     return refresh_partitions(
         spark, reduced, "date", state_dir, batch_id,
         lambda recorded: merged_pairs(recorded, "date"),
-        lambda merged: marts.mrr_from_paid(merged, subscriptions), compact_every)
+        lambda merged: marts.mrr_from_paid(merged, subscriptions), compact_every, attempt)
 
 
 def update_revenue_by_country(spark: SparkSession, batch: DataFrame, subscriptions: DataFrame,

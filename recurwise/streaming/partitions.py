@@ -2,27 +2,24 @@
 
 Distinct counts and means cannot be summed across batches, so each batch is
 reduced to the mart's finest exact grain (for the daily revenue mart, one
-row per (day, subscription)) and recorded, keyed by its batch id, under
-``<state>/pairs``. The mart rows of every month the batch touches are then
-recomputed from the recorded rows of those months and written with a
-dynamic partition overwrite: only the touched month partitions are
-rewritten, the others stay as they are. Month partitions keep the number of
-folders and files small while a late row still rewrites one month, not the
-whole mart.
+row per (day, subscription)) and recorded. The mart rows of every month the
+batch touches are then recomputed from the recorded rows of those months;
+the other months keep their rows. Month granularity keeps the number of
+folders small while a late row still touches one month, not the whole mart.
+
+Every write goes to a new attempt folder (``<kind>/batch=<b>/attempt=<a>``)
+and nothing is ever overwritten: a batch becomes visible only when its
+commit record (``commits/batch=<b>/attempt=<a>``, listing the months it
+touched) is written, last. Readers use, per batch, the newest committed
+attempt and ignore attempts that stopped half-way, so a stop and restart
+neither loses nor double-counts rows, and a retried batch simply commits a
+new attempt with the same content.
 
 Every ``compact_every`` batches the merged rows of the touched months are
-written as a new base under ``<state>/base`` and listed in
-``<state>/base_index``; later batches read a month's newest base plus only
-the batches recorded after it, so the work per batch does not grow with the
-number of batches. Older files are left in place, never rewritten.
-
-The steps are idempotent for a given batch id: a retried batch overwrites
-its own recorded rows and base and recomputes the same partitions from
-scratch (it never reads a base it made itself), so a stop and restart
-neither loses nor double-counts rows. Late rows simply touch an older
-partition; nothing is dropped for arriving late. Writes are rebalanced by
-the partition column, so each partition gets few files while adaptive
-execution still splits a hot month across tasks.
+also written as a base; later batches read a month's newest base plus only
+the batches committed after it, so the work per batch does not grow with
+the number of batches. Reads name their folders explicitly, so old batches
+are not even listed.
 """
 
 from __future__ import annotations
@@ -31,78 +28,121 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recurwise.functions import month_start
+from recurwise.sources.warehouse import new_run_id
 
 PART = "part_month"
 DEFAULT_COMPACT_EVERY = 20
+COMMIT_SCHEMA = T.StructType([T.StructField(PART, T.DateType()),
+                              T.StructField("compacted", T.BooleanType()),
+                              T.StructField("value", T.LongType())])
+COMMIT_READ_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("batch", T.LongType()),
+                                                          T.StructField("attempt", T.StringType())])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def new_attempt() -> str:
+    """A unique, time-ordered attempt id."""
+    return new_run_id()
+
+
+def record_commit(spark: SparkSession, state_dir: str, batch_id: int, attempt: str,
+                  months: list, compacted: bool = False, value: int | None = None) -> None:
+    """Make an attempt of a batch visible: written last, after its data.
+    ``value`` carries one number with the commit (an id high-water mark)."""
+    rows = [(m, compacted, value) for m in months] or [(None, False, value)]
+    (spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
+     .parquet(f"{state_dir}/commits/batch={batch_id}/attempt={attempt}"))
+
+
+def committed(spark: SparkSession, state_dir: str) -> list[tuple]:
+    """(batch, attempt, month, compacted, value) of the chosen attempt of
+    every committed batch: the newest committed attempt of each batch."""
     try:
-        return spark.read.parquet(path)
+        rows = spark.read.schema(COMMIT_READ_SCHEMA).parquet(f"{state_dir}/commits").collect()
     except Exception:
-        return None
+        return []
+    chosen: dict[int, str] = {}
+    for r in rows:
+        if r["batch"] not in chosen or r["attempt"] > chosen[r["batch"]]:
+            chosen[r["batch"]] = r["attempt"]
+    return [(r["batch"], r["attempt"], r[PART], r["compacted"], r["value"]) for r in rows
+            if chosen[r["batch"]] == r["attempt"]]
+
+
+def last_committed_batch(spark: SparkSession, state_dir: str) -> int | None:
+    batches = [c[0] for c in committed(spark, state_dir)]
+    return max(batches) if batches else None
+
+
+def _leaf(state_dir: str, kind: str, batch: int, attempt: str, month) -> str:
+    return f"{state_dir}/{kind}/batch={batch}/attempt={attempt}/{PART}={month.isoformat()}"
 
 
-def _latest_bases(spark: SparkSession, state_dir: str, batch_id: int, touched: list) -> dict:
-    index = _read_or_none(spark, f"{state_dir}/base_index")
-    if index is None:
-        return {}
-    rows = (index.where((F.col("batch") < batch_id) & F.col(PART).cast("date").isin(touched))
-            .groupBy(PART).agg(F.max("batch").alias("base")).collect())
-    return {r[0]: r[1] for r in rows}
+def _read_leaves(spark: SparkSession, state_dir: str, kind: str, leaves: list[str],
+                 schema: T.StructType) -> DataFrame:
+    return (spark.read.schema(schema).option("basePath", f"{state_dir}/{kind}")
+            .parquet(*leaves).drop("batch", "attempt"))
 
 
 def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_dir: str,
                        batch_id: int, merge: Callable[[DataFrame], DataFrame],
                        finish: Callable[[DataFrame], DataFrame],
-                       compact_every: int = DEFAULT_COMPACT_EVERY) -> int:
-    """Record one batch's reduced rows and rewrite the mart partitions they
-    touch. Returns the number of month partitions rewritten.
+                       compact_every: int = DEFAULT_COMPACT_EVERY,
+                       attempt: str | None = None) -> int:
+    """Record one batch's reduced rows, recompute the mart rows of the
+    months they touch, and commit. Returns the number of months touched.
 
     ``reduced`` holds the batch's rows at the exact grain with the date
     column ``key``; ``merge`` combines recorded rows of several batches
-    into one row per grain (it must give the same result when applied
-    again to its own output); ``finish`` turns merged rows into mart rows
-    carrying ``key``.
+    into one row per grain (applying it again to its own output changes
+    nothing); ``finish`` turns merged rows into mart rows carrying ``key``.
     """
-    batch_path = f"{state_dir}/pairs/batch={batch_id}"
+    attempt = attempt or new_attempt()
     tagged = reduced.withColumn(PART, month_start(key))
-    tagged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(batch_path)
+    pairs_path = f"{state_dir}/pairs/batch={batch_id}/attempt={attempt}"
+    tagged.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(pairs_path)
     schema = tagged.schema
-    touched = [r[0] for r in spark.read.schema(schema).parquet(batch_path)
+    touched = [r[0] for r in spark.read.schema(schema).parquet(pairs_path)
                .select(PART).distinct().collect()]
     if not touched:
+        record_commit(spark, state_dir, batch_id, attempt, [])
         return 0
-    bases = _latest_bases(spark, state_dir, batch_id, touched)
-    newer = F.lit(False)
-    for month in touched:
-        newer = newer | ((F.col(PART).cast("date") == F.lit(month))
-                         & (F.col("batch") > F.lit(bases.get(month, -1))))
-    recorded = (spark.read.parquet(f"{state_dir}/pairs")
-                .where(F.col(PART).cast("date").isin(touched) & (F.col("batch") <= batch_id) & newer)
-                .drop("batch"))
-    if bases:
-        base_rows = None
-        for month, base in bases.items():
-            part = (spark.read.parquet(f"{state_dir}/base/batch={base}")
-                    .where(F.col(PART).cast("date") == F.lit(month)))
-            base_rows = part if base_rows is None else base_rows.unionByName(part)
-        recorded = recorded.unionByName(base_rows.select(*recorded.columns))
+    earlier = [c for c in committed(spark, state_dir) if c[0] < batch_id and c[2] in touched]
+    base_of = {}
+    for b, a, m, compacted, _ in earlier:
+        if compacted and b > base_of.get(m, (-1, None))[0]:
+            base_of[m] = (b, a)
+    pair_leaves = [_leaf(state_dir, "pairs", batch_id, attempt, m) for m in touched]
+    pair_leaves += [_leaf(state_dir, "pairs", b, a, m) for b, a, m, _, _ in earlier
+                    if b > base_of.get(m, (-1, None))[0]]
+    recorded = _read_leaves(spark, state_dir, "pairs", pair_leaves, schema)
+    if base_of:
+        base_leaves = [_leaf(state_dir, "base", b, a, m) for m, (b, a) in base_of.items()]
+        recorded = recorded.unionByName(_read_leaves(spark, state_dir, "base", base_leaves, schema))
     merged = merge(recorded.drop(PART)).withColumn(PART, month_start(key))
-    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-        base_path = f"{state_dir}/base/batch={batch_id}"
-        merged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(base_path)
+    compact = bool(compact_every) and batch_id > 0 and batch_id % compact_every == 0
+    if compact:
+        base_path = f"{state_dir}/base/batch={batch_id}/attempt={attempt}"
+        merged.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(base_path)
         merged = spark.read.schema(merged.schema).parquet(base_path)
-        (spark.createDataFrame([(m,) for m in touched], f"{PART} date").coalesce(1)
-         .write.mode("overwrite").parquet(f"{state_dir}/base_index/batch={batch_id}"))
     rows = finish(merged.drop(PART)).withColumn(PART, month_start(key))
-    (rows.hint("rebalance", PART).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(f"{state_dir}/mart"))
+    (rows.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART)
+     .parquet(f"{state_dir}/mart/batch={batch_id}/attempt={attempt}"))
+    record_commit(spark, state_dir, batch_id, attempt, touched, compact)
     return len(touched)
 
 
 def read_mart(spark: SparkSession, state_dir: str, columns: list[str]) -> DataFrame:
-    """The maintained mart with its columns in the published order."""
-    return spark.read.parquet(f"{state_dir}/mart").select(*columns)
+    """The maintained mart: for each month, the rows of the newest
+    committed batch that touched it, columns in the published order."""
+    latest: dict = {}
+    for b, a, m, _, _ in committed(spark, state_dir):
+        if m is not None and b > latest.get(m, (-1, None))[0]:
+            latest[m] = (b, a)
+    if not latest:
+        raise ValueError(f"no committed batch under {state_dir}")
+    leaves = [_leaf(state_dir, "mart", b, a, m) for m, (b, a) in latest.items()]
+    return (spark.read.option("basePath", f"{state_dir}/mart").parquet(*leaves)
+            .select(*columns))
