@@ -14,7 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recurwise.operators import approx, billing, cohorts, maintenance, marts, quality, reports, risk_model, star
+from recurwise.operators import (approx, billing, cohorts, maintenance, marts, quality, reports,
+                                 risk_model, star)
 from recurwise.plans import billing_runs, ingest, refresh, validation
 from recurwise.session import new_work_dir
 from recurwise.streaming import ingest as stream_ingest
@@ -333,7 +334,8 @@ def apply_cancellations(spark: SparkSession, tables_dir: str, out_dir: str | Non
     written to a new location."""
     t = _tables(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "subscriptions-snapshot")
-    maintenance.apply_cancellations(t.subscriptions, t.cancellations).write.mode("errorifexists").parquet(out_dir)
+    snapshot = maintenance.apply_cancellations(t.subscriptions, t.cancellations)
+    snapshot.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -358,7 +360,8 @@ def payments_append_with_defaults(spark: SparkSession, tables_dir: str, now: dt.
     written as a new snapshot."""
     t = _tables(spark, tables_dir)
     out_dir = out_dir or new_work_dir(spark, "payments-snapshot")
-    ingest.append_outcome_batch(t.payments, t.charge_outcomes, now).write.mode("errorifexists").parquet(out_dir)
+    snapshot = ingest.append_outcome_batch(t.payments, t.charge_outcomes, now)
+    snapshot.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
