@@ -9,6 +9,7 @@ billing zero or skipping the customer.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +41,28 @@ def quota_size(n: int, rate: float) -> int:
 def quota_sample(pool: DataFrame, key: str, seed: int, rate: float = 0.03) -> DataFrame:
     """Exactly ``quota_size(n, rate)`` distinct rows of the pool, seeded.
 
-    Rows are ranked by md5 of ``seed:key`` and the first k are kept, so the
-    same seed and pool give the same rows whatever the partitioning.
-    ``DataFrame.sample`` cannot promise an exact size. The ranking numbers
-    rows through range partitions (see ``number_rows``), never in one task.
+    Rows are ranked by a 60-bit prefix of md5 of ``seed:key`` (then the key)
+    and the first k are kept, so the same seed and pool give the same rows
+    whatever the partitioning; ``DataFrame.sample`` cannot promise an exact
+    size. The rank is uniform, so only rows under a threshold a few standard
+    deviations above the expected k-th rank are ranked (the threshold
+    widens in the rare case too few pass): a 3% sample sorts about 3% of
+    the pool, through range partitions (see ``number_rows``).
     """
     n = pool.count()
     k = quota_size(n, rate)
-    ranked = pool.withColumn("__rank_key", F.md5(F.concat_ws(":", F.lit(str(seed)),
-                                                             F.col(key).cast("string"))))
-    numbered = number_rows(ranked, [F.col("__rank_key"), F.col(key)], start=1, name="__rank")
+    rank_key = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))),
+                                  1, 15), 16, 10).cast("long")
+    ranked = pool.withColumn("__rank_key", rank_key)
+    share = min(1.0, (k + 8 * math.sqrt(k) + 16) / n) if n else 1.0
+    while True:
+        limit = int(share * 2 ** 60)
+        candidates = ranked if share >= 1.0 else ranked.where(F.col("__rank_key") < F.lit(limit))
+        if share >= 1.0 or candidates.count() >= k:
+            break
+        share = min(1.0, share * 2)
+    numbered = number_rows(candidates, [F.col("__rank_key"), F.col(key)], start=1, name="__rank",
+                           break_ties=False)
     return numbered.where(F.col("__rank") <= k).drop("__rank_key", "__rank")
 
 

@@ -81,3 +81,16 @@ def test_number_rows_splits_a_large_group_of_equal_rows(spark):
     assert nums == list(range(1, 3001))
     copies = sorted(r[0] for r in out.where(F.col("v") == -1).select("row_number").collect())
     assert copies == list(range(1, 1001))
+
+
+def test_quota_sample_equals_brute_force(spark):
+    import hashlib
+    ids = list(range(5, 4005, 3))
+    pool = spark.createDataFrame([(i,) for i in ids], "subscription_id long")
+    got = sorted(r[0] for r in quota_sample(pool.repartition(5), "subscription_id", seed=42).collect())
+
+    def rank(i):
+        return (int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:15], 16), i)
+
+    want = sorted(sorted(ids, key=rank)[:quota_size(len(ids), 0.03)])
+    assert got == want
