@@ -38,9 +38,10 @@ def dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_plans(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The stored price list plus any missing standard plan, written to the
-    warehouse under ``root`` and kept between runs: plans already in the
-    newest published dim_plans keep their price."""
+    """The price list, written to the warehouse under ``root`` and kept
+    between runs: the stored price list wins, plans found only in the newest
+    published dim_plans keep their row, and missing standard plans are
+    added; no existing price is ever changed."""
     wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
     existing = _tables(spark, tables_dir).plans
     previous = wh.read("dim_plans")
