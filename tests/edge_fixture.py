@@ -1,4 +1,4 @@
-"""A small hand-built business exercising the tricky cases: a cancellation
+"""A small hand-built business, made up for the tests, exercising the tricky cases: a cancellation
 exactly on day 30, a renewal that a failed first charge makes "first", a
 refund as negative revenue, a null refund flag, a same-day tie, a user with
 a null country, a subscription without an owner and a payment without a
