@@ -181,8 +181,15 @@ def orphan_subscriptions(subscriptions: DataFrame, users: DataFrame) -> DataFram
 def conflicting_user_versions(users: DataFrame) -> DataFrame:
     """User ids carrying two or more distinct whole rows (versions), with the
     number of versions and of rows; such users count twice in country
-    revenue."""
-    per_version = users.groupBy(*USER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    revenue.
+
+    Only ids with more than one row can have two versions, so ids are
+    counted first (key-only, with map-side partial aggregation) and whole
+    rows are compared for the repeated ids alone."""
+    repeated = (users.groupBy("user_id").agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select("user_id"))
+    candidates = users.join(repeated, "user_id", "left_semi")
+    per_version = candidates.groupBy(*USER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (per_version.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("total_rows"))
             .where(F.col("versions") >= 2))
@@ -245,9 +252,14 @@ def late_arriving_payments(payments: DataFrame, max_lag_days: int = 1) -> DataFr
 def duplicate_payment_rows(payments: DataFrame) -> DataFrame:
     """Payment ids delivered more than once, with the number of copies, of
     distinct whole rows among them, and the successful net revenue they
-    carry (every copy counts, as it does in the revenue marts)."""
+    carry (every copy counts, as it does in the revenue marts).
+
+    Ids are counted first (key-only, with map-side partial aggregation), so
+    whole rows cross the shuffle only for the few repeated ids."""
     cols = payments.columns
-    per_version = (payments.groupBy(*cols)
+    repeated = (payments.groupBy("payment_id").agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select("payment_id"))
+    per_version = (payments.join(repeated, "payment_id", "left_semi").groupBy(*cols)
                    .agg(F.count(F.lit(1)).alias("n")))
     success_net = F.when(F.col("status") == "success", net_amount() * F.col("n")).otherwise(0)
     return (per_version.groupBy("payment_id")
