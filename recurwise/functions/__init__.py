@@ -4,6 +4,7 @@ from recurwise.functions.columns import (
     days_between,
     month_start,
     net_amount,
+    ntz_literal,
     parse_iso_date,
     pct_half_up,
     ratio_half_up,
@@ -14,6 +15,7 @@ __all__ = [
     "days_between",
     "month_start",
     "net_amount",
+    "ntz_literal",
     "parse_iso_date",
     "pct_half_up",
     "ratio_half_up",

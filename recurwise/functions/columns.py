@@ -6,6 +6,8 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,3 +81,10 @@ def parse_iso_date(text: Column | str) -> Column:
         text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
         F.try_to_date(text, "yyyy-MM-dd"),
     )
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-time-zone literal with exactly this wall-clock
+    time, whatever the session time zone (a Python datetime literal would
+    be converted through it)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

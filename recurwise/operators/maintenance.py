@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurwise import schemas
+from recurwise.functions import ntz_literal
 from recurwise.session import shared_dir
 
 
@@ -36,7 +37,9 @@ def with_defaults(rows: DataFrame, schema: T.StructType, defaults: dict) -> Data
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             value = defaults.get(f.name)
-            cols.append(F.lit(value).cast(f.dataType).alias(f.name))
+            lit = (ntz_literal(value) if isinstance(value, dt.datetime) and f.dataType == T.TimestampNTZType()
+                   else F.lit(value).cast(f.dataType))
+            cols.append(lit.alias(f.name))
     return rows.select(*cols)
 
 

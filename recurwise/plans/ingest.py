@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurwise import schemas
-from recurwise.functions import parse_iso_date, trimmed_lower
+from recurwise.functions import ntz_literal, parse_iso_date, trimmed_lower
 from recurwise.operators.maintenance import append_with_defaults, number_rows
 
 VALID_OUTCOMES = ("success", "failed", "refunded")
@@ -78,7 +78,7 @@ def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: D
     rows = outcome_to_payment(good)
     numbered = number_rows(rows, [F.col("payment_date"), F.col("charge_ref")], start=start + 1,
                            name="payment_id")
-    new = numbered.withColumn("created_at", F.lit(now).cast("timestamp_ntz")).select(*INGESTED_COLUMNS)
+    new = numbered.withColumn("created_at", ntz_literal(now)).select(*INGESTED_COLUMNS)
     new.write.mode("errorifexists").parquet(f"{state_dir}/ingested/run={run_id}")
     bad.write.mode("errorifexists").parquet(f"{state_dir}/quarantine/run={run_id}")
     loaded = spark.read.parquet(f"{state_dir}/ingested").drop("run", "charge_ref")

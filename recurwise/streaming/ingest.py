@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recurwise import schemas
+from recurwise.functions import ntz_literal
 from recurwise.operators.maintenance import number_rows
 from recurwise.plans.ingest import outcome_to_payment, split_outcomes
 from recurwise.streaming.partitions import committed, new_attempt, record_commit
@@ -39,7 +40,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir
     start = max([first_free_id - 1, *issued]) + 1
     numbered = number_rows(outcome_to_payment(good), [F.col("payment_date"), F.col("charge_ref")],
                            start=start, name="payment_id")
-    rows = numbered.withColumn("created_at", F.lit(now or dt.datetime.now()).cast("timestamp_ntz"))
+    rows = numbered.withColumn("created_at", ntz_literal(now or dt.datetime.now()))
     path = f"{state_dir}/ingested/{folder}"
     rows.select(*STREAM_COLUMNS, "created_at").write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)

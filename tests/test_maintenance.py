@@ -49,3 +49,20 @@ def test_replace_table_switches_versions(spark, scratch):
     wh.replace_table("dim_plans", spark.createDataFrame([("Basic", 1)], schemas.PLANS))
     wh.replace_table("dim_plans", spark.createDataFrame([("Pro", 2)], schemas.PLANS))
     assert collect(wh.read("dim_plans")) == [("Pro", 2)]
+
+
+def test_insert_times_ignore_the_session_time_zone(spark, data_root):
+    from recurwise.plans.ingest import append_outcome_batch
+    t_dir = f"{data_root}/sf0.001"
+    payments = spark.read.parquet(f"{t_dir}/payments.parquet")
+    outcomes = spark.read.parquet(f"{t_dir}/charge_outcomes.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        now = dt.datetime(2026, 8, 1)
+        appended = append_outcome_batch(payments, outcomes, now)
+        top = payments.agg(F.max("payment_id")).first()[0]
+        stamps = {r[0] for r in appended.where(F.col("payment_id") > top).select("created_at").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert stamps == {now}
