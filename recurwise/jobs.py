@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recurwise.operators import (approx, billing, cohorts, maintenance, marts, quality, reports,
                                  risk_model, star)
-from recurwise.plans import billing_runs, ingest, refresh, validation
+from recurwise.plans import billing_runs, incremental, ingest, refresh, validation
 from recurwise.session import new_work_dir
 from recurwise.streaming import ingest as stream_ingest
 from recurwise.streaming import marts as stream_marts
@@ -450,6 +450,13 @@ def streaming_charge_outcome_ingest(spark: SparkSession, tables_dir: str, now: d
     return stream_ingest.read_ingested(spark, state_dir)
 
 
+def incremental_mrr_daily(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    """The daily revenue mart kept under ``state_dir``, refreshed from the
+    payments not processed by earlier runs; run it after every load."""
+    t = _tables(spark, tables_dir)
+    return incremental.refresh_mrr_daily(spark, t.payments, t.subscriptions, state_dir)
+
+
 # Approximate marts -------------------------------------------------------
 
 def approx_paying_subscriptions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
