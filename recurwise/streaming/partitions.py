@@ -15,11 +15,11 @@ attempt and ignore attempts that stopped half-way, so a stop and restart
 neither loses nor double-counts rows, and a retried batch simply commits a
 new attempt with the same content.
 
-Every ``compact_every`` batches the merged rows of the touched months are
-also written as a base; later batches read a month's newest base plus only
-the batches committed after it, so the work per batch does not grow with
-the number of batches. Reads name their folders explicitly, so old batches
-are not even listed.
+When a month has gathered ``compact_every`` batches since its last base,
+the batch touching it writes its merged rows as a new base; later batches
+read a month's newest base plus only the batches committed after it, so the
+work per batch does not grow with the number of batches. Reads name their
+folders explicitly, so old batches' data are not even listed.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurwise.functions import month_start
@@ -47,10 +48,12 @@ def new_attempt() -> str:
 
 
 def record_commit(spark: SparkSession, state_dir: str, batch_id: int, attempt: str,
-                  months: list, compacted: bool = False, value: int | None = None) -> None:
-    """Make an attempt of a batch visible: written last, after its data.
-    ``value`` carries one number with the commit (an id high-water mark)."""
-    rows = [(m, compacted, value) for m in months] or [(None, False, value)]
+                  months: list, compacted: frozenset | set = frozenset(),
+                  value: int | None = None) -> None:
+    """Make an attempt of a batch visible in one write, after its data:
+    the months it touched, which of them got a new base, and ``value``, one
+    number carried with the commit (an id high-water mark)."""
+    rows = [(m, m in compacted, value) for m in months] or [(None, False, value)]
     (spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
      .parquet(f"{state_dir}/commits/batch={batch_id}/attempt={attempt}"))
 
@@ -121,15 +124,19 @@ def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_
         base_leaves = [_leaf(state_dir, "base", b, a, m) for m, (b, a) in base_of.items()]
         recorded = recorded.unionByName(_read_leaves(spark, state_dir, "base", base_leaves, schema))
     merged = merge(recorded.drop(PART)).withColumn(PART, month_start(key))
-    compact = bool(compact_every) and batch_id > 0 and batch_id % compact_every == 0
+    pending = {m: 1 for m in touched}
+    for b, _, m, _, _ in earlier:
+        if b > base_of.get(m, (-1, None))[0]:
+            pending[m] += 1
+    compact = [m for m in touched if compact_every and pending[m] >= compact_every]
     if compact:
         base_path = f"{state_dir}/base/batch={batch_id}/attempt={attempt}"
-        merged.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(base_path)
-        merged = spark.read.schema(merged.schema).parquet(base_path)
+        (merged.where(F.col(PART).isin(compact)).hint("rebalance", PART)
+         .write.mode("errorifexists").partitionBy(PART).parquet(base_path))
     rows = finish(merged.drop(PART)).withColumn(PART, month_start(key))
     (rows.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART)
      .parquet(f"{state_dir}/mart/batch={batch_id}/attempt={attempt}"))
-    record_commit(spark, state_dir, batch_id, attempt, touched, compact)
+    record_commit(spark, state_dir, batch_id, attempt, touched, set(compact))
     return len(touched)
 
 
