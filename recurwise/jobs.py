@@ -131,6 +131,11 @@ def payment_failure_recovery(spark: SparkSession, tables_dir: str, retry_days: i
     return reports.payment_failure_recovery(t.payments, t.subscriptions, retry_days)
 
 
+def dunning_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions in dunning and the amount at risk, per day."""
+    return reports.dunning_exposure(_tables(spark, tables_dir).payments)
+
+
 def subscription_lifetime(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY) -> DataFrame:
     """Mean subscription length per plan."""
     return reports.subscription_lifetime(_tables(spark, tables_dir).subscriptions, as_of)

@@ -192,6 +192,58 @@ def payment_failure_recovery(payments: DataFrame, subscriptions: DataFrame,
                       pct_half_up("recovered_days", "failure_days", 2).alias("recovery_rate_pct"))
 
 
+def dunning_exposure(payments: DataFrame) -> DataFrame:
+    """Per day, the subscriptions in dunning and the amount at risk.
+
+    A subscription is in dunning at the end of a day when its latest day
+    with a failed charge and no successful one is later than its latest
+    day with a successful charge. A spell starts on its first such failure
+    day and ends on the next success; the amount at risk is the largest
+    failed charge of the spell's first day. One row per day from the first
+    to the last payment day (days without any spell show zeros).
+
+    Payments are reduced per (subscription, day); spells come from windows
+    per subscription over those rows (one per billing day), and the daily
+    totals are a running sum of +/- spell events over the calendar, so no
+    subscription is ever paired with every day.
+    """
+    ok = payments.where(F.col("subscription_id").isNotNull() & F.col("status").isin("success", "failed"))
+    per_day = (ok.groupBy("subscription_id", "payment_date")
+               .agg(F.max((F.col("status") == "success").cast("int")).alias("paid"),
+                    F.max(F.when(F.col("status") == "failed", F.col("amount"))).alias("failed_amount")))
+    fail_day = F.when((F.col("paid") == 0) & F.col("failed_amount").isNotNull(), F.col("payment_date"))
+    success_day = F.when(F.col("paid") == 1, F.col("payment_date"))
+    upto = (Window.partitionBy("subscription_id").orderBy("payment_date")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_day = Window.partitionBy("subscription_id").orderBy("payment_date")
+    state = (per_day
+             .withColumn("__last_fail", F.max(fail_day).over(upto))
+             .withColumn("__last_paid", F.max(success_day).over(upto)))
+    dunning = (F.col("__last_fail").isNotNull()
+               & (F.col("__last_paid").isNull() | (F.col("__last_fail") > F.col("__last_paid"))))
+    state = state.withColumn("__dunning", dunning)
+    state = state.withColumn("__before", F.coalesce(F.lag("__dunning").over(by_day), F.lit(False)))
+    starts = state.where(F.col("__dunning") & ~F.col("__before"))
+    spell_amount = F.last(F.when(F.col("__dunning") & ~F.col("__before"), F.col("failed_amount")),
+                          ignorenulls=True).over(upto)
+    ends = (state.withColumn("__amount", spell_amount)
+            .where(~F.col("__dunning") & F.col("__before")))
+    events = (starts.select("payment_date", F.lit(1).alias("d_subs"), F.col("failed_amount").alias("d_amount"))
+              .unionByName(ends.select("payment_date", F.lit(-1).alias("d_subs"),
+                                       (-F.col("__amount")).alias("d_amount"))))
+    daily = events.groupBy(F.col("payment_date").alias("date")).agg(
+        F.sum("d_subs").alias("d_subs"), F.sum("d_amount").alias("d_amount"))
+    span = ok.agg(F.min("payment_date").alias("lo"), F.max("payment_date").alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.join(daily, "date", "left")
+            .select("date",
+                    F.coalesce(F.sum("d_subs").over(running), F.lit(0)).cast("long")
+                    .alias("subscriptions_in_dunning"),
+                    F.coalesce(F.sum("d_amount").over(running), F.lit(0)).cast("long")
+                    .alias("amount_at_risk")))
+
+
 RECENT_DAILY_REVENUE_SQL = """
 SELECT date, CAST(SUM(daily_revenue) AS BIGINT) AS total_revenue,
        CAST(SUM(paying_subscriptions) AS BIGINT) AS total_subs
@@ -339,3 +391,36 @@ SELECT month, plan_type, CAST(attempts AS BIGINT) AS attempts, CAST(failed AS BI
             THEN ((20000 * recovered_days + failure_days) // (2 * failure_days)) / 100.0 END AS recovery_rate_pct
 FROM g
 """
+
+DUNNING_EXPOSURE_SQL = """
+WITH d AS (
+  SELECT subscription_id, payment_date,
+         MAX(CASE WHEN status = 'success' THEN 1 ELSE 0 END) AS paid,
+         MAX(CASE WHEN status = 'failed' THEN amount END) AS failed_amount
+  FROM payments WHERE subscription_id IS NOT NULL AND status IN ('success', 'failed')
+  GROUP BY 1, 2),
+cal AS (
+  SELECT CAST(x AS DATE) AS date
+  FROM (SELECT MIN(payment_date) AS lo, MAX(payment_date) AS hi FROM d) b,
+       generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) t(x)),
+s AS (SELECT DISTINCT subscription_id FROM d),
+grid AS (
+  SELECT c.date, s.subscription_id,
+         (SELECT MAX(payment_date) FROM d WHERE d.subscription_id = s.subscription_id
+            AND d.payment_date <= c.date AND d.paid = 0 AND d.failed_amount IS NOT NULL) AS last_fail,
+         (SELECT MAX(payment_date) FROM d WHERE d.subscription_id = s.subscription_id
+            AND d.payment_date <= c.date AND d.paid = 1) AS last_paid
+  FROM cal c, s),
+open AS (
+  SELECT g.date, g.subscription_id,
+         (SELECT failed_amount FROM d WHERE d.subscription_id = g.subscription_id
+            AND d.paid = 0 AND d.failed_amount IS NOT NULL
+            AND d.payment_date > COALESCE(g.last_paid, DATE '0001-01-01')
+          ORDER BY d.payment_date LIMIT 1) AS amount
+  FROM grid g
+  WHERE g.last_fail IS NOT NULL AND (g.last_paid IS NULL OR g.last_fail > g.last_paid))
+SELECT c.date, CAST(COUNT(o.subscription_id) AS BIGINT) AS subscriptions_in_dunning,
+       CAST(COALESCE(SUM(o.amount), 0) AS BIGINT) AS amount_at_risk
+FROM cal c LEFT JOIN open o ON o.date = c.date
+GROUP BY c.date
+"""

@@ -34,6 +34,7 @@ CASES = [
     (jobs.first_vs_renewal_revenue, reports.FIRST_VS_RENEWAL_REVENUE_SQL),
     (jobs.cohort_revenue_retention, reports.COHORT_REVENUE_RETENTION_SQL),
     (jobs.payment_failure_recovery, reports.PAYMENT_FAILURE_RECOVERY_SQL),
+    (jobs.dunning_exposure, reports.DUNNING_EXPOSURE_SQL),
     (jobs.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
     (jobs.source_validation_quarantine, quality.SOURCE_RULE_BREAKS_SQL),
     (jobs.orphan_payments, quality.ORPHAN_PAYMENTS_SQL),
