@@ -14,7 +14,7 @@ READ_ONLY_JOBS = [
     jobs.mart_mrr_daily, jobs.mart_churn_monthly, jobs.mart_revenue_by_country, jobs.mart_user_cohort,
     jobs.recent_daily_revenue, jobs.revenue_by_plan, jobs.country_revenue_report, jobs.channel_acquisition,
     jobs.subscription_lifetime, jobs.refund_rate, jobs.first_vs_renewal_revenue, jobs.cohort_revenue_retention,
-    jobs.payment_failure_recovery,
+    jobs.payment_failure_recovery, jobs.dunning_exposure,
     jobs.constraint_violations, jobs.orphan_payments, jobs.orphan_subscriptions, jobs.conflicting_user_versions,
     jobs.status_cancellation_conflicts, jobs.unknown_plan_subscriptions, jobs.price_mismatch_payments,
     jobs.late_arriving_payments, jobs.duplicate_payment_rows, jobs.revenue_reconciliation,
