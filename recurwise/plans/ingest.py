@@ -48,44 +48,50 @@ def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _committed_runs(spark: SparkSession, state_dir: str) -> list[str]:
     try:
-        return spark.read.parquet(path)
+        return sorted({r[0] for r in spark.read.parquet(f"{state_dir}/commits").select("run_id").collect()})
     except Exception:
-        return None
+        return []
 
 
 def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: DataFrame,
                            now: dt.datetime, state_dir: str, run_id: str) -> DataFrame:
     """Load the outcome feed into payments; returns this run's new rows.
 
-    Charges already loaded by an earlier run (recorded under
-    ``<state_dir>/ingested``) are skipped, so a rerun appends nothing twice.
-    New rows get consecutive ids from one above the largest id in payments
-    and in earlier runs, in (payment_date, charge_ref) order. Writes the
-    run's rows to ``ingested/run=<run_id>``, its quarantined charges to
-    ``quarantine/run=<run_id>`` and the new payments snapshot (old rows plus
-    every loaded row) to ``payments/run=<run_id>``. ``run_id`` must be new:
-    nothing is ever overwritten.
+    Charges loaded by an earlier committed run are skipped, so a rerun
+    appends nothing twice. New rows get consecutive ids from one above the
+    largest id in payments and in earlier runs, in (payment_date,
+    charge_ref) order. The run writes its rows to ``ingested/run=<run_id>``,
+    its quarantined charges to ``quarantine/run=<run_id>`` and the new
+    payments snapshot (old rows plus every loaded row) to
+    ``payments/run=<run_id>``, then commits with ``commits/run=<run_id>``,
+    written last; a run that stopped before its commit is ignored.
+    ``run_id`` must be new: nothing is ever overwritten.
     """
     good, bad = split_outcomes(outcomes)
-    earlier = _read_or_none(spark, f"{state_dir}/ingested")
+    runs = _committed_runs(spark, state_dir)
     start = payments.agg(F.max("payment_id")).first()[0] or 0
-    if earlier is not None:
-        good = good.join(earlier.select("charge_ref"), "charge_ref", "left_anti")
-        bad = bad.join(earlier.select("charge_ref"), "charge_ref", "left_anti")
-        start = max(start, earlier.agg(F.max("payment_id")).first()[0] or 0)
+    loaded = None
+    if runs:
+        loaded = spark.read.parquet(*[f"{state_dir}/ingested/run={r}" for r in runs])
+        good = good.join(loaded.select("charge_ref"), "charge_ref", "left_anti")
+        bad = bad.join(loaded.select("charge_ref"), "charge_ref", "left_anti")
+        start = max(start, loaded.agg(F.max("payment_id")).first()[0] or 0)
     rows = outcome_to_payment(good)
     numbered = number_rows(rows, [F.col("payment_date"), F.col("charge_ref")], start=start + 1,
                            name="payment_id")
     new = numbered.withColumn("created_at", ntz_literal(now)).select(*INGESTED_COLUMNS)
     new.write.mode("errorifexists").parquet(f"{state_dir}/ingested/run={run_id}")
     bad.write.mode("errorifexists").parquet(f"{state_dir}/quarantine/run={run_id}")
-    loaded = spark.read.parquet(f"{state_dir}/ingested").drop("run", "charge_ref")
+    this_run = spark.read.parquet(f"{state_dir}/ingested/run={run_id}")
+    all_loaded = this_run if loaded is None else loaded.unionByName(this_run)
     snapshot = payments.select(*schemas.PAYMENTS.fieldNames()).unionByName(
-        loaded.select(*schemas.PAYMENTS.fieldNames()))
+        all_loaded.select(*schemas.PAYMENTS.fieldNames()))
     snapshot.write.mode("errorifexists").parquet(f"{state_dir}/payments/run={run_id}")
-    return spark.read.parquet(f"{state_dir}/ingested/run={run_id}")
+    (spark.createDataFrame([(run_id,)], "run_id string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{state_dir}/commits/run={run_id}"))
+    return this_run
 
 
 def assign_payment_ids(outcomes: DataFrame, payments: DataFrame) -> DataFrame:

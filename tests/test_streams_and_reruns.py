@@ -135,6 +135,18 @@ def test_catch_up_restart_equals_uninterrupted(spark, data_root, scratch):
     assert len(keys) == len(set(keys))
 
 
+def test_ingest_ignores_a_run_that_stopped_before_committing(spark, data_root, scratch):
+    t = SourceTables(spark, f"{data_root}/odd")
+    state = f"{scratch}/ingest"
+    good, _bad = ingest.split_outcomes(t.charge_outcomes)
+    # Rows left behind by a run that stopped before its commit.
+    stopped = ingest.outcome_to_payment(good).withColumn("payment_id", F.lit(1).cast("long"))
+    stopped.write.parquet(f"{state}/ingested/run=stopped")
+    loaded = ingest.ingest_charge_outcomes(spark, t.charge_outcomes, t.payments, dt.datetime(2026, 8, 1),
+                                           state, "run1")
+    assert loaded.count() == good.count()
+
+
 def test_ingest_rerun_appends_nothing(spark, data_root, scratch):
     t = SourceTables(spark, f"{data_root}/odd")
     state = f"{scratch}/ingest"
