@@ -2,10 +2,13 @@
 
 Payments (and for activity also users and subscriptions) arrive as file
 streams in any order and any batch split; subscriptions and users are fixed
-lookups. Each micro-batch is reduced to the mart's exact grain and the
-touched partitions are recomputed (see ``partitions``), so after the whole
-stream the mart equals the batch-built one. Progress lives in the stream's
-checkpoint; a restart resumes from it.
+lookups. The revenue marts need distinct counts per group, which a
+streaming aggregation cannot keep, so each micro-batch is reduced to the
+mart's exact grain and the touched months are recomputed (see
+``partitions``); the activity counts are distinct counts per day only, so
+they run on Spark's streaming deduplication and aggregation state. Either
+way, after the whole stream the mart equals the batch-built one, progress
+lives in the stream's checkpoint, and a restart resumes from it.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recurwise import schemas
 from recurwise.operators import billing, marts
-from recurwise.streaming.partitions import DEFAULT_COMPACT_EVERY, read_mart, refresh_partitions
+from recurwise.streaming.partitions import (DEFAULT_COMPACT_EVERY, committed, new_attempt, read_mart,
+                                           record_commit, refresh_partitions)
 
 MRR_COLUMNS = ["date", "plan_type", "paying_subscriptions", "daily_revenue", "arpu"]
 COUNTRY_COLUMNS = ["country", "month", "revenue", "active_subscriptions"]
@@ -85,14 +89,6 @@ def activity_events(users: DataFrame | None, subscriptions: DataFrame | None,
     return out.where(F.col("date").isNotNull() & F.col("id").isNotNull())
 
 
-def update_daily_activity(spark: SparkSession, batch_events: DataFrame, state_dir: str,
-                          batch_id: int, compact_every: int = DEFAULT_COMPACT_EVERY) -> int:
-    """Fold one batch of tagged events into the daily activity mart."""
-    return refresh_partitions(
-        spark, batch_events.distinct(), "date", state_dir, batch_id,
-        lambda recorded: recorded.distinct(), billing.activity_counts, compact_every)
-
-
 def _run(stream: DataFrame, handler, state_dir: str, trigger: dict | None) -> StreamingQuery:
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
@@ -119,11 +115,27 @@ def start_revenue_by_country(spark: SparkSession, payments: DataFrame, subscript
 
 def start_daily_activity(spark: SparkSession, users: DataFrame, subscriptions: DataFrame,
                          payments: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start keeping ``<state_dir>/mart`` equal to the daily activity counts
-    of the three streams."""
+    """Start keeping the daily activity counts of the three streams.
+
+    This one runs on Spark's own streaming state: tagged (date, kind, id)
+    events are deduplicated by the state store, so a repeated row never
+    counts twice however late it comes, and a streaming aggregation counts
+    them per day in complete mode. Its whole result (one row per day) is
+    published by every trigger as a new committed version, read with
+    ``read_daily_activity``.
+    """
     events = activity_events(users, subscriptions, payments)
-    return _run(events, lambda df, bid: update_daily_activity(spark, df, state_dir, bid),
-                state_dir, trigger)
+    counts = billing.activity_counts(events.dropDuplicates(["date", "kind", "id"]))
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
+        df.write.mode("errorifexists").parquet(f"{state_dir}/activity/batch={batch_id}/attempt={attempt}")
+        record_commit(spark, state_dir, batch_id, attempt, [])
+
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", f"{state_dir}/checkpoint")
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.start()
 
 
 def read_mrr_daily(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -135,4 +147,9 @@ def read_revenue_by_country(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_daily_activity(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_mart(spark, state_dir, ACTIVITY_COLUMNS)
+    """The newest committed version of the daily activity counts."""
+    latest = max(((c[0], c[1]) for c in committed(spark, state_dir)), default=None)
+    if latest is None:
+        raise ValueError(f"no committed batch under {state_dir}")
+    return (spark.read.parquet(f"{state_dir}/activity/batch={latest[0]}/attempt={latest[1]}")
+            .select(*ACTIVITY_COLUMNS))

@@ -64,6 +64,28 @@ def test_activity_from_three_streams(spark, data_root, scratch):
     assert same_rows(got, collect(jobs.daily_activity(spark, tables)))
 
 
+def test_activity_stream_restart_with_redelivered_rows(spark, data_root, scratch):
+    from recurwise.operators import billing
+    t = SourceTables(spark, f"{data_root}/sf0.001")
+    land, state = f"{scratch}/land", f"{scratch}/state"
+    tables = {"users": t.users, "subscriptions": t.subscriptions, "payments": t.payments}
+    key = {"users": "user_id", "subscriptions": "subscription_id", "payments": "payment_id"}
+
+    def run():
+        streams = [stream_marts.file_stream(spark, f"{land}/{n}/*", n) for n in tables]
+        stream_marts.start_daily_activity(spark, *streams, state).awaitTermination()
+
+    for name, df in tables.items():
+        _land(df.where(F.col(key[name]) % 2 == 0), f"{land}/{name}/a")
+    run()
+    for name, df in tables.items():
+        # The second delivery repeats part of the first one.
+        _land(df.where((F.col(key[name]) % 2 == 1) | (F.col(key[name]) % 10 == 0)), f"{land}/{name}/b")
+    run()
+    got = collect(stream_marts.read_daily_activity(spark, state))
+    assert same_rows(got, collect(billing.daily_activity(t.users, t.subscriptions, t.payments)))
+
+
 def test_outcome_stream_loads_each_charge_once(spark, data_root, scratch):
     t = SourceTables(spark, f"{data_root}/sf0.001")
     feed = t.charge_outcomes
