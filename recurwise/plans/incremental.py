@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recurwise.streaming.marts import read_mrr_daily, update_mrr_daily
-from recurwise.streaming.partitions import committed, new_attempt
+from recurwise.streaming.partitions import last_committed, new_attempt, read_committed
 
 
 def refresh_mrr_daily(spark: SparkSession, payments: DataFrame, subscriptions: DataFrame,
@@ -25,11 +25,11 @@ def refresh_mrr_daily(spark: SparkSession, payments: DataFrame, subscriptions: D
     Repeated rows of one payment id are copies, so they arrive and are
     processed together and each copy counts, as in the full rebuild.
     """
-    done = {(c[0], c[1]) for c in committed(spark, state_dir)}
-    batch_id = max((b for b, _ in done), default=-1) + 1
+    last = last_committed(spark, state_dir)
+    batch_id = 0 if last is None else last[0] + 1
     new = payments
-    if done:
-        processed = spark.read.parquet(*[f"{state_dir}/incoming/batch={b}/attempt={a}" for b, a in done])
+    if last is not None:
+        processed = read_committed(spark, state_dir, "incoming", payments.schema)
         new = payments.join(processed.select("payment_id").distinct(), "payment_id", "left_anti")
     attempt = new_attempt()
     incoming = f"{state_dir}/incoming/batch={batch_id}/attempt={attempt}"

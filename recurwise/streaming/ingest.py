@@ -23,7 +23,7 @@ from recurwise import schemas
 from recurwise.functions import ntz_literal
 from recurwise.operators.maintenance import number_rows
 from recurwise.plans.ingest import outcome_to_payment, split_outcomes
-from recurwise.streaming.partitions import committed, new_attempt, record_commit
+from recurwise.streaming.partitions import committed, new_attempt, read_committed, record_commit
 
 STREAM_COLUMNS = ["payment_id", "charge_ref", "subscription_id", "amount", "payment_date",
                   "status", "refund_flag"]
@@ -36,8 +36,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir
     folder = f"batch={batch_id}/attempt={attempt}"
     good, bad = split_outcomes(batch)
     bad.write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{folder}")
-    issued = [c[4] for c in committed(spark, state_dir) if c[0] < batch_id and c[4] is not None]
-    start = max([first_free_id - 1, *issued]) + 1
+    commits = committed(spark, state_dir)
+    issued = None if commits is None else \
+        commits.where(F.col("batch") < batch_id).agg(F.max("value")).first()[0]
+    start = max(first_free_id - 1, issued if issued is not None else 0) + 1
     numbered = number_rows(outcome_to_payment(good), [F.col("payment_date"), F.col("charge_ref")],
                            start=start, name="payment_id")
     rows = numbered.withColumn("created_at", ntz_literal(now or dt.datetime.now()))
@@ -65,21 +67,20 @@ def start_charge_outcome_ingest(spark: SparkSession, outcomes: DataFrame, paymen
     return writer.start()
 
 
-def _committed_folders(spark: SparkSession, state_dir: str, kind: str) -> list[str]:
-    return sorted({f"{state_dir}/{kind}/batch={c[0]}/attempt={c[1]}" for c in committed(spark, state_dir)})
+INGESTED_SCHEMA = ("payment_id long, charge_ref string, subscription_id long, amount long, payment_date date, "
+                   "status string, refund_flag boolean, created_at timestamp_ntz, batch long, attempt string")
 
 
 def read_ingested(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every payment row the stream has committed."""
-    folders = _committed_folders(spark, state_dir, "ingested")
-    schema = ("payment_id long, charge_ref string, subscription_id long, amount long, payment_date date, "
-              "status string, refund_flag boolean, created_at timestamp_ntz")
-    if not folders:
-        return spark.createDataFrame([], schema).select(*STREAM_COLUMNS)
-    return spark.read.schema(schema).parquet(*folders).select(*STREAM_COLUMNS)
+    rows = read_committed(spark, state_dir, "ingested", INGESTED_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], INGESTED_SCHEMA).select(*STREAM_COLUMNS)
+    return rows.select(*STREAM_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Every charge the stream has quarantined, with its reason."""
-    folders = _committed_folders(spark, state_dir, "quarantine")
-    return spark.read.parquet(*folders) if folders else None
+    schema = ("charge_ref string, subscription_id long, amount long, payment_date string, outcome string, "
+              "received_at timestamp_ntz, reason string, batch long, attempt string")
+    return read_committed(spark, state_dir, "quarantine", schema)

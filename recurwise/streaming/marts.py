@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recurwise import schemas
 from recurwise.operators import billing, marts
-from recurwise.streaming.partitions import (DEFAULT_COMPACT_EVERY, committed, new_attempt, read_mart,
-                                           record_commit, refresh_partitions)
+from recurwise.streaming.partitions import (DEFAULT_COMPACT_EVERY, last_committed, new_attempt,
+                                           read_mart, record_commit, refresh_partitions)
 
 MRR_COLUMNS = ["date", "plan_type", "paying_subscriptions", "daily_revenue", "arpu"]
 COUNTRY_COLUMNS = ["country", "month", "revenue", "active_subscriptions"]
@@ -148,7 +148,7 @@ def read_revenue_by_country(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_daily_activity(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest committed version of the daily activity counts."""
-    latest = max(((c[0], c[1]) for c in committed(spark, state_dir)), default=None)
+    latest = last_committed(spark, state_dir)
     if latest is None:
         raise ValueError(f"no committed batch under {state_dir}")
     return (spark.read.parquet(f"{state_dir}/activity/batch={latest[0]}/attempt={latest[1]}")

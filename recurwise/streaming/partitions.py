@@ -58,24 +58,42 @@ def record_commit(spark: SparkSession, state_dir: str, batch_id: int, attempt: s
      .parquet(f"{state_dir}/commits/batch={batch_id}/attempt={attempt}"))
 
 
-def committed(spark: SparkSession, state_dir: str) -> list[tuple]:
-    """(batch, attempt, month, compacted, value) of the chosen attempt of
-    every committed batch: the newest committed attempt of each batch."""
+def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Commit rows (part_month, compacted, value, batch, attempt) of the
+    chosen attempt of every committed batch, the newest committed attempt
+    of each batch, as a DataFrame (None before the first commit). Callers
+    reduce it in Spark and collect only bounded results."""
     try:
-        rows = spark.read.schema(COMMIT_READ_SCHEMA).parquet(f"{state_dir}/commits").collect()
+        rows = spark.read.schema(COMMIT_READ_SCHEMA).parquet(f"{state_dir}/commits")
     except Exception:
-        return []
-    chosen: dict[int, str] = {}
-    for r in rows:
-        if r["batch"] not in chosen or r["attempt"] > chosen[r["batch"]]:
-            chosen[r["batch"]] = r["attempt"]
-    return [(r["batch"], r["attempt"], r[PART], r["compacted"], r["value"]) for r in rows
-            if chosen[r["batch"]] == r["attempt"]]
+        return None
+    newest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(newest, ["batch", "attempt"], "left_semi")
 
 
-def last_committed_batch(spark: SparkSession, state_dir: str) -> int | None:
-    batches = [c[0] for c in committed(spark, state_dir)]
-    return max(batches) if batches else None
+def chosen_attempts(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """(batch, attempt) of every committed batch."""
+    commits = committed(spark, state_dir)
+    return None if commits is None else commits.select("batch", "attempt").distinct()
+
+
+def last_committed(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
+    """(batch, attempt) of the newest committed batch."""
+    commits = committed(spark, state_dir)
+    if commits is None:
+        return None
+    top = commits.agg(F.max(F.struct("batch", "attempt"))).first()[0]
+    return (top["batch"], top["attempt"]) if top is not None else None
+
+
+def read_committed(spark: SparkSession, state_dir: str, kind: str, schema: T.StructType | str) -> DataFrame | None:
+    """Rows of ``<state_dir>/<kind>/batch=<b>/attempt=<a>`` for the chosen
+    attempt of every committed batch (None before the first commit)."""
+    chosen = chosen_attempts(spark, state_dir)
+    if chosen is None:
+        return None
+    rows = spark.read.schema(schema).option("basePath", f"{state_dir}/{kind}").parquet(f"{state_dir}/{kind}")
+    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def _leaf(state_dir: str, kind: str, batch: int, attempt: str, month) -> str:
@@ -88,6 +106,23 @@ def _read_leaves(spark: SparkSession, state_dir: str, kind: str, leaves: list[st
             .parquet(*leaves).drop("batch", "attempt"))
 
 
+def _history(spark: SparkSession, state_dir: str, batch_id: int, touched: list) -> tuple[list, dict]:
+    """For the touched months: the committed batches since each month's
+    newest base, as (batch, attempt, month), and the base itself. Reduced
+    in Spark; what is collected is bounded by months x compaction interval."""
+    commits = committed(spark, state_dir)
+    if commits is None:
+        return [], {}
+    mine = commits.where((F.col("batch") < batch_id) & F.col(PART).isin(touched))
+    bases = (mine.where(F.col("compacted")).groupBy(PART)
+             .agg(F.max(F.struct("batch", "attempt")).alias("base")))
+    since = (mine.join(bases, PART, "left")
+             .where(F.col("base").isNull() | (F.col("batch") > F.col("base.batch")))
+             .select("batch", "attempt", PART))
+    base_of = {r[PART]: (r["base"]["batch"], r["base"]["attempt"]) for r in bases.collect()}
+    return [(r["batch"], r["attempt"], r[PART]) for r in since.collect()], base_of
+
+
 def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_dir: str,
                        batch_id: int, merge: Callable[[DataFrame], DataFrame],
                        finish: Callable[[DataFrame], DataFrame],
@@ -111,13 +146,9 @@ def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_
     if not touched:
         record_commit(spark, state_dir, batch_id, attempt, [])
         return 0
-    earlier = [c for c in committed(spark, state_dir) if c[0] < batch_id and c[2] in touched]
-    base_of = {}
-    for b, a, m, compacted, _ in earlier:
-        if compacted and b > base_of.get(m, (-1, None))[0]:
-            base_of[m] = (b, a)
+    earlier, base_of = _history(spark, state_dir, batch_id, touched)
     pair_leaves = [_leaf(state_dir, "pairs", batch_id, attempt, m) for m in touched]
-    pair_leaves += [_leaf(state_dir, "pairs", b, a, m) for b, a, m, _, _ in earlier
+    pair_leaves += [_leaf(state_dir, "pairs", b, a, m) for b, a, m in earlier
                     if b > base_of.get(m, (-1, None))[0]]
     recorded = _read_leaves(spark, state_dir, "pairs", pair_leaves, schema)
     if base_of:
@@ -125,7 +156,7 @@ def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_
         recorded = recorded.unionByName(_read_leaves(spark, state_dir, "base", base_leaves, schema))
     merged = merge(recorded.drop(PART)).withColumn(PART, month_start(key))
     pending = {m: 1 for m in touched}
-    for b, _, m, _, _ in earlier:
+    for b, _, m in earlier:
         if b > base_of.get(m, (-1, None))[0]:
             pending[m] += 1
     compact = [m for m in touched if compact_every and pending[m] >= compact_every]
@@ -143,12 +174,12 @@ def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_
 def read_mart(spark: SparkSession, state_dir: str, columns: list[str]) -> DataFrame:
     """The maintained mart: for each month, the rows of the newest
     committed batch that touched it, columns in the published order."""
-    latest: dict = {}
-    for b, a, m, _, _ in committed(spark, state_dir):
-        if m is not None and b > latest.get(m, (-1, None))[0]:
-            latest[m] = (b, a)
+    commits = committed(spark, state_dir)
+    latest = ([] if commits is None else
+              commits.where(F.col(PART).isNotNull()).groupBy(PART)
+              .agg(F.max(F.struct("batch", "attempt")).alias("v")).collect())
     if not latest:
         raise ValueError(f"no committed batch under {state_dir}")
-    leaves = [_leaf(state_dir, "mart", b, a, m) for m, (b, a) in latest.items()]
+    leaves = [_leaf(state_dir, "mart", r["v"]["batch"], r["v"]["attempt"], r[PART]) for r in latest]
     return (spark.read.option("basePath", f"{state_dir}/mart").parquet(*leaves)
             .select(*columns))
