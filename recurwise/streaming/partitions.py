@@ -116,11 +116,13 @@ def _history(spark: SparkSession, state_dir: str, batch_id: int, touched: list)
     mine = commits.where((F.col("batch") < batch_id) & F.col(PART).isin(touched))
     bases = (mine.where(F.col("compacted")).groupBy(PART)
              .agg(F.max(F.struct("batch", "attempt")).alias("base")))
-    since = (mine.join(bases, PART, "left")
-             .where(F.col("base").isNull() | (F.col("batch") > F.col("base.batch")))
-             .select("batch", "attempt", PART))
-    base_of = {r[PART]: (r["base"]["batch"], r["base"]["attempt"]) for r in bases.collect()}
-    return [(r["batch"], r["attempt"], r[PART]) for r in since.collect()], base_of
+    rows = (mine.join(bases, PART, "left")
+            .where(F.col("base").isNull() | (F.col("batch") >= F.col("base.batch")))
+            .select("batch", "attempt", PART, "base").collect())
+    base_of = {r[PART]: (r["base"]["batch"], r["base"]["attempt"]) for r in rows if r["base"] is not None}
+    since = [(r["batch"], r["attempt"], r[PART]) for r in rows
+             if r["base"] is None or r["batch"] > r["base"]["batch"]]
+    return since, base_of
 
 
 def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_dir: str,
