@@ -4,6 +4,8 @@ scans read only the columns a job needs."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -29,16 +31,24 @@ READ_ONLY_JOBS = [
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython")
 
 
+def physical_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
 @pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=[j.__name__ for j in READ_ONLY_JOBS])
 def test_plan_shape(spark, data_root, job):
-    df = job(spark, f"{data_root}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(job(spark, f"{data_root}/sf0.001"))
     assert not FORBIDDEN.search(plan)
 
 
 def test_mrr_scan_is_pruned_and_filtered(spark, data_root):
-    df = jobs.mart_mrr_daily(spark, f"{data_root}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    payment_scan = [line for line in plan.splitlines() if "payments.parquet" in line][0]
-    assert "created_at" not in payment_scan and "payment_id" not in payment_scan
-    assert "EqualTo(status,success)" in payment_scan
+    plan = physical_plan(jobs.mart_mrr_daily(spark, f"{data_root}/sf0.001"))
+    scan = plan[plan.index("Scan parquet"):]
+    scan = scan[:scan.index("ReadSchema")] + scan[scan.index("ReadSchema"):].splitlines()[0]
+    assert "payments.parquet" in scan
+    assert "EqualTo(status,success)" in scan
+    read_schema = scan.splitlines()[-1]
+    assert "created_at" not in read_schema and "payment_id" not in read_schema
