@@ -102,6 +102,9 @@ def test_outcome_stream_loads_each_charge_once(spark, data_root, scratch):
     top = t.payments.agg(F.max("payment_id")).first()[0]
     ids = sorted(r[0] for r in rows.select("payment_id").collect())
     assert ids[0] > top and len(set(ids)) == len(ids)
+    _good, bad = ingest.split_outcomes(feed)
+    quarantined = stream_ingest.read_quarantine(spark, state)
+    assert quarantined.select("charge_ref").distinct().count() == bad.count()
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch):
