@@ -13,6 +13,7 @@ from recurwise.operators import cohorts
 
 LOADED = dt.datetime(2026, 7, 26, 23, 0)
 
+# Made-up subscriptions for the test that reproduce the published counts:
 # (start_date, rows, of which cancelled exactly 30 days after the start)
 STARTS = [
     (dt.date(2026, 4, 27), 162, 4),
