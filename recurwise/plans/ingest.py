@@ -48,11 +48,15 @@ def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _committed_runs(spark: SparkSession, state_dir: str) -> list[str]:
+def _committed_loads(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Rows loaded by every committed run (None before the first commit)."""
     try:
-        return sorted({r[0] for r in spark.read.parquet(f"{state_dir}/commits").select("run_id").collect()})
+        runs = spark.read.parquet(f"{state_dir}/commits").select("run_id")
     except Exception:
-        return []
+        return None
+    loaded = spark.read.option("basePath", f"{state_dir}/ingested").parquet(f"{state_dir}/ingested")
+    return (loaded.withColumnRenamed("run", "run_id").join(runs, "run_id", "left_semi")
+            .drop("run_id"))
 
 
 def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: DataFrame,
@@ -70,11 +74,9 @@ def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: D
     ``run_id`` must be new: nothing is ever overwritten.
     """
     good, bad = split_outcomes(outcomes)
-    runs = _committed_runs(spark, state_dir)
     start = payments.agg(F.max("payment_id")).first()[0] or 0
-    loaded = None
-    if runs:
-        loaded = spark.read.parquet(*[f"{state_dir}/ingested/run={r}" for r in runs])
+    loaded = _committed_loads(spark, state_dir)
+    if loaded is not None:
         good = good.join(loaded.select("charge_ref"), "charge_ref", "left_anti")
         bad = bad.join(loaded.select("charge_ref"), "charge_ref", "left_anti")
         start = max(start, loaded.agg(F.max("payment_id")).first()[0] or 0)
