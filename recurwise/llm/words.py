@@ -63,17 +63,23 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of every run of ``size`` words within a text, and the index of its first word."""
-        n = len(self.hashes) - size + 1
-        if n <= 0:
-            return np.empty(0, _U), np.empty(0, np.int64)
+    def run_hashes(self, size: int) -> np.ndarray:
+        """Hashes of the runs of ``size`` words from each word on, also of those that reach into the next text."""
+        n = max(0, len(self.hashes) - size + 1)
         total = np.full(n, size, _U)
-        for place in range(size):
+        for place in range(size if n else 0):
             total += self.hashes[place : place + n] * _PLACES[place]
-        text_end = np.repeat(self.bounds[1:], np.diff(self.bounds))[:n]
-        at = np.flatnonzero(np.arange(n) + size <= text_end)
-        return mix(total[at]), at
+        return mix(total)
+
+    def run_starts(self, size: int) -> np.ndarray:
+        """Indices of the words from which ``size`` words follow within the same text."""
+        text_end = np.repeat(self.bounds[1:], np.diff(self.bounds))
+        return np.flatnonzero(np.arange(len(text_end)) + size <= text_end)
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of every run of ``size`` words within a text, and the index of its first word."""
+        at = self.run_starts(size)
+        return self.run_hashes(size)[at], at
 
 
 def sequence_hash(hashes: np.ndarray) -> int:
