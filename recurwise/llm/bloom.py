@@ -38,9 +38,9 @@ def bloom_filter(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     return held.groupBy("bloom_block").agg(F.bit_or(_bits()).alias("bloom_bits")), blocks
 
 
-def possible_hits(rows: DataFrame, key: str, bloom: tuple[DataFrame, int]) -> DataFrame:
-    """The rows whose key the filter may hold: all that it holds and a few others."""
+def possible_hits(rows: DataFrame, key: str, bloom: tuple[DataFrame, int], misses: bool = False) -> DataFrame:
+    """The rows whose key the filter may hold: all that it holds and a few others. ``misses``: all other rows instead."""
     held, blocks = bloom
     probed = rows.select("*", _hash(key)).withColumn("__bloom_own", _bits()).withColumn("__bloom_at", _block(key, blocks))
     hit = (F.col("__bloom_at") == F.col("bloom_block")) & (F.col("bloom_bits").bitwiseAND(F.col("__bloom_own")) == F.col("__bloom_own"))
-    return probed.join(F.broadcast(held), hit, "left_semi").drop("__bloom_hash", "__bloom_own", "__bloom_at")
+    return probed.join(F.broadcast(held), hit, "left_anti" if misses else "left_semi").drop("__bloom_hash", "__bloom_own", "__bloom_at")

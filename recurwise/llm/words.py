@@ -94,6 +94,15 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
+def run_digests(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start up to the next one or the end of the data."""
+    sizes = np.diff(np.append(starts, len(data)))
+    if not len(starts):
+        return np.empty(0, _U)
+    place = np.arange(len(data)) - np.repeat(starts, sizes)
+    return mix(np.add.reduceat(_BYTE_CODES[data] * _powers(int(sizes.max()))[place], starts) + sizes.astype(_U))
+
+
 def _text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string array and the offset of each text; nulls are empty."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
