@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from recurwise.llm.bloom import bloom_filter, possible_hits
 from recurwise.llm.components import connected_components
+from recurwise.llm.rewriting import drop_rows
 from recurwise.llm.tables import cut_lineage, row_key
 from recurwise.llm.words import SPACED, mix, sequence_hash, words_of
 
@@ -268,12 +269,13 @@ def outlying_links(docs: DataFrame, sketched: DataFrame, pairs: DataFrame, compo
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per document row: doc_id, row_key, n_shingles, and component_id, the smallest doc_id of its group.
+    """Per document row: doc_id, row_key, n_shingles, component_id (the smallest doc_id of its group) and group.
 
     Reads ``doc_id`` and ``text`` only. A text that is null, empty or blank has
     no shingles and is linked with nothing: its component is its own doc_id.
     Repeated rows and copies share a component. A group without any doc_id has
-    a null component. An empty table gives an empty result.
+    a null component; ``group`` tells such groups apart and is null without
+    shingles. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
     sketched = cut_lineage(sketches(docs))
@@ -290,9 +292,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("group"))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))
     rows = rows.join(first, "group", "left")
-    return rows.select("doc_id", "row_key", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"))
+    return rows.select("doc_id", "row_key", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"), "group")
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows without shingles all stay. All columns are passed on.
+    """
+    rows = cut_lineage(near_duplicate_groups(docs).where("group is not null"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = rows.groupBy("group").agg(F.min(place).alias("first")).select("first.row_key").distinct()
+    repeated = rows.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key")
+    # Of a row that is itself repeated, one copy comes back.
+    gone = cut_lineage(rows.select("row_key").distinct().join(kept, "row_key", "left_anti").union(repeated).distinct())
+    back = cut_lineage(repeated.join(kept, "row_key"))
+    again = possible_hits(docs.withColumn("__row_key", row_key()), "__row_key", bloom_filter(back, "row_key"))
+    again = again.join(back.withColumnRenamed("row_key", "__row_key"), "__row_key").dropDuplicates(["__row_key"])
+    return drop_rows(docs, gone).union(again.select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document of the ``documents`` table."""
-    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("row_key")
+    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("row_key", "group")

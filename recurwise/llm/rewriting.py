@@ -34,3 +34,16 @@ def rewrite_texts(docs: DataFrame, edits: DataFrame, edit: Callable[[str, list],
     column = lambda c: F.col("doc").getField(c).alias(c)
     changed = changed.select(*(F.col("new.text").alias(c) if c == "text" else column(c) for c in names), F.col("new.n").alias(count))
     return kept.select(*map(column, names), F.lit(0).cast("long").alias(count)).union(changed)
+
+
+def drop_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is in ``gone`` (row_key).
+
+    A Bloom filter passes nearly all rows that stay without a shuffle.
+    """
+    names = docs.columns
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc"), row_key().alias("row_key"))
+    held = bloom_filter(gone, "row_key")
+    stay = possible_hits(rows, "row_key", held).join(gone, "row_key", "left_anti").select("doc")
+    stay = possible_hits(rows, "row_key", held, misses=True).select("doc").union(stay)
+    return stay.select(*(F.col("doc").getField(c).alias(c) for c in names))
