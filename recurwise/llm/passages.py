@@ -56,8 +56,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = chunk_starts(data, offsets)
             text = np.searchsorted(offsets, starts, "right") - 1
             ends = np.append(starts[1:], len(data))
-            rows = batch.slice(first).take(pa.array(text))
-            columns = [rows.column("doc_id"), rows.column("key"), pa.array(starts - offsets[text]), pa.array(ends - offsets[text]), pa.array(run_digests(data, starts).view(np.int64))]
+            row = pa.array(first + text)
+            columns = [batch.column("doc_id").take(row), batch.column("key").take(row), pa.array(starts - offsets[text]), pa.array(ends - offsets[text]), pa.array(run_digests(data, starts).view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "start", "end", "digest"])
 
 

@@ -39,6 +39,8 @@ TRAINING_TEXTS = 20_000
 SWAP_PENALTY = 1.0
 SHRINKAGE = 1e-4
 STEPS = 150
+#: Words whose frequencies in toxic and other texts differ less (as a log ratio) are left out.
+LEAST_HINT = 0.1
 
 
 def word_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -69,6 +71,9 @@ def fit(features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, flo
     # Words enter with the weight that their own frequency in both classes suggests.
     toxic = np.bincount(word, labels[text], BUCKETS)
     scale = np.abs(np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((have - toxic + 0.5) / (len(labels) - labels.sum() + 1))) * (have > 1)
+    scale[scale < LEAST_HINT] = 0
+    telling = scale[word] > 0
+    text, word = text[telling], word[telling]
     first, second = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, STEPS + 1):
         logit = intercept + np.bincount(text, (weights * scale)[word], len(features))
