@@ -50,12 +50,13 @@ def ratio_half_up(num: Column | str, den: Column | str, places: int,
 
     Floating-point division followed by ``round`` can land one unit off on
     exact halves (23/160 as a percentage gives 14.37 instead of 14.38), so
-    the rounding is done in 64-bit integers: q = (2*|n|*s + d) div (2*d)
+    the rounding is done in whole decimals (wide enough for any revenue): q = (2*|n|*s + d) div (2*d)
     with s = factor * 10**places, then q / 10**places carries the sign.
     """
     num, den = _col(num).cast("long"), _col(den).cast("long")
-    scale = factor * 10 ** places
-    mag = _div(F.abs(num) * F.lit(2 * scale) + den, den * F.lit(2))
+    wide = lambda c: c.cast("decimal(20,0)")
+    scale = F.lit(2 * factor * 10 ** places).cast("decimal(12,0)")
+    mag = _div(F.abs(wide(num)) * scale + wide(den), wide(den) * F.lit(2).cast("decimal(1,0)"))
     signed = F.when(num < 0, -mag).otherwise(mag)
     return F.when(den > 0, signed / F.lit(float(10 ** places))).cast("double")
 
@@ -67,7 +68,7 @@ def pct_half_up(num: Column | str, den: Column | str, places: int) -> Column:
 
 def trimmed_lower(c: Column | str) -> Column:
     """Text with surrounding white space removed and lower-cased."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
 
 
 def parse_iso_date(text: Column | str) -> Column:

@@ -407,7 +407,8 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = EXP
 # Streams -----------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str):
-    return stream_marts.file_stream(spark, tables_dir, name, file_glob=f"{name}.parquet")
+    # The braces make the path a pattern, which matches a table stored as one file and one stored as a folder.
+    return stream_marts.file_stream(spark, f"{tables_dir}/{{{name}}}.parquet", name)
 
 
 def streaming_mrr_daily(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

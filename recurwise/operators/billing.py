@@ -73,10 +73,10 @@ def price_charges(charges: DataFrame, price_list: DataFrame) -> DataFrame:
     to one task."""
     prices = broadcast_if_small(price_list.select("plan_type", F.col("monthly_price").alias("__price")))
     joined = charges.join(prices, "plan_type", "left")
-    amount = F.when(F.col("__price").isNull(),
-                    F.raise_error(F.concat(F.lit("no price for plan: "),
-                                           F.coalesce(F.col("plan_type"), F.lit("<null>")))))
-    return joined.withColumn("amount", amount.otherwise(F.col("__price")).cast("long")).drop("__price")
+    unpriced = F.raise_error(F.concat(F.lit("no price for plan: "), F.coalesce(F.col("plan_type"), F.lit("<null>"))))
+    # The check is a filter, so it runs even when nobody reads the amount.
+    priced = joined.where(F.when(F.col("__price").isNull(), unpriced.cast("boolean")).otherwise(True))
+    return priced.withColumn("amount", F.col("__price").cast("long")).drop("__price")
 
 
 def first_charges(subscriptions: DataFrame, price_list: DataFrame, day: dt.date) -> DataFrame:

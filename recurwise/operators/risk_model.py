@@ -92,12 +92,12 @@ def subscription_features(subscriptions: DataFrame, users: DataFrame, payments:
 
 
 def label_and_split(features: DataFrame, end: F.Column, horizon: int) -> tuple[DataFrame, DataFrame]:
-    """(matured rows with ``label``, immature rows) relative to ``end``."""
+    """(matured rows with ``label``, immature rows not cancelled yet) relative to ``end``."""
     matured = days_between(end, "start_date") >= horizon
     early = (F.col("cancelled_at").isNotNull()
              & (days_between("cancelled_at", "start_date") <= horizon)).cast("double")
     return (features.where(matured).withColumn("label", early),
-            features.where(~matured))
+            features.where(~matured & F.col("cancelled_at").isNull()))
 
 
 def churn_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:

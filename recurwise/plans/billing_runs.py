@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurwise.operators.billing import CHARGE_COLUMNS, _same_day_of_month, price_charges
+from recurwise.sources.tables import read_if_present
 from recurwise.sources.warehouse import new_run_id
 
 
@@ -67,14 +68,15 @@ def billing_day(spark: SparkSession, subscriptions: DataFrame, cancellations: Da
     return spark.read.parquet(f"{run_dir}/charges")
 
 
+#: Days of a backlog that are billed and recorded together.
+DAYS_PER_COMMIT = 7
+
+
 def _completed(spark: SparkSession, state_dir: str) -> dict[dt.date, str]:
     """Completed day -> the attempt whose charges are the day's record."""
-    try:
-        rows = spark.read.schema("day date, attempt string").parquet(f"{state_dir}/completed").collect()
-    except Exception:
-        return {}
+    rows = read_if_present(spark, f"{state_dir}/completed", "day date, attempt string")
     done: dict[dt.date, str] = {}
-    for day, attempt in rows:
+    for day, attempt in rows.select("day", "attempt").collect() if rows is not None else []:
         if day not in done or attempt > done[day]:
             done[day] = attempt
     return done
@@ -121,8 +123,9 @@ def billing_catch_up(spark: SparkSession, subscriptions: DataFrame, cancellation
     """Bill every day from ``first_day`` to ``last_day`` as if each ran in
     order on the snapshot the previous day left, restartably.
 
-    The days not yet recorded under ``<state_dir>/completed`` are billed
-    together in one job (one scan of the subscriptions, not one per day)
+    The days not yet recorded under ``<state_dir>/completed`` are billed in
+    groups of ``DAYS_PER_COMMIT``, each in one job (one scan of the
+    subscriptions, not one per day)
     into a new attempt folder ``<state_dir>/charges/attempt=<a>``, and only
     then recorded as completed by that attempt. A stopped run leaves an
     attempt nothing refers to; the restart bills its days again in a new
@@ -130,19 +133,19 @@ def billing_catch_up(spark: SparkSession, subscriptions: DataFrame, cancellation
     final snapshot, with every request dated in the range applied, goes to
     ``<state_dir>/subscriptions/attempt=<a>``.
     """
-    attempt = new_run_id()
     done = _completed(spark, state_dir)
     todo = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     todo = [d for d in todo if d not in done]
-    if todo:
-        charges = charges_for_days(subscriptions, cancellations, price_list, first_day, todo)
+    for start in range(0, len(todo), DAYS_PER_COMMIT):
+        group, attempt = todo[start:start + DAYS_PER_COMMIT], new_run_id()
+        charges = charges_for_days(subscriptions, cancellations, price_list, first_day, group)
         (charges.write.mode("errorifexists").partitionBy("payment_date")
          .parquet(f"{state_dir}/charges/attempt={attempt}"))
-        (spark.createDataFrame([(d, attempt) for d in todo], "day date, attempt string").coalesce(1)
+        (spark.createDataFrame([(d, attempt) for d in group], "day date, attempt string").coalesce(1)
          .write.mode("errorifexists").parquet(f"{state_dir}/completed/attempt={attempt}"))
-        done.update({d: attempt for d in todo})
+        done.update({d: attempt for d in group})
     final = apply_requests_in_range(subscriptions, cancellations, first_day, last_day)
-    final.write.mode("errorifexists").parquet(f"{state_dir}/subscriptions/attempt={attempt}")
+    final.write.mode("errorifexists").parquet(f"{state_dir}/subscriptions/attempt={new_run_id()}")
     out = None
     for att in sorted(set(done.values())):
         days = [d for d, a in done.items() if a == att]

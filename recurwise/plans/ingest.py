@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from recurwise import schemas
 from recurwise.functions import ntz_literal, parse_iso_date, trimmed_lower
 from recurwise.operators.maintenance import append_with_defaults, number_rows
+from recurwise.sources.tables import read_if_present
 
 VALID_OUTCOMES = ("success", "failed", "refunded")
 INGESTED_COLUMNS = ["payment_id", "charge_ref", "subscription_id", "amount", "payment_date",
@@ -50,9 +51,8 @@ def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _committed_loads(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Rows loaded by every committed run (None before the first commit)."""
-    try:
-        runs = spark.read.parquet(f"{state_dir}/commits").select("run_id")
-    except Exception:
+    runs = read_if_present(spark, f"{state_dir}/commits", "run_id string")
+    if runs is None:
         return None
     loaded = spark.read.option("basePath", f"{state_dir}/ingested").parquet(f"{state_dir}/ingested")
     return (loaded.withColumnRenamed("run", "run_id").join(runs, "run_id", "left_semi")

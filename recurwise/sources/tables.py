@@ -6,6 +6,7 @@ whole table here costs nothing until a job selects from it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,18 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """A Parquet table, or None when its path does not exist yet. Every
+    other read error fails the job: taken for "nothing there", it would
+    repeat work that is already recorded."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recurwise.sources.tables import read_if_present
+
 MANIFEST = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("published_at", T.TimestampNTZType()),
@@ -73,10 +75,7 @@ class Warehouse:
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_published/{run_id}")
 
     def published_runs(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST).parquet(f"{self.root}/_published/*")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{self.root}/_published/*", MANIFEST)
 
     def latest_run(self, table: str | None = None) -> str | None:
         """The newest published run (holding ``table`` when given), or None."""

@@ -22,8 +22,8 @@ from recurwise.operators import billing, marts
 from recurwise.streaming.partitions import (DEFAULT_COMPACT_EVERY, last_committed, new_attempt,
                                            read_mart, record_commit, refresh_partitions)
 
-MRR_COLUMNS = ["date", "plan_type", "paying_subscriptions", "daily_revenue", "arpu"]
-COUNTRY_COLUMNS = ["country", "month", "revenue", "active_subscriptions"]
+MRR_SCHEMA = "date date, plan_type string, paying_subscriptions long, daily_revenue long, arpu double"
+COUNTRY_SCHEMA = "country string, month date, revenue long, active_subscriptions long"
 ACTIVITY_COLUMNS = ["date", "new_users", "new_subscriptions", "cancellations", "payment_attempts"]
 
 
@@ -139,11 +139,11 @@ def start_daily_activity(spark: SparkSession, users: DataFrame, subscriptions: D
 
 
 def read_mrr_daily(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_mart(spark, state_dir, MRR_COLUMNS)
+    return read_mart(spark, state_dir, MRR_SCHEMA)
 
 
 def read_revenue_by_country(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_mart(spark, state_dir, COUNTRY_COLUMNS)
+    return read_mart(spark, state_dir, COUNTRY_SCHEMA)
 
 
 def read_daily_activity(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -31,13 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurwise.functions import month_start
+from recurwise.sources.tables import read_if_present
 from recurwise.sources.warehouse import new_run_id
 
 PART = "part_month"
 DEFAULT_COMPACT_EVERY = 20
 COMMIT_SCHEMA = T.StructType([T.StructField(PART, T.DateType()),
                               T.StructField("compacted", T.BooleanType()),
-                              T.StructField("value", T.LongType())])
+                              T.StructField("value", T.LongType()),
+                              T.StructField("filled", T.BooleanType())])
 COMMIT_READ_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("batch", T.LongType()),
                                                           T.StructField("attempt", T.StringType())])
 
@@ -49,11 +51,11 @@ def new_attempt() -> str:
 
 def record_commit(spark: SparkSession, state_dir: str, batch_id: int, attempt: str,
                   months: list, compacted: frozenset | set = frozenset(),
-                  value: int | None = None) -> None:
+                  value: int | None = None, filled: list | None = None) -> None:
     """Make an attempt of a batch visible in one write, after its data:
     the months it touched, which of them got a new base, and ``value``, one
     number carried with the commit (an id high-water mark)."""
-    rows = [(m, m in compacted, value) for m in months] or [(None, False, value)]
+    rows = [(m, m in compacted, value, filled is None or m in filled) for m in months] or [(None, False, value, False)]
     (spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
      .parquet(f"{state_dir}/commits/batch={batch_id}/attempt={attempt}"))
 
@@ -63,9 +65,8 @@ def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
     chosen attempt of every committed batch, the newest committed attempt
     of each batch, as a DataFrame (None before the first commit). Callers
     reduce it in Spark and collect only bounded results."""
-    try:
-        rows = spark.read.schema(COMMIT_READ_SCHEMA).parquet(f"{state_dir}/commits")
-    except Exception:
+    rows = read_if_present(spark, f"{state_dir}/commits", COMMIT_READ_SCHEMA)
+    if rows is None:
         return None
     newest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
     return rows.join(newest, ["batch", "attempt"], "left_semi")
@@ -167,21 +168,26 @@ def refresh_partitions(spark: SparkSession, reduced: DataFrame, key: str, state_
         (merged.where(F.col(PART).isin(compact)).hint("rebalance", PART)
          .write.mode("errorifexists").partitionBy(PART).parquet(base_path))
     rows = finish(merged.drop(PART)).withColumn(PART, month_start(key))
-    (rows.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART)
-     .parquet(f"{state_dir}/mart/batch={batch_id}/attempt={attempt}"))
-    record_commit(spark, state_dir, batch_id, attempt, touched, set(compact))
+    mart_path = f"{state_dir}/mart/batch={batch_id}/attempt={attempt}"
+    rows.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(mart_path)
+    # A month whose rows all drop out of the mart has no folder there.
+    filled = [r[0] for r in spark.read.schema(rows.schema).parquet(mart_path).select(PART).distinct().collect()]
+    record_commit(spark, state_dir, batch_id, attempt, touched, set(compact), filled=filled)
     return len(touched)
 
 
-def read_mart(spark: SparkSession, state_dir: str, columns: list[str]) -> DataFrame:
+def read_mart(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
     """The maintained mart: for each month, the rows of the newest
-    committed batch that touched it, columns in the published order."""
+    committed batch that touched it, with the columns of ``schema``."""
     commits = committed(spark, state_dir)
     latest = ([] if commits is None else
               commits.where(F.col(PART).isNotNull()).groupBy(PART)
-              .agg(F.max(F.struct("batch", "attempt")).alias("v")).collect())
+              .agg(F.max(F.struct("batch", "attempt", "filled")).alias("v")).collect())
     if not latest:
         raise ValueError(f"no committed batch under {state_dir}")
-    leaves = [_leaf(state_dir, "mart", r["v"]["batch"], r["v"]["attempt"], r[PART]) for r in latest]
+    leaves = [_leaf(state_dir, "mart", r["v"]["batch"], r["v"]["attempt"], r[PART]) for r in latest if r["v"]["filled"] is not False]
+    empty = spark.createDataFrame([], schema)
+    if not leaves:
+        return empty
     return (spark.read.option("basePath", f"{state_dir}/mart").parquet(*leaves)
-            .select(*columns))
+            .select(*empty.columns))
