@@ -36,9 +36,10 @@ SURNAMES = {
     "cyrillic": "Бондаренко Гончаренко Коваленко Лысенко Мельниченко Петренко Савченко Ткаченко".split(),
 }
 
+# Every repeat is bounded or follows a fixed sign, so that the search stays linear in texts without spaces.
 _NAME = r"[A-ZÀ-ÖØ-ÞА-Я][\w'’-]+"
 _FOUND = re.compile(
-    r"(?P<email>[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    r"(?P<email>[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
     r"|(?<![\w])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
     r"|(?<![\w])(?P<phone>\+\d[\d ().-]{6,18}\d|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w)"
