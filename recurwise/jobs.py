@@ -90,31 +90,41 @@ def mart_user_cohort(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPO
 
 
 # Reports -----------------------------------------------------------------
+# With ``root`` given, the mart reports read the newest mart published under that warehouse folder.
+
+def _published(spark: SparkSession, root: str, mart: str) -> DataFrame:
+    df = Warehouse(spark, root).read(mart)
+    if df is None:
+        raise ValueError(f"no {mart} published under {root}")
+    return df
+
 
 def recent_daily_revenue(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY,
-                         days: int = 7) -> DataFrame:
+                         days: int = 7, root: str | None = None) -> DataFrame:
     """Daily revenue and paying subscriptions of the last week."""
-    return reports.recent_daily_revenue(mart_mrr_daily(spark, tables_dir), as_of, days)
+    mart = _published(spark, root, "mart_mrr_daily") if root else mart_mrr_daily(spark, tables_dir)
+    return reports.recent_daily_revenue(mart, as_of, days)
 
 
-def revenue_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_plan(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """All-time revenue per plan with the mean daily ARPU."""
-    return reports.revenue_by_plan(mart_mrr_daily(spark, tables_dir))
+    return reports.revenue_by_plan(_published(spark, root, "mart_mrr_daily") if root else mart_mrr_daily(spark, tables_dir))
 
 
-def monthly_churn_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_churn_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The start-month churn mart as an ordered report."""
-    return reports.monthly_churn_report(mart_churn_monthly(spark, tables_dir))
+    return reports.monthly_churn_report(_published(spark, root, "mart_churn_monthly") if root else mart_churn_monthly(spark, tables_dir))
 
 
-def country_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_revenue_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Revenue by country and month as an ordered report."""
-    return reports.country_revenue_report(mart_revenue_by_country(spark, tables_dir))
+    return reports.country_revenue_report(_published(spark, root, "mart_revenue_by_country") if root else mart_revenue_by_country(spark, tables_dir))
 
 
-def channel_acquisition(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY) -> DataFrame:
+def channel_acquisition(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY,
+                        root: str | None = None) -> DataFrame:
     """Users per signup month and channel with the 30-day signup share."""
-    return reports.channel_acquisition(mart_user_cohort(spark, tables_dir, as_of))
+    return reports.channel_acquisition(_published(spark, root, "mart_user_cohort") if root else mart_user_cohort(spark, tables_dir, as_of))
 
 
 def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

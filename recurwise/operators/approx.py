@@ -16,9 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recurwise.functions import days_between, month_start
-from recurwise.operators.joins import DEFAULT_HOT_ROWS, join_splitting_hot_keys
-from recurwise.operators.marts import successful_payments, user_countries
+from recurwise.functions import days_between
+from recurwise.operators import marts
 
 DEFAULT_LG_K = 14
 
@@ -27,32 +26,29 @@ def _approx_distinct(col: str, lg_k: int) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
-def approx_mrr_daily(payments: DataFrame, subscriptions: DataFrame, lg_k: int = DEFAULT_LG_K,
-                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def approx_mrr_daily(payments: DataFrame, subscriptions: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """The daily revenue mart with ``paying_subscriptions`` estimated;
-    revenue and the mean per payment row stay exact. Payments join their
-    plan row by row (hot subscriptions by broadcast, see ``joins``) and are
-    then aggregated once per (date, plan), only sketches crossing the
-    final shuffle."""
-    ok = successful_payments(payments)
+    revenue and the mean per payment row stay exact. Payments are reduced
+    per (day, subscription) first, so a subscription billed thousands of
+    times a day joins its plan as one row."""
     plans = subscriptions.select("subscription_id", "plan_type")
-    return (join_splitting_hot_keys(ok, plans, "subscription_id", hot_rows=hot_rows)
-            .groupBy(F.col("payment_date").alias("date"), "plan_type")
+    return (marts.paid_per_subscription(payments, "day").join(plans, "subscription_id")
+            .groupBy("date", "plan_type")
             .agg(_approx_distinct("subscription_id", lg_k).alias("paying_subscriptions"),
-                 F.sum("net_amount").alias("daily_revenue"),
-                 F.avg("net_amount").alias("arpu")))
+                 F.sum("net").alias("daily_revenue"),
+                 (F.sum("net") / F.sum("rows")).alias("arpu")))
 
 
 def approx_revenue_by_country(payments: DataFrame, subscriptions: DataFrame, users: DataFrame,
-                              lg_k: int = DEFAULT_LG_K, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                              lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """The country mart with ``active_subscriptions`` estimated; revenue
-    stays exact (a two-version user counts twice, as in the exact mart)."""
-    ok = successful_payments(payments)
+    stays exact (a two-version user counts twice, as in the exact mart).
+    Payments are reduced per (month, subscription) before the joins."""
     owners = subscriptions.select("subscription_id", "user_id")
-    return (join_splitting_hot_keys(ok, owners, "subscription_id", hot_rows=hot_rows)
-            .join(user_countries(users), "user_id")
-            .groupBy("country", month_start("payment_date").alias("month"))
-            .agg(F.sum(F.col("net_amount") * F.col("versions")).alias("revenue"),
+    return (marts.paid_per_subscription(payments, "month").join(owners, "subscription_id")
+            .join(marts.user_countries(users), "user_id")
+            .groupBy("country", "month")
+            .agg(F.sum(F.col("net") * F.col("versions")).alias("revenue"),
                  _approx_distinct("subscription_id", lg_k).alias("active_subscriptions")))
 
 

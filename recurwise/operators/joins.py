@@ -3,14 +3,10 @@
 A shuffle join sends every row of a key to one task, so a key holding a
 third of the fact rows makes one task do a third of the work. Here the
 keys are first counted with map-side partial aggregation; keys with at
-least ``hot_rows`` rows are hot. At most ``max_hot_keys`` of them are
-fetched (a bounded result: there can be no more than ``fact rows /
-hot_rows`` hot keys in any case), their dimension rows (one per key, the
-dimension being keyed) are broadcast, and the hot fact rows are joined
-where they lie, with no shuffle. Only the cold rows, which spread evenly,
-take the ordinary shuffle join. When more keys than ``max_hot_keys`` are
-hot the data is not skewed in the sense meant here, and the plain join,
-with adaptive execution's skew splitting, is used instead.
+least ``hot_rows`` rows are hot. The ``max_hot_keys`` largest of them are
+fetched, their dimension rows (one per key, the dimension being keyed) are
+broadcast, and the hot fact rows are joined where they lie, with no shuffle.
+All other rows, which spread evenly, take the ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -18,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recurwise.session import shared_dir
+
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 DEFAULT_MAX_BROADCAST_ROWS = 100_000
@@ -33,16 +31,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     return df
 
 
+def store_and_broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for the result of a costly query, which is
+    stored in the shared folder first, so that counting doesn't repeat it."""
+    shared_dir(df.sparkSession)
+    return broadcast_if_small(df.checkpoint())
+
+
 def hot_keys(fact: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
-             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> list | None:
-    """Keys of ``fact`` holding at least ``hot_rows`` rows, or None when
-    there are more than ``max_keys`` of them."""
+             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> list:
+    """The largest keys of ``fact``, at most ``max_keys``, that hold at
+    least ``hot_rows`` rows each."""
     rows = (fact.where(F.col(key).isNotNull()).groupBy(key)
             .agg(F.count(F.lit(1)).alias("__rows"))
-            .where(F.col("__rows") >= hot_rows).select(key)
-            .limit(max_keys + 1).collect())
-    if len(rows) > max_keys:
-        return None
+            .where(F.col("__rows") >= hot_rows)
+            .orderBy(F.col("__rows").desc(), key).limit(max_keys).collect())
     return [r[0] for r in rows]
 
 

@@ -41,6 +41,12 @@ def paid_per_subscription(payments: DataFrame, period: str = "day") -> DataFrame
             .agg(F.sum("net_amount").alias("net"), F.count(F.lit(1)).alias("rows")))
 
 
+def monthly_from_daily(daily: DataFrame) -> DataFrame:
+    """(date, subscription) totals rolled up to (month, subscription)."""
+    return (daily.groupBy(month_start("date").alias("month"), "subscription_id")
+            .agg(F.sum("net").alias("net"), F.sum("rows").alias("rows")))
+
+
 def mart_mrr_daily(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Daily net cash per plan from successful payments.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recurwise import schemas
 from recurwise.functions import days_between, net_amount
 from recurwise.operators import marts, reports
-from recurwise.operators.joins import broadcast_if_small
+from recurwise.operators.joins import broadcast_if_small, store_and_broadcast_if_small
 from recurwise.operators.star import USER_COLUMNS
 
 _RULE_COLS = ["table_name", "column_name", "rule"]
@@ -155,12 +155,13 @@ def orphan_payments(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Payment rows every revenue join drops: a null subscription id
     ('null_subscription') or one absent from subscriptions
     ('unknown_subscription'). Repeated rows are kept. Unknown ids are found
-    on distinct ids first; payments then meet only that small set."""
+    on distinct ids first; payments then meet only that set, where they lie if it is small."""
     cols = ["payment_id", "subscription_id", "amount", "payment_date", "status"]
     nulls = (payments.where(F.col("subscription_id").isNull()).select(*cols)
              .withColumn("reason", F.lit("null_subscription")))
     missing = missing_references(payments, "subscription_id", subscriptions, "subscription_id")
-    unknown = (payments.join(missing.select("subscription_id"), "subscription_id", "left_semi")
+    unknown_ids = store_and_broadcast_if_small(missing.select("subscription_id"))
+    unknown = (payments.join(unknown_ids, "subscription_id", "left_semi")
                .select(*cols).withColumn("reason", F.lit("unknown_subscription")))
     return nulls.unionByName(unknown)
 
@@ -235,7 +236,7 @@ def price_mismatch_payments(payments: DataFrame, subscriptions: DataFrame,
     off_list = (charged.join(priced, "subscription_id")
                 .where(F.col("list_price").isNull() | (F.col("amount") != F.col("list_price"))))
     return (payments.select("payment_id", "subscription_id", "amount")
-            .join(off_list, ["subscription_id", "amount"])
+            .join(store_and_broadcast_if_small(off_list), ["subscription_id", "amount"])
             .select("payment_id", "subscription_id", "plan_type", "amount", "list_price"))
 
 
@@ -272,16 +273,17 @@ def revenue_reconciliation(payments: DataFrame, subscriptions: DataFrame,
                            users: DataFrame) -> DataFrame:
     """Total successful net revenue as each mart and report sees it, with its
     difference from the plain payment total: rows lost to orphan keys or
-    doubled by two-version users show up as non-zero differences."""
+    doubled by two-version users show up as non-zero differences. The marts
+    share one reduction of the payments."""
     ok = payments.where(F.col("status") == "success")
+    daily = marts.paid_per_subscription(payments, "day")
+    mrr = marts.mrr_from_paid(daily, subscriptions)
+    by_country = marts.country_from_paid(marts.monthly_from_daily(daily), subscriptions, users)
     totals = [
         ("all_payments", ok.agg(F.sum(net_amount()).alias("total"))),
-        ("mrr_daily", marts.mart_mrr_daily(payments, subscriptions)
-         .agg(F.sum("daily_revenue").alias("total"))),
-        ("by_country", marts.mart_revenue_by_country(payments, subscriptions, users)
-         .agg(F.sum("revenue").alias("total"))),
-        ("by_plan", reports.revenue_by_plan(marts.mart_mrr_daily(payments, subscriptions))
-         .agg(F.sum("total_revenue").alias("total"))),
+        ("mrr_daily", mrr.agg(F.sum("daily_revenue").alias("total"))),
+        ("by_country", by_country.agg(F.sum("revenue").alias("total"))),
+        ("by_plan", reports.revenue_by_plan(mrr).agg(F.sum("total_revenue").alias("total"))),
         ("first_vs_renewal", reports.first_vs_renewal_revenue(payments)
          .agg(F.sum("revenue").alias("total"))),
     ]

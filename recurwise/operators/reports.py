@@ -165,8 +165,9 @@ def payment_failure_recovery(payments: DataFrame, subscriptions: DataFrame,
     ``attempts`` counts payment rows of any non-null status and ``failed``
     those with status 'failed'. A failure day is a (subscription, day) with
     at least one failed charge; it is recovered when the subscription has a
-    successful charge within ``retry_days`` days after it, as the
-    processor's retries do. Payments are first reduced per (subscription,
+    successful charge on that day or within ``retry_days`` days after it. As
+    in ``dunning_exposure``, any success settles earlier failures, since
+    payments don't say which charge a retry belongs to. Payments are first reduced per (subscription,
     day) and the look-ahead is a window per subscription ordered by day, so
     it spans one row per billing day and never pairs failures with
     successes.
@@ -178,7 +179,7 @@ def payment_failure_recovery(payments: DataFrame, subscriptions: DataFrame,
                     F.max((F.col("status") == "success").cast("int")).alias("paid")))
     day_number = F.datediff("payment_date", F.lit("1970-01-01").cast("date"))
     ahead = (Window.partitionBy("subscription_id").orderBy(day_number)
-             .rangeBetween(1, retry_days))
+             .rangeBetween(0, retry_days))
     per_day = per_day.withColumn("recovered", F.coalesce(F.max("paid").over(ahead), F.lit(0)))
     plans = subscriptions.select("subscription_id", "plan_type")
     out = (per_day.join(plans, "subscription_id")
@@ -329,20 +330,6 @@ FROM payments p JOIN subscriptions s ON p.subscription_id = s.subscription_id
 GROUP BY s.plan_type
 """
 
-FIRST_VS_RENEWAL_REVENUE_SQL = """
-WITH ok AS (
-  SELECT subscription_id, payment_date,
-         CASE WHEN refund_flag THEN -amount ELSE amount END AS net
-  FROM payments WHERE status = 'success' AND subscription_id IS NOT NULL),
-first_payment AS (
-  SELECT subscription_id, MIN(payment_date) AS first_date FROM ok GROUP BY subscription_id)
-SELECT CASE WHEN ok.payment_date = f.first_date THEN 'First Payment' ELSE 'Renewal Payment' END
-           AS payment_type,
-       CAST(SUM(net) AS BIGINT) AS revenue, COUNT(*) AS payment_count
-FROM ok JOIN first_payment f ON ok.subscription_id = f.subscription_id
-GROUP BY 1
-"""
-
 COHORT_REVENUE_RETENTION_SQL = """
 WITH m AS (
   SELECT p.subscription_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month,
@@ -376,7 +363,7 @@ WITH d AS (
   GROUP BY 1, 2),
 r AS (
   SELECT d.*, EXISTS (SELECT 1 FROM d d2 WHERE d2.subscription_id = d.subscription_id AND d2.paid = 1
-                      AND d2.payment_date > d.payment_date AND d2.payment_date <= d.payment_date + 3)
+                      AND d2.payment_date >= d.payment_date AND d2.payment_date <= d.payment_date + 3)
               AS recovered
   FROM d),
 g AS (

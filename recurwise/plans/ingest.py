@@ -66,11 +66,11 @@ def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: D
     Charges loaded by an earlier committed run are skipped, so a rerun
     appends nothing twice. New rows get consecutive ids from one above the
     largest id in payments and in earlier runs, in (payment_date,
-    charge_ref) order. The run writes its rows to ``ingested/run=<run_id>``,
-    its quarantined charges to ``quarantine/run=<run_id>`` and the new
-    payments snapshot (old rows plus every loaded row) to
-    ``payments/run=<run_id>``, then commits with ``commits/run=<run_id>``,
-    written last; a run that stopped before its commit is ignored.
+    charge_ref) order. The run writes its rows to ``ingested/run=<run_id>``
+    and its quarantined charges to ``quarantine/run=<run_id>``, then commits
+    with ``commits/run=<run_id>``, written last; a run that stopped before
+    its commit is ignored. ``payments_with_loads`` reads the payments table
+    with the committed rows appended.
     ``run_id`` must be new: nothing is ever overwritten.
     """
     good, bad = split_outcomes(outcomes)
@@ -86,14 +86,17 @@ def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: D
     new = numbered.withColumn("created_at", ntz_literal(now)).select(*INGESTED_COLUMNS)
     new.write.mode("errorifexists").parquet(f"{state_dir}/ingested/run={run_id}")
     bad.write.mode("errorifexists").parquet(f"{state_dir}/quarantine/run={run_id}")
-    this_run = spark.read.parquet(f"{state_dir}/ingested/run={run_id}")
-    all_loaded = this_run if loaded is None else loaded.unionByName(this_run)
-    snapshot = payments.select(*schemas.PAYMENTS.fieldNames()).unionByName(
-        all_loaded.select(*schemas.PAYMENTS.fieldNames()))
-    snapshot.write.mode("errorifexists").parquet(f"{state_dir}/payments/run={run_id}")
     (spark.createDataFrame([(run_id,)], "run_id string").coalesce(1)
      .write.mode("errorifexists").parquet(f"{state_dir}/commits/run={run_id}"))
-    return this_run
+    return spark.read.parquet(f"{state_dir}/ingested/run={run_id}")
+
+
+def payments_with_loads(spark: SparkSession, payments: DataFrame, state_dir: str) -> DataFrame:
+    """The payments table followed by the rows of every committed load."""
+    columns = schemas.PAYMENTS.fieldNames()
+    loaded = _committed_loads(spark, state_dir)
+    payments = payments.select(*columns)
+    return payments if loaded is None else payments.unionByName(loaded.select(*columns))
 
 
 def assign_payment_ids(outcomes: DataFrame, payments: DataFrame) -> DataFrame:

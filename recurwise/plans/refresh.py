@@ -16,10 +16,8 @@ from collections.abc import Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recurwise import schemas
-from recurwise.functions import month_start
 from recurwise.operators import marts, star
 from recurwise.operators.maintenance import insert_missing
 from recurwise.operators.quality import row_count_audit
@@ -31,19 +29,22 @@ STAR_TABLES = ("dim_users", "dim_plans", "fact_subscriptions", "fact_payments")
 MART_TABLES = ("mart_mrr_daily", "mart_churn_monthly", "mart_revenue_by_country", "mart_user_cohort")
 
 
+def raw_tables(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The source tables with their declared types: dates stay dates and
+    insert times timestamps; values are as they are (no trimming,
+    deduplication or filtering)."""
+    return {name: star.coerce_temporal_types(conform(sources[name], schemas.SOURCE_SCHEMAS[name])) for name in RAW_TABLES}
+
+
 def land_raw(warehouse: Warehouse, run_id: str, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write ``raw_<table>`` for each source table with declared types:
-    dates stay dates and insert times timestamps; values are copied as they
-    are (no trimming, deduplication or filtering)."""
-    tables = {f"raw_{name}": star.coerce_temporal_types(conform(sources[name], schemas.SOURCE_SCHEMAS[name]))
-              for name in RAW_TABLES}
-    written = warehouse.write_many(run_id, tables)
+    """Write ``raw_<table>`` for each source table."""
+    written = warehouse.write_many(run_id, {f"raw_{name}": df for name, df in raw_tables(sources).items()})
     return {name: written[f"raw_{name}"] for name in RAW_TABLES}
 
 
-def build_star(spark: SparkSession, warehouse: Warehouse, run_id: str, raw: Mapping[str, DataFrame],
-               plans: DataFrame | None, as_of: dt.date) -> dict[str, DataFrame]:
-    """Write the star schema of a run from its raw tables.
+def star_tables(spark: SparkSession, warehouse: Warehouse, raw: Mapping[str, DataFrame],
+                plans: DataFrame | None, as_of: dt.date) -> dict[str, DataFrame]:
+    """The star schema derived from raw tables; nothing is written.
 
     ``dim_plans`` keeps its rows between runs: the stored price list wins,
     then the previous published run's rows, then the standard plans, each
@@ -54,13 +55,18 @@ def build_star(spark: SparkSession, warehouse: Warehouse, run_id: str, raw: Mapp
     if previous is not None:
         previous = previous.select("plan_type", "monthly_price")
         existing = previous if existing is None else insert_missing(existing, previous, ["plan_type"])
-    tables = {
+    return {
         "dim_users": star.dim_users(raw["users"]),
         "dim_plans": star.dim_plans(spark, existing),
         "fact_subscriptions": star.fact_subscriptions(raw["subscriptions"], as_of),
         "fact_payments": star.fact_payments(raw["payments"]),
     }
-    return warehouse.write_many(run_id, tables)
+
+
+def build_star(spark: SparkSession, warehouse: Warehouse, run_id: str, raw: Mapping[str, DataFrame],
+               plans: DataFrame | None, as_of: dt.date) -> dict[str, DataFrame]:
+    """Write the star schema of a run from its raw tables."""
+    return warehouse.write_many(run_id, star_tables(spark, warehouse, raw, plans, as_of))
 
 
 def build_marts(warehouse: Warehouse, run_id: str, star_tables: Mapping[str, DataFrame],
@@ -76,8 +82,7 @@ def build_marts(warehouse: Warehouse, run_id: str, star_tables: Mapping[str, Dat
     users = star_tables["dim_users"]
     daily = marts.paid_per_subscription(payments, "day").persist(StorageLevel.MEMORY_AND_DISK)
     daily.count()
-    monthly = (daily.groupBy(month_start("date").alias("month"), "subscription_id")
-               .agg(F.sum("net").alias("net"), F.sum("rows").alias("rows")))
+    monthly = marts.monthly_from_daily(daily)
     tables = {
         "mart_mrr_daily": marts.mrr_from_paid(daily, subs),
         "mart_churn_monthly": marts.mart_churn_monthly(subs),
@@ -105,24 +110,26 @@ def raw_extract_load(spark: SparkSession, sources: Mapping[str, DataFrame], root
 
 def star_schema_build(spark: SparkSession, sources: Mapping[str, DataFrame], root: str,
                       as_of: dt.date) -> DataFrame:
-    """Land raw tables and build the star schema, publishing the four star
-    tables together; returns their row counts."""
+    """Build the star schema and publish its four tables together; returns
+    their row counts. Reads the newest raw tables published under ``root``,
+    or the source tables where there are none."""
     wh, run_id = Warehouse(spark, root), new_run_id()
-    raw = land_raw(wh, run_id, sources)
+    landed = wh.read_together([f"raw_{n}" for n in RAW_TABLES])
+    raw = {n: landed[f"raw_{n}"] for n in RAW_TABLES} if landed else raw_tables(sources)
     st = build_star(spark, wh, run_id, raw, sources.get("plans"), as_of)
-    wh.publish(run_id, [f"raw_{n}" for n in RAW_TABLES] + list(STAR_TABLES))
+    wh.publish(run_id, list(STAR_TABLES))
     return audit(st)
 
 
 def marts_build(spark: SparkSession, sources: Mapping[str, DataFrame], root: str,
                 as_of: dt.date) -> DataFrame:
-    """Build the four marts (through raw and star tables), publishing them
-    together; returns their row counts."""
+    """Build the four marts and publish them together; returns their row
+    counts. Reads the newest star schema published under ``root``; where
+    there is none, it is derived from the source tables without being stored."""
     wh, run_id = Warehouse(spark, root), new_run_id()
-    raw = land_raw(wh, run_id, sources)
-    st = build_star(spark, wh, run_id, raw, sources.get("plans"), as_of)
+    st = wh.read_together(STAR_TABLES) or star_tables(spark, wh, raw_tables(sources), sources.get("plans"), as_of)
     mt = build_marts(wh, run_id, st, as_of)
-    wh.publish(run_id, [f"raw_{n}" for n in RAW_TABLES] + list(STAR_TABLES) + list(MART_TABLES))
+    wh.publish(run_id, list(MART_TABLES))
     return audit(mt)
 
 

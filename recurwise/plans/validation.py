@@ -12,34 +12,26 @@ from pyspark.sql import functions as F
 from recurwise.operators.quality import rule_break_listing, rule_breaks
 from recurwise.sources.warehouse import new_run_id
 
-FLAG = "quarantined"
-
 
 def quarantine_sources(spark: SparkSession, tables: Mapping[str, DataFrame],
                        out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Split each source table into quarantined and clean rows.
 
-    Each table is checked once and written once (the tables as concurrent
-    jobs) to ``<out_dir>/run=<id>/<table>`` in a new run folder,
-    partitioned by ``quarantined``: the ``quarantined=true`` partition holds
-    the rule-breaking rows with their ``broken_rules``, the
-    ``quarantined=false`` partition the clean rows. Returns the listing of
-    broken rules per row key and the clean tables, with their original
-    columns, as read back.
+    The rule-breaking rows of each table are written with their
+    ``broken_rules`` to ``<out_dir>/run=<id>/<table>`` in a new run folder
+    (the tables as concurrent jobs). Returns the listing of broken rules per
+    row key and the clean tables with their original columns, which are
+    computed when they are read and never copied.
     """
     flagged = rule_breaks(tables)
-
     run_dir = f"{out_dir}/run={new_run_id()}"
 
-    def check(table: str, df: DataFrame) -> DataFrame:
-        path = f"{run_dir}/{table}"
-        marked = df.withColumn(FLAG, F.size("broken_rules") > 0)
-        marked.write.mode("errorifexists").partitionBy(FLAG).parquet(path)
-        return spark.read.schema(marked.schema).parquet(path)
+    def set_aside(table: str) -> DataFrame:
+        broken = flagged[table].where(F.size("broken_rules") > 0)
+        broken.write.mode("errorifexists").parquet(f"{run_dir}/{table}")
+        return spark.read.schema(broken.schema).parquet(f"{run_dir}/{table}")
 
     with ThreadPoolExecutor(max_workers=len(flagged)) as pool:
-        futures = {table: pool.submit(check, table, df) for table, df in flagged.items()}
-        stored = {table: f.result() for table, f in futures.items()}
-    bad = {t: df.where(F.col(FLAG)).drop(FLAG) for t, df in stored.items()}
-    clean = {t: df.where(~F.col(FLAG)).drop(FLAG, "broken_rules") for t, df in stored.items()}
+        bad = dict(zip(flagged, pool.map(set_aside, flagged), strict=True))
+    clean = {t: df.where(F.size("broken_rules") == 0).drop("broken_rules") for t, df in flagged.items()}
     return rule_break_listing(bad), clean

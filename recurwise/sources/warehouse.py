@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +95,16 @@ class Warehouse:
             return None
         return self.spark.read.parquet(self.run_path(run_id, table))
 
+    def read_together(self, tables: Sequence[str]) -> dict[str, DataFrame] | None:
+        """Several tables of one run, the newest that published all of them,
+        so that a publish in between can't mix two runs (None without one)."""
+        runs = self.published_runs()
+        if runs is None:
+            return None
+        has_all = F.size(F.array_except(F.array(*map(F.lit, tables)), "tables")) == 0
+        run_id = runs.where(has_all).agg(F.max("run_id")).first()[0]
+        return None if run_id is None else {name: self.read(name, run_id) for name in tables}
+
     def replace_table(self, name: str, df: DataFrame) -> DataFrame:
         """Replace one table: write it as a new run of its own and publish
         it, so readers switch from the old version to the new one at once

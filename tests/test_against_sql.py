@@ -31,7 +31,6 @@ CASES = [
     (jobs.channel_acquisition, reports.CHANNEL_ACQUISITION_SQL),
     (jobs.subscription_lifetime, reports.SUBSCRIPTION_LIFETIME_SQL),
     (jobs.refund_rate, reports.REFUND_RATE_SQL),
-    (jobs.first_vs_renewal_revenue, reports.FIRST_VS_RENEWAL_REVENUE_SQL),
     (jobs.cohort_revenue_retention, reports.COHORT_REVENUE_RETENTION_SQL),
     (jobs.payment_failure_recovery, reports.PAYMENT_FAILURE_RECOVERY_SQL),
     (jobs.dunning_exposure, reports.DUNNING_EXPOSURE_SQL),

@@ -108,6 +108,6 @@ def test_hot_key_split_join_equals_plain_join(spark):
         plain = collect(fact.join(dim, "k", how))
         split = collect(join_splitting_hot_keys(fact, dim, "k", how, hot_rows=500))
         assert same_rows(split, plain) and len(plain) >= 2900
-        # Too many hot keys for the bound: the plain join is used instead.
-        fallback = collect(join_splitting_hot_keys(fact, dim, "k", how, hot_rows=1, max_hot_keys=3))
-        assert same_rows(fallback, plain)
+        # More hot keys than the bound: only the largest are split.
+        largest = collect(join_splitting_hot_keys(fact, dim, "k", how, hot_rows=1, max_hot_keys=3))
+        assert same_rows(largest, plain)

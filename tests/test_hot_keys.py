@@ -41,7 +41,6 @@ def test_the_hot_subscription_holds_a_third(skewed):
     ("mrr", lambda p, s, u: marts.mart_mrr_daily(p, s), marts.MART_MRR_DAILY_SQL),
     ("country", lambda p, s, u: marts.mart_revenue_by_country(p, s, u), marts.MART_REVENUE_BY_COUNTRY_SQL),
     ("refunds", lambda p, s, u: reports.refund_rate(p, s), reports.REFUND_RATE_SQL),
-    ("first", lambda p, s, u: reports.first_vs_renewal_revenue(p), reports.FIRST_VS_RENEWAL_REVENUE_SQL),
     ("orphans", lambda p, s, u: quality.orphan_payments(p, s), quality.ORPHAN_PAYMENTS_SQL),
 ])
 def test_exact_under_skew(skewed, name, build, sql):
@@ -50,9 +49,9 @@ def test_exact_under_skew(skewed, name, build, sql):
     assert same_rows(got, [tuple(r) for r in con.execute(sql).fetchall()])
 
 
-def test_sketch_mart_with_hot_key_split(skewed):
+def test_sketch_mart_with_a_hot_subscription(skewed):
     payments, subs, _, _ = skewed
-    est = {(r[0], r[1]): r[2:] for r in approx.approx_mrr_daily(payments, subs, hot_rows=200).collect()}
+    est = {(r[0], r[1]): r[2:] for r in approx.approx_mrr_daily(payments, subs).collect()}
     exact = {(r[0], r[1]): r[2:] for r in marts.mart_mrr_daily(payments, subs).collect()}
     assert est.keys() == exact.keys()
     for k, (n, rev, arpu) in exact.items():
