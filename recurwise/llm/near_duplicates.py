@@ -10,12 +10,13 @@ is a lower bound of their symmetric difference, and two similar sets must
 agree in some cell (the pigeonhole principle). The join on equal cells runs
 per band of set sizes; ``m`` grows with the band, so that similar sets miss
 each other with a probability below 1e-12. What it finds is verified on the
-whole shingle sets.
+whole shingle sets. In a small set every shingle is a cell of its own, and only
+the set's rarest cells are joined on: similar sets always share one of them.
 
 Groups of thousands of near copies share cells. Their pairs are not listed:
-in a large cell every document is compared with the cell's hub, the document
-that most others share cells with, and documents that the hub does not link
-are compared with the rest of the hub's neighbours in blocks.
+in a large cell every document is first compared with the cell's hub, the
+document that most others share cells with. Documents of a cell that are still
+in different groups are then all compared by their parity sketches, in blocks.
 """
 
 from __future__ import annotations
@@ -37,14 +38,12 @@ from recurwise.llm.words import SPACED, mix, sequence_hash, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-#: Sets this similar to a hub are compared with the hub's whole group.
-NEARLY = 0.6
 #: Sets of up to so many shingles have a cell for each shingle.
 SMALL_SET = 128
 #: Cells shared by up to so many different sets list all their pairs.
 SMALL_CELL = 6
-#: Documents of a hub that are compared in one task.
-BLOCK_DOCS = 512
+#: Documents of a large cell are compared in blocks of about so many with as many others.
+BLOCK_DOCS = 2048
 
 _U = np.uint64
 
@@ -55,9 +54,6 @@ def _cells(size: int) -> int:
     The fewest for which two sets at the similarity threshold agree in a
     filled cell with all but a 1e-12 probability.
     """
-    if size <= SMALL_SET:
-        return 1 << 24
-
     def miss(n: float, m: int) -> float:
         differ, common = 2 * n * (1 - SIMILARITY) / (1 + SIMILARITY), 2 * n * SIMILARITY / (1 + SIMILARITY)
         agree = math.exp(-differ / m) * -math.expm1(-common / m)
@@ -79,9 +75,15 @@ def _bands(n: int) -> set[int]:
 
 
 def sketch_cells(shingles: np.ndarray) -> np.ndarray:
-    """Join keys of a sorted set of shingle hashes: one for each filled cell of its sketch."""
+    """Join keys of a sorted set of shingle hashes: one for each filled cell of its sketch.
+
+    The keys of a small set start with one for each shingle.
+    """
     keys = []
-    for band in _bands(len(shingles)):
+    for band in sorted(_bands(len(shingles))):
+        if band == SMALL_SET:
+            keys.append(mix(shingles + _U(band)))
+            continue
         m = _CELLS.get(band) or _CELLS.setdefault(band, _cells(band))
         cell = ((shingles >> _U(32)) * _U(m)) >> _U(32)
         heads = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
@@ -144,17 +146,27 @@ def sketches(docs: DataFrame) -> DataFrame:
 def shared_cells(sketched: DataFrame) -> DataFrame:
     """(cell, members, set_id, n, popularity) of the cells that different sets have in common.
 
-    ``popularity`` is the mean number of other sets in a set's cells.
+    ``popularity`` is the mean number of other sets in a set's cells. Of the
+    single shingles of a small set, only the rarest quarter and one more are
+    listed. Similar sets differ in at most a quarter of each set's shingles, so
+    the rarest shingle that they share is among these in both.
     """
-    cells = sketched.where("cells is not null").select("set_id", F.explode("cells").alias("cell"))
+    sets = sketched.where("cells is not null")
+    cells = sets.select("set_id", "n_shingles", F.posexplode("cells").alias("at", "cell"))
+    cells = cells.select("set_id", "cell", ((F.col("n_shingles") <= SMALL_SET) & (F.col("at") < F.col("n_shingles"))).alias("single"))
     cell = Window.partitionBy("cell")
     several = cells.withColumn("lo", F.min("set_id").over(cell)).withColumn("hi", F.max("set_id").over(cell)).where("lo <> hi")
-    shared = cut_lineage(several.select("cell", "set_id").distinct())
+    shared = cut_lineage(several.select("cell", "set_id", "single").distinct())
     shared = shared.join(shared.groupBy("cell").agg(F.count("*").alias("members")), "cell")
-    sizes = sketched.where("cells is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first(F.size("cells")).alias("n_cells"))
-    popular = shared.groupBy("set_id").agg(F.sum(F.col("members") - 1).alias("met")).join(sizes, "set_id")
-    popular = popular.select("set_id", "n", (F.col("met") / F.col("n_cells")).alias("popularity"))
-    return cut_lineage(shared.join(popular, "set_id"))
+    sizes = sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first(F.size("cells")).alias("n_cells"))
+    own = Window.partitionBy("set_id")
+    shared = shared.join(sizes, "set_id").withColumn("popularity", F.sum(F.col("members") - 1).over(own) / F.col("n_cells"))
+    # Shingles that no other set has are the rarest.
+    place = F.row_number().over(Window.partitionBy("set_id", "single").orderBy("members", "cell"))
+    alone = F.col("n") - F.count("*").over(Window.partitionBy("set_id", "single"))
+    shared = shared.withColumn("place", place + alone).where(~F.col("single") | (F.col("place") <= F.floor(F.col("n") * (1 - SIMILARITY)) + 1))
+    shared = cut_lineage(shared.select("cell", "set_id", "n", "popularity"))
+    return cut_lineage(shared.join(shared.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1"), "cell"))
 
 
 def candidate_pairs(shared: DataFrame) -> DataFrame:
@@ -177,21 +189,26 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     return similar.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
-def _most_different(n: float, similarity: float) -> float:
-    """The largest symmetric difference of sets with ``n`` elements in all that have the similarity."""
-    return n * (1 - similarity) / (1 + similarity)
+def _most_different(n: float) -> float:
+    """The largest symmetric difference of similar sets with ``n`` elements in all."""
+    return n * (1 - SIMILARITY) / (1 + SIMILARITY)
 
 
 def _within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b, n, bits_a, bits_b = (batch.column(i).to_pylist() for i in range(5))
-        near = [least_difference(x, y) <= _most_different(k, NEARLY) for k, x, y in zip(n, bits_a, bits_b, strict=True)]
+        near = [least_difference(x, y) <= _most_different(k) for k, x, y in zip(n, bits_a, bits_b, strict=True)]
         yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
 
+def set_bits(sketched: DataFrame) -> DataFrame:
+    """(set_id, n, bits): the size and parity sketch of each set."""
+    return sketched.where("bits is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
+
+
 def sketch_filter(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
-    """The pairs whose parity sketches allow a similarity of ``NEARLY``; no more similar pair is lost."""
-    bits = sketched.where("bits is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
+    """The pairs whose parity sketches allow them to be similar; no similar pair is lost."""
+    bits = set_bits(sketched)
     of = lambda x: bits.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
     both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", F.expr("n_a + n_b"), "bits_a", "bits_b")
     return both.mapInArrow(_within_reach, "a long, b long")
@@ -205,23 +222,33 @@ def set_texts(docs: DataFrame, sketched: DataFrame, wanted: DataFrame) -> DataFr
     return texts.join(chosen, "row_key").groupBy("set_id").agg(F.first("text").alias("text"))
 
 
-def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = []
         for x, y in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")), strict=True):
             common = len(np.intersect1d(x, y, assume_unique=True))
-            union = len(x) + len(y) - common
-            alike.append(2 if common >= SIMILARITY * union else int(common >= NEARLY * union))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.int32())], ["a", "b", "alike"])
-
-
-def _link_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-    """Links between the block's queries and all its sets that join parts not joined before."""
-    sets = list(shingle_sets(pa.array(block["text"], pa.large_string())))
-    sizes, ids, part = np.array([len(s) for s in sets]), block["set_id"].to_numpy(), dict(zip(block["set_id"], block["component"], strict=True))
-    owner, shingles = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
-    owner, shingles = owner[order], shingles[order]
+            alike.append(common >= SIMILARITY * (len(x) + len(y) - common))
+        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+
+def verified_links(docs: DataFrame, sketched: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar by their whole texts."""
+    texts = set_texts(docs, sketched, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
+    of = lambda x: texts.select(F.col("set_id").alias(x), F.col("text").alias(f"text_{x}"))
+    return cut_lineage(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_similar, "a long, b long"))
+
+
+def _folded(bits: pd.Series, size: int) -> np.ndarray:
+    """Parity sketches of ``size`` or twice as many bytes as rows of ``size`` bytes in 64-bit integers."""
+    rows = [np.frombuffer(b, _U).reshape(-1, size // 8) for b in bits]
+    return np.array([np.bitwise_xor.reduce(r) for r in rows], _U).reshape(-1, size // 8)
+
+
+def _compare_block(block: pd.DataFrame, spanning: bool) -> pd.DataFrame:
+    """Pairs of a query and another set of the block, from different components, that may be similar.
+
+    ``spanning``: only as many as would join all that may be similar.
+    """
     joined: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -229,43 +256,47 @@ def _link_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
             x = joined[x]
         return x
 
-    links = []
-    for q in np.flatnonzero(block["query"].to_numpy()):
-        lo, hi = np.searchsorted(shingles, sets[q], "left"), np.searchsorted(shingles, sets[q], "right")
-        held = np.repeat(lo - np.append(0, np.cumsum(hi - lo)[:-1]), hi - lo) + np.arange((hi - lo).sum())
-        common = np.bincount(owner[held], minlength=len(sets))
-        for t in np.flatnonzero(common >= SIMILARITY * (sizes + sizes[q] - common)):
-            a, b = root(part[ids[q]]), root(part[ids[t]])
-            if a != b:
-                joined[a] = b
-                links.append((ids[q], ids[t]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
-def outlying_links(docs: DataFrame, sketched: DataFrame, pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """Links that comparison with hubs alone leaves out.
-
-    A set that is only nearly similar to a hub may still be similar to others
-    of the hub's group. Such sets are the queries: each is compared with all
-    sets of the group, which are dealt out in blocks.
+    pairs, lengths = [], block["bits"].str.len()
+    for size in sorted(set(lengths)):
+        # Similar sets have sketches of the same length, or one is twice as long.
+        near = block[lengths.isin([size, 2 * size])]
+        bits, n, ids, part, short = _folded(near["bits"], size), near["n"].to_numpy(), near["set_id"].to_numpy(), near["component"].to_numpy(), (lengths[near.index] == size).to_numpy()
+        held = np.flatnonzero(~near["query"].to_numpy())
+        for q in np.flatnonzero(near["query"].to_numpy()):
+            t = held[(part[held] != part[q]) & (short[held] | short[q]) & (np.minimum(n[held], n[q]) >= SIMILARITY * np.maximum(n[held], n[q]))]
+            t = t[np.bitwise_count(bits[t] ^ bits[q]).sum(axis=1) <= _most_different(n[t] + n[q])]
+            for other in t:
+                if spanning:
+                    a, b = root(part[q]), root(part[other])
+                    if a == b:
+                        continue
+                    joined[a] = b
+                pairs.append((min(ids[q], ids[other]), max(ids[q], ids[other])))
+    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+
+
+def pairs_apart(shared: DataFrame, sketched: DataFrame, components: DataFrame, spanning: bool) -> DataFrame:
+    """Pairs (a, b) of sets that share a large cell, may be similar and are in different components.
+
+    In each cell the sets outside the hub's component are the queries. Blocks
+    of queries meet blocks of the cell's sets, so that a task holds a limited
+    number of sketches whatever the size of the cell.
     """
-    of = lambda x: components.select(F.col("node").alias(x), F.col("component").alias(f"c_{x}"))
-    apart = pairs.where("alike = 1").join(of("a"), "a", "left").join(of("b"), "b", "left")
-    apart = apart.select("a", "b", F.coalesce("c_a", "a").alias("c_a"), F.coalesce("c_b", "b").alias("c_b")).where("c_a <> c_b")
-    queries = apart.select(F.col("c_a").alias("group"), F.col("b").alias("set_id"), F.col("c_b").alias("component"))
-    queries = cut_lineage(queries.union(apart.select(F.col("c_b"), F.col("a"), F.col("c_a"))).distinct())
-    groups = queries.select("group").distinct()
-    members = components.select(F.col("component").alias("group"), F.col("node").alias("set_id")).join(groups, "group")
-    members = members.union(groups.select("group", F.col("group").alias("set_id"))).distinct().withColumn("component", F.col("group"))
-    blocks = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    attached = queries.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("more"))
-    blocks = blocks.join(attached, "group").select("group", (F.col("blocks") + F.col("more")).alias("blocks"))
-    targets = members.union(queries).join(blocks, "group")
-    targets = targets.select("group", "set_id", "component", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block"), F.lit(False).alias("query"))
-    asked = queries.join(blocks, "group").select("group", "set_id", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("query"))
-    rows = targets.union(asked).groupBy("group", "block", "set_id", "component").agg(F.max("query").alias("query"))
-    texts = set_texts(docs, sketched, rows.select("set_id").distinct())
-    return rows.join(texts, "set_id").groupBy("group", "block").applyInPandas(_link_block, "a long, b long")
+    part = components.select(F.col("node").alias("set_id"), "component")
+    large = shared.where(F.col("members") > SMALL_CELL).join(part, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    hub = F.max(F.struct("popularity", "set_id", "component"))["component"].alias("main")
+    cells = large.groupBy("cell", "members").agg(hub, F.min("component").alias("lo"), F.max("component").alias("hi"), F.bit_xor(F.xxhash64("set_id")).alias("content"))
+    # Cells with the same sets, as the shingles of one phrase, are compared once.
+    cells = cells.where("lo <> hi").groupBy("content", "members", "main").agg(F.min("cell").alias("cell"))
+    rows = cut_lineage(large.select("cell", "set_id", "component").join(cells.select("cell", "members", "main"), "cell"))
+    asking = rows.where("component <> main").groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("query_blocks"))
+    rows = rows.join(asking, "cell").withColumn("blocks", F.ceil(F.col("members") / BLOCK_DOCS)).join(set_bits(sketched), "set_id")
+    dealt = lambda blocks: F.pmod(F.xxhash64("set_id"), blocks)
+    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    sides = ["set_id", "component", "n", "bits"]
+    queries = rows.where("component <> main").select("cell", dealt("query_blocks").alias("x"), each("blocks").alias("y"), *sides, F.lit(True).alias("query"))
+    others = rows.select("cell", each("query_blocks").alias("x"), dealt("blocks").alias("y"), *sides, F.lit(False).alias("query"))
+    return queries.union(others).groupBy("cell", "x", "y").applyInPandas(lambda block: _compare_block(block, spanning), "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -279,15 +310,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sketched = cut_lineage(sketches(docs))
-    pairs = cut_lineage(sketch_filter(candidate_pairs(shared_cells(sketched)), sketched))
-    texts = set_texts(docs, sketched, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
-    of = lambda x: texts.select(F.col("set_id").alias(x), F.col("text").alias(f"text_{x}"))
-    pairs = cut_lineage(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_similarities, "a long, b long, alike int"))
-    links = pairs.where("alike = 2").select("a", "b")
+    shared = shared_cells(sketched)
+    links = verified_links(docs, sketched, cut_lineage(sketch_filter(candidate_pairs(shared), sketched)))
     components = connected_components(links)
-    more = cut_lineage(outlying_links(docs, sketched, pairs, components))
-    if not more.isEmpty():
-        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    # Few pairs first join large groups; then all pairs that are still apart are looked at.
+    for spanning in (True, False):
+        pairs = cut_lineage(pairs_apart(shared, sketched, components, spanning))
+        if pairs.isEmpty():
+            break
+        more = verified_links(docs, sketched, pairs)
+        if not more.isEmpty():
+            components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     rows = sketched.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     rows = rows.select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("group"))
     first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))

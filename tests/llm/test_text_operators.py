@@ -74,6 +74,22 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts, no_docs):
     assert near_duplicates.keep_one_of_each(no_docs).count() == 0
 
 
+def test_pages_from_frequent_phrases_are_linked(spark, monkeypatch):
+    # Made-up pages: each fills ten fields with one of three phrases, so that every shingle is frequent.
+    phrases = [[" ".join(words(13 if field % 2 else 5, 1000 + 3 * field + i)) for i in range(3)] for field in range(10)]
+    rng = random.Random(5)
+    pages = [" ".join(rng.choice(field) for field in phrases) for _ in range(900)]
+    sets, group = [shingles(p) for p in pages], list(range(len(pages)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 75 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    df = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 100)
+    got = near_duplicates.near_duplicate_groups(df).select("doc_id", "component_id").collect()
+    assert dict(map(tuple, got)) == dict(enumerate(group))
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
