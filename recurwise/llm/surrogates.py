@@ -36,6 +36,11 @@ SURNAMES = {
     "cyrillic": "Бондаренко Гончаренко Коваленко Лысенко Мельниченко Петренко Савченко Ткаченко".split(),
 }
 
+#: Shorter numbers, as in tables of scores, are no phone numbers.
+PHONE_DIGITS = 7
+#: Surrogates have the size of the original for so many attempts; then they grow, so that there are always some left.
+SAME_SIZE_ATTEMPTS = 4
+
 # Every repeat is bounded or follows a fixed sign, so that the search stays linear in texts without spaces.
 _NAME = r"[A-ZÀ-ÖØ-ÞА-Я][\w'’-]+"
 _FOUND = re.compile(
@@ -51,10 +56,21 @@ _SIGNS = re.compile(rf"[@0-9]|\b(?:{'|'.join(TITLES)})\b")
 Entity = tuple[int, int, str, str]
 
 
+def _matches(text: str) -> Iterator[re.Match]:
+    """The places that look like personal data; what follows the sign of a number that is too short is searched again."""
+    at = 0
+    while m := _FOUND.search(text, at):
+        if m.lastgroup == "phone" and sum(c.isdigit() for c in m["phone"]) < PHONE_DIGITS:
+            at = m.start() + 1
+        else:
+            yield m
+            at = m.end()
+
+
 def find_entities(text: str) -> list[Entity]:
     """(start, end, kind, entity) of the personal data in a text; different spellings of one number or address are one entity."""
     found = []
-    for m in _FOUND.finditer(text) if _SIGNS.search(text) else ():
+    for m in _matches(text) if _SIGNS.search(text) else ():
         kind = m.lastgroup
         value = m[kind]
         if kind == "ip" and any(int(part) > 255 for part in value.split(".")):
@@ -89,6 +105,9 @@ def surrogate(secret_key: str, kind: str, entity: str, attempt: int) -> str:
         last = "-".join(parts[draw.below(len(parts))] for _ in range(1 + attempt))
         first = FIRST_NAMES[script, gender]
         return f"{first[draw.below(len(first))]} {last}" if " " in name or attempt else last
+    grown = max(0, attempt + 1 - SAME_SIZE_ATTEMPTS)
+    if kind == "ip" and grown:
+        return "2001:db8:" + ":".join(f"{draw.below(1 << 16):x}" for _ in range(6))  # reserved for examples
     if kind == "ip":
         return ".".join(str(draw.below(256)) for _ in range(4))
     if kind == "email":
@@ -97,14 +116,14 @@ def surrogate(secret_key: str, kind: str, entity: str, attempt: int) -> str:
         fresh = "".join(str(draw.below(10)) if c.isdigit() else letters(1) if c.isalpha() else c for c in user[:40])
         return f"{fresh}{letters(attempt + 2)}@{letters(5)}.example.org"
     keep = 2 if entity.startswith("+") else 1  # the country code or the card's issuer
-    return entity[:keep] + "".join(str(draw.below(10)) for _ in entity[keep:])
+    return entity[:keep] + "".join(str(draw.below(10)) for _ in range(len(entity) - keep + grown))
 
 
 def written_like(original: str, kind: str, fresh: str) -> str:
     """A surrogate in the layout and letter case of the text that it replaces."""
     if kind in ("phone", "card"):
         digits = iter(fresh.lstrip("+"))
-        return "".join(next(digits) if c.isdigit() else c for c in original)
+        return "".join(next(digits) if c.isdigit() else c for c in original) + "".join(digits)
     return fresh.upper() if original.isupper() else fresh
 
 

@@ -189,6 +189,16 @@ def test_many_surrogates_stay_distinct(spark):
     assert got.count() == got.select("fresh").distinct().count() == 200
 
 
+def test_short_numbers_stay_and_surrogates_never_run_out(spark):
+    assert surrogates.find_entities("+1      5, +2 ...... 7") == []
+    assert [e[2:] for e in surrogates.find_entities("+1 ..... 10.0.0.7 +1      202 555 0143")] == [("ip", "10.0.0.7"), ("phone", "+12025550143")]
+    # Made-up numbers that take up all surrogates of their own length.
+    entities = spark.createDataFrame([("phone", f"+1{i}") for i in range(10)], "kind string, entity string")
+    got = surrogates.assign_surrogates(entities, "k").collect()
+    assert len({r["fresh"] for r in got}) == 10 and not {r["fresh"] for r in got} & {r["entity"] for r in got}
+    assert surrogates.written_like("+1 5", "phone", "+1234") == "+1 234"
+
+
 def test_toxicity_is_learned_and_ignores_swapped_groups(spark, no_docs):
     rng = random.Random(1)
     rows = []
