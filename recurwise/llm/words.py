@@ -14,8 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Texts of a batch are worked on in groups of about so many bytes, which bounds memory.
-GROUP_BYTES = 4 << 20
+#: Texts are worked on in groups of about so many bytes, and longer texts in pieces: hashing takes about 50 times the memory.
+GROUP_BYTES = 512 << 10
 
 _U = np.uint64
 
@@ -125,24 +125,43 @@ def text_groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[tup
         first = last
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray, group_bytes: int = GROUP_BYTES) -> Iterator[Words]:
-    """The words of a batch of texts, ASCII capitals lower-cased, group by group."""
+def _pieces(data: np.ndarray, inside: np.ndarray, piece_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut bytes into pieces of about ``piece_bytes``, never within a word."""
+    first = 0
+    while first < len(data):
+        last = first + piece_bytes
+        while last < len(data) and inside[last]:
+            breaks = np.flatnonzero(~inside[last : last + piece_bytes])
+            last += int(breaks[0]) if len(breaks) else piece_bytes
+        last = min(last, len(data))
+        yield first, last
+        first = last
+
+
+def _piece_words(data: np.ndarray, inside: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word; ``text_starts`` also begin a word."""
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    opens[text_starts] = inside[text_starts]
+    at, starts = np.flatnonzero(inside), np.flatnonzero(opens)
+    if not len(starts):
+        return np.empty(0, _U), starts, starts
+    place = at - starts[np.cumsum(opens[at]) - 1]
+    codes = _BYTE_CODES[data[at]] * _powers(int(place.max()) + 1)[place]
+    heads = np.searchsorted(at, starts)
+    return mix(np.add.reduceat(codes, heads)), starts, starts + np.diff(np.append(heads, len(at)))
+
+
+def words_of(texts: pa.Array, word_bytes: np.ndarray, group_bytes: int = GROUP_BYTES, lower: bool = True) -> Iterator[Words]:
+    """The words of a batch of texts, group by group; ASCII capitals are lower-cased unless told otherwise."""
     for first, data, offsets in text_groups(texts, group_bytes):
-        data = _LOWER[data]
+        data = _LOWER[data] if lower else data
         inside = word_bytes[data]
-        opens = inside.copy()
-        opens[1:] &= ~inside[:-1]
         text_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
-        opens[text_starts] = inside[text_starts]
-        at = np.flatnonzero(inside)
-        starts = np.flatnonzero(opens)
-        if len(starts):
-            word_of = np.cumsum(opens[at]) - 1
-            place = at - starts[word_of]
-            codes = _BYTE_CODES[data[at]] * _powers(int(place.max()) + 1)[place]
-            heads = np.searchsorted(at, starts)
-            hashes = mix(np.add.reduceat(codes, heads))
-            ends = starts + np.diff(np.append(heads, len(at)))
-        else:
-            hashes, ends = np.empty(0, _U), starts
+        parts = [(np.empty(0, _U), np.empty(0, np.int64), np.empty(0, np.int64))]
+        for a, b in _pieces(data, inside, group_bytes):
+            own = text_starts[np.searchsorted(text_starts, a) : np.searchsorted(text_starts, b)] - a
+            hashes, starts, ends = _piece_words(data[a:b], inside[a:b], own)
+            parts.append((hashes, starts + a, ends + a))
+        hashes, starts, ends = (np.concatenate(x) for x in zip(*parts, strict=True))
         yield Words(first, data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
