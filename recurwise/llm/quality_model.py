@@ -83,22 +83,36 @@ def text_measures(texts: pa.Array) -> np.ndarray:
     return np.array(rows, float).reshape(-1, len(MEASURES))
 
 
-def _tree(slope: np.ndarray, weight: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
-    """Values of a tree over a table of bins, and how much it gains; each cut goes through the bins of one axis."""
-    best = (0.0, 0, 0)
-    gain = lambda s, w: s**2 / (w + SHRINKAGE)
-    whole = gain(slope.sum(), weight.sum())
-    for axis in range(slope.ndim if depth else 0):
-        others = tuple(a for a in range(slope.ndim) if a != axis)
-        s, w = slope.sum(axis=others).cumsum(), weight.sum(axis=others).cumsum()
-        gains = gain(s[:-1], w[:-1]) + gain(s[-1] - s[:-1], w[-1] - w[:-1]) - whole
-        if len(gains) and gains.max() > best[0] + 1e-9:
-            best = (gains.max(), axis, int(gains.argmax()) + 1)
-    if not best[0]:
-        return np.full(slope.shape, -slope.sum() / (weight.sum() + SHRINKAGE)), whole
-    _, axis, cut = best
-    parts = [_tree(s, w, depth - 1) for s, w in zip(np.split(slope, [cut], axis), np.split(weight, [cut], axis), strict=True)]
-    return np.concatenate([p[0] for p in parts], axis), parts[0][1] + parts[1][1]
+def _gain(slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """How much a leaf with these sums lowers the error."""
+    return slope**2 / (weight + SHRINKAGE)
+
+
+def _tree(slope: np.ndarray, weight: np.ndarray, depth: int = DEPTH) -> np.ndarray:
+    """Values of a small tree over the bins of one measure."""
+    s, w = slope.cumsum(), weight.cumsum()
+    gains = _gain(s[:-1], w[:-1]) + _gain(s[-1] - s[:-1], w[-1] - w[:-1])
+    if not depth or not len(gains) or gains.max() <= _gain(s[-1], w[-1]) + 1e-9:
+        return np.full(len(slope), -s[-1] / (w[-1] + SHRINKAGE))
+    cut = int(gains.argmax()) + 1
+    return np.concatenate([_tree(slope[:cut], weight[:cut], depth - 1), _tree(slope[cut:], weight[cut:], depth - 1)])
+
+
+def _quarters(table: np.ndarray) -> np.ndarray:
+    """Sums of the four parts into which each cut through both axes divides a table."""
+    s = table.cumsum(axis=0).cumsum(axis=1)
+    low, left, top = s[:-1, :-1], s[-1:, :-1], s[:-1, -1:]
+    return np.stack([low, top - low, left - low, s[-1, -1] - left - top + low])
+
+
+def _pair_tree(slope: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
+    """Values of the best four-leaf tree that cuts both measures of a pair once, and how much it gains."""
+    s, w = _quarters(slope), _quarters(weight)
+    gains = _gain(s, w).sum(axis=0)
+    i, j = np.unravel_index(gains.argmax(), gains.shape)
+    leaves = (-s[:, i, j] / (w[:, i, j] + SHRINKAGE)).reshape(2, 2)
+    side = np.arange(PAIR_BINS)
+    return leaves[np.ix_((side > i).astype(int), (side > j).astype(int))], gains[i, j]
 
 
 @dataclass
@@ -145,12 +159,12 @@ def fit(measures: np.ndarray, good: np.ndarray) -> QualityModel:
         for _ in range(ROUNDS):
             for term in terms:
                 slope, weight, cells = histograms(term)
-                values = LEARNING_RATE * _tree(slope, weight, DEPTH)[0]
+                values = LEARNING_RATE * (_tree(slope, weight) if len(term) == 1 else _pair_tree(slope, weight)[0])
                 model.tables[term] = model.tables.get(term, 0) + values
                 total[:] += values[cells]
 
     boost([(m,) for m in range(len(MEASURES))])
-    gains = {pair: _tree(*histograms(pair)[:2], DEPTH)[1] for pair in combinations(range(len(MEASURES)), 2)}
+    gains = {pair: _pair_tree(*histograms(pair)[:2])[1] for pair in combinations(range(len(MEASURES)), 2)}
     boost(sorted(gains, key=gains.get, reverse=True)[:PAIRS])
     return model
 
