@@ -14,9 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recurwise.operators import (approx, billing, cohorts, maintenance, marts, quality, reports,
-                                 risk_model, star)
-from recurwise.plans import billing_runs, incremental, ingest, refresh, validation
+from recurwise.operators import (approx, billing, charge_review, cohorts, history, maintenance, marts,
+                                 people, quality, reports, risk_model, star, value)
+from recurwise.plans import billing_runs, incremental, ingest, published, refresh, validation
 from recurwise.session import new_work_dir
 from recurwise.streaming import ingest as stream_ingest
 from recurwise.streaming import marts as stream_marts
@@ -414,6 +414,107 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date = EXP
     return refresh.refresh_warehouse(spark, _sources(_tables(spark, tables_dir)), root, as_of)
 
 
+def published_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = EXPORT_DAY,
+                      root: str | None = None) -> DataFrame:
+    """The eight standard reports as one table of figures, all read from the
+    newest run published under ``root``; without ``root``, a run is published first."""
+    if root is None:
+        root = new_work_dir(spark, "warehouse")
+        warehouse_refresh(spark, tables_dir, as_of, root)
+    return published.published_reports(Warehouse(spark, root), as_of)
+
+
+# Plan and status changes -------------------------------------------------
+
+FIRST_MONTH, LAST_MONTH = dt.date(2025, 10, 1), dt.date(2026, 7, 1)
+
+
+def _history(t: SourceTables) -> DataFrame:
+    return history.subscription_history(t.subscriptions, t.subscription_changes)
+
+
+def subscription_history_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The periods in which each subscription's plan and status stayed the
+    same, written to the warehouse under ``root``."""
+    wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
+    return wh.replace_table("subscription_history", _history(_tables(spark, tables_dir)))
+
+
+def recurring_revenue_bridge(spark: SparkSession, tables_dir: str, first_month: dt.date = FIRST_MONTH,
+                             last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """New, returned, expanded, contracted and lost recurring revenue per month."""
+    t = _tables(spark, tables_dir)
+    return history.recurring_revenue_bridge(_history(t), t.subscriptions, star.dim_plans(spark, t.plans),
+                                            first_month, last_month)
+
+
+def plan_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly movement of paying subscriptions between plans."""
+    t = _tables(spark, tables_dir)
+    return history.plan_mix_shift(t.payments, t.subscriptions, t.subscription_changes)
+
+
+def plan_change_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly invoice for charges at the price of a plan since changed."""
+    t = _tables(spark, tables_dir)
+    return history.plan_change_settlement(t.payments, t.subscriptions, t.subscription_changes,
+                                          star.dim_plans(spark, t.plans))
+
+
+# Persons -----------------------------------------------------------------
+
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind each account, by shared e-mail addresses."""
+    return people.linked_accounts(_tables(spark, tables_dir).users)
+
+
+def customer_periods_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The periods in which each person was a customer, written to the
+    warehouse under ``root``."""
+    t = _tables(spark, tables_dir)
+    wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
+    periods = people.customer_periods(people.linked_accounts(t.users), t.subscriptions, _history(t))
+    return wh.replace_table("customer_periods", periods)
+
+
+# Charge review and customer value ----------------------------------------
+
+def missed_charges(spark: SparkSession, tables_dir: str, last_day: dt.date = EXPORT_DAY - dt.timedelta(days=1)) -> DataFrame:
+    """Charges that were due but never attempted."""
+    t = _tables(spark, tables_dir)
+    return charge_review.missed_charges(t.subscriptions, t.payments, star.dim_plans(spark, t.plans), last_day)
+
+
+def charges_after_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected renewals that fell due after the customer asked to leave."""
+    t = _tables(spark, tables_dir)
+    return charge_review.charges_after_cancellation(t.payments, t.subscriptions, t.cancellations)
+
+
+def channel_value_matured(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Early net revenue per acquired user, by signup month and channel."""
+    t = _tables(spark, tables_dir)
+    return value.channel_value_matured(t.users, t.subscriptions, t.payments, days)
+
+
+def plan_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected net revenue of a subscription by age, per plan."""
+    t = _tables(spark, tables_dir)
+    return value.plan_lifetime_value(t.payments, t.subscriptions)
+
+
+def revenue_recognition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue billed, earned and deferred per month and plan."""
+    t = _tables(spark, tables_dir)
+    return value.revenue_recognition(t.payments, t.subscriptions)
+
+
+def revenue_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that the daily refreshes showed for each day's revenue."""
+    t = _tables(spark, tables_dir)
+    return value.revenue_revision_history(t.payments, t.subscriptions)
+
+
 # Streams -----------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str):

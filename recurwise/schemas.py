@@ -56,6 +56,15 @@ CHARGE_OUTCOMES = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+SUBSCRIPTION_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("subscription_id", T.LongType()),
+    T.StructField("effective_date", T.DateType()),
+    T.StructField("plan_type", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("recorded_at", T.TimestampNTZType()),
+])
+
 SOURCE_SCHEMAS = {
     "users": USERS,
     "subscriptions": SUBSCRIPTIONS,
@@ -63,6 +72,7 @@ SOURCE_SCHEMAS = {
     "plans": PLANS,
     "cancellations": CANCELLATIONS,
     "charge_outcomes": CHARGE_OUTCOMES,
+    "subscription_changes": SUBSCRIPTION_CHANGES,
 }
 
 # The standard price list the warehouse seeds into dim_plans: plan name and

@@ -10,7 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["users", "subscriptions", "payments", "plans", "cancellations", "charge_outcomes"]
+TABLES = ["users", "subscriptions", "payments", "plans", "cancellations", "charge_outcomes",
+          "subscription_changes"]
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,8 @@ import re
 import pytest
 
 from recurwise import jobs
-from recurwise.operators import billing, cohorts, maintenance, marts, quality, reports, star
+from recurwise.operators import (billing, charge_review, cohorts, history, maintenance, marts, quality, reports,
+                                 star, value)
 from recurwise.plans import billing_runs, ingest, refresh
 from tests.conftest import duck_for
 from tests.helpers import collect, normalise, same_rows, sql_rows
@@ -69,6 +70,16 @@ CASES = [
     (jobs.star_schema_build, refresh.STAR_SCHEMA_BUILD_SQL),
     (jobs.marts_build, refresh.MARTS_BUILD_SQL),
     (jobs.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL),
+    (jobs.subscription_history_build, history.SUBSCRIPTION_HISTORY_SQL),
+    (jobs.recurring_revenue_bridge, history.RECURRING_REVENUE_BRIDGE_SQL),
+    (jobs.plan_mix_shift, history.PLAN_MIX_SHIFT_SQL),
+    (jobs.plan_change_settlement, history.PLAN_CHANGE_SETTLEMENT_SQL),
+    (jobs.missed_charges, charge_review.MISSED_CHARGES_SQL),
+    (jobs.charges_after_cancellation, charge_review.CHARGES_AFTER_CANCELLATION_SQL),
+    (jobs.channel_value_matured, value.CHANNEL_VALUE_MATURED_SQL),
+    (jobs.plan_lifetime_value, value.PLAN_LIFETIME_VALUE_SQL),
+    (jobs.revenue_recognition, value.REVENUE_RECOGNITION_SQL),
+    (jobs.revenue_revision_history, value.REVENUE_REVISION_HISTORY_SQL),
     (jobs.streaming_mrr_daily, marts.MART_MRR_DAILY_SQL),
     (jobs.streaming_revenue_by_country, marts.MART_REVENUE_BY_COUNTRY_SQL),
     (jobs.streaming_daily_activity, billing.DAILY_ACTIVITY_SQL),
