@@ -31,10 +31,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurwise.llm.bloom import bloom_filter, possible_hits
-from recurwise.llm.components import connected_components
 from recurwise.llm.rewriting import drop_rows
 from recurwise.llm.tables import cut_lineage, row_key
 from recurwise.llm.words import SPACED, mix, sequence_hash, words_of
+from recurwise.operators.components import connected_components
+from recurwise.operators.joins import join_splitting_hot_keys
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -44,6 +45,8 @@ SMALL_SET = 128
 SMALL_CELL = 6
 #: Documents of a large cell are compared in blocks of about so many with as many others.
 BLOCK_DOCS = 2048
+#: Sets with so many copies, and groups with so many sets, are joined where their rows lie.
+HOT_ROWS = 1000
 
 _U = np.uint64
 
@@ -154,9 +157,9 @@ def shared_cells(sketched: DataFrame) -> DataFrame:
     sets = sketched.where("cells is not null")
     cells = sets.select("set_id", "n_shingles", F.posexplode("cells").alias("at", "cell"))
     cells = cells.select("set_id", "cell", ((F.col("n_shingles") <= SMALL_SET) & (F.col("at") < F.col("n_shingles"))).alias("single"))
-    cell = Window.partitionBy("cell")
-    several = cells.withColumn("lo", F.min("set_id").over(cell)).withColumn("hi", F.max("set_id").over(cell)).where("lo <> hi")
-    shared = cut_lineage(several.select("cell", "set_id", "single").distinct())
+    several = cut_lineage(cells.groupBy("cell").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo <> hi").select("cell"))
+    held = possible_hits(cells, "cell", bloom_filter(several, "cell")).distinct()
+    shared = cut_lineage(held.join(several, "cell"))
     shared = shared.join(shared.groupBy("cell").agg(F.count("*").alias("members")), "cell")
     sizes = sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first(F.size("cells")).alias("n_cells"))
     own = Window.partitionBy("set_id")
@@ -216,8 +219,7 @@ def sketch_filter(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
 
 def set_texts(docs: DataFrame, sketched: DataFrame, wanted: DataFrame) -> DataFrame:
     """(set_id, text) with one document's text for each wanted set; a Bloom filter keeps other texts out of the shuffle."""
-    chosen = sketched.join(wanted, "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    chosen = cut_lineage(chosen)
+    chosen = cut_lineage(sketched.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key")).join(wanted, "set_id"))
     texts = possible_hits(docs.select(row_key().alias("row_key"), "text"), "row_key", bloom_filter(chosen, "row_key"))
     return texts.join(chosen, "row_key").groupBy("set_id").agg(F.first("text").alias("text"))
 
@@ -256,7 +258,7 @@ def _compare_block(block: pd.DataFrame, spanning: bool) -> pd.DataFrame:
             x = joined[x]
         return x
 
-    pairs, lengths = [], block["bits"].str.len()
+    found, lengths = [np.empty((0, 2), np.int64)], block["bits"].str.len()
     for size in sorted(set(lengths)):
         # Similar sets have sketches of the same length, or one is twice as long.
         near = block[lengths.isin([size, 2 * size])]
@@ -265,14 +267,16 @@ def _compare_block(block: pd.DataFrame, spanning: bool) -> pd.DataFrame:
         for q in np.flatnonzero(near["query"].to_numpy()):
             t = held[(part[held] != part[q]) & (short[held] | short[q]) & (np.minimum(n[held], n[q]) >= SIMILARITY * np.maximum(n[held], n[q]))]
             t = t[np.bitwise_count(bits[t] ^ bits[q]).sum(axis=1) <= _most_different(n[t] + n[q])]
-            for other in t:
-                if spanning:
+            if spanning:
+                apart = []
+                for other in t:
                     a, b = root(part[q]), root(part[other])
-                    if a == b:
-                        continue
-                    joined[a] = b
-                pairs.append((min(ids[q], ids[other]), max(ids[q], ids[other])))
-    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+                    if a != b:
+                        joined[a] = b
+                        apart.append(other)
+                t = np.array(apart, np.int64)
+            found.append(np.stack([np.minimum(ids[t], ids[q]), np.maximum(ids[t], ids[q])], axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
 def pairs_apart(shared: DataFrame, sketched: DataFrame, components: DataFrame, spanning: bool) -> DataFrame:
@@ -321,10 +325,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         more = verified_links(docs, sketched, pairs)
         if not more.isEmpty():
             components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-    rows = sketched.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rows = rows.select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("group"))
-    first = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))
-    rows = rows.join(first, "group", "left")
+    # Copies come down to one row for each set before sets meet their groups.
+    sets = sketched.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
+    sets = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "lowest", F.coalesce("component", "set_id").alias("group"))
+    first = sets.groupBy("group").agg(F.min("lowest").alias("first_id"))
+    sets = cut_lineage(join_splitting_hot_keys(sets.select("set_id", "group"), first, "group", hot_rows=HOT_ROWS))
+    rows = join_splitting_hot_keys(sketched.select("doc_id", "row_key", "n_shingles", "set_id"), sets, "set_id", "left", hot_rows=HOT_ROWS)
     return rows.select("doc_id", "row_key", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"), "group")
 
 
