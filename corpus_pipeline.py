@@ -6,6 +6,8 @@ next stage reads. All but the last return the columns they were given.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from recurwise.llm.surrogates import replace_personal_data
 from recurwise.llm.tables import cut_lineage, row_key
 from recurwise.session import new_work_dir
 
-SURROGATE_KEY = "corpus-pipeline"
+#: The setting that holds the secret key of surrogates. Without it, every Python process draws its own.
+SURROGATE_KEY = "spark.recurwise.surrogateKey"
+_OWN_KEY = secrets.token_hex(16)
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data; ``n_chars`` follows the new text."""
-    replaced = replace_personal_data(docs, SURROGATE_KEY)
+    replaced = replace_personal_data(docs, spark.conf.get(SURROGATE_KEY, _OWN_KEY))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
         replaced = replaced.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
@@ -49,8 +53,9 @@ def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in the mix, with ``taken``: how many of their words it reads, repeats included."""
     taken = mix_sources(docs).groupBy("row_key").agg(F.max("taken").alias("taken")).where("taken > 0")
-    rows = docs.drop("taken").withColumn("row_key", row_key())
-    return rows.join(taken, "row_key").drop("row_key")
+    names = [c for c in docs.columns if c != "taken"]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc"), row_key().alias("row_key"))
+    return rows.join(taken, "row_key").select(*(F.col("doc").getField(c).alias(c) for c in names), "taken")
 
 
 STAGES = [
