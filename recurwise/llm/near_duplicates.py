@@ -282,25 +282,25 @@ def _compare_block(block: pd.DataFrame, spanning: bool) -> pd.DataFrame:
 def pairs_apart(shared: DataFrame, sketched: DataFrame, components: DataFrame, spanning: bool) -> DataFrame:
     """Pairs (a, b) of sets that share a large cell, may be similar and are in different components.
 
-    In each cell the sets outside the hub's component are the queries. Blocks
-    of queries meet blocks of the cell's sets, so that a task holds a limited
-    number of sketches whatever the size of the cell.
+    Similar sets share many cells, most of them with the same hub. All sets
+    that share a large cell with one hub therefore form a family, in which a
+    pair is compared once. The queries are the sets outside the hub's
+    component. Blocks of queries meet blocks of the family's sets, so that a
+    task holds a limited number of sketches whatever the size of the family.
     """
     part = components.select(F.col("node").alias("set_id"), "component")
     large = shared.where(F.col("members") > SMALL_CELL).join(part, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    hub = F.max(F.struct("popularity", "set_id", "component"))["component"].alias("main")
-    cells = large.groupBy("cell", "members").agg(hub, F.min("component").alias("lo"), F.max("component").alias("hi"), F.bit_xor(F.xxhash64("set_id")).alias("content"))
-    # Cells with the same sets, as the shingles of one phrase, are compared once.
-    cells = cells.where("lo <> hi").groupBy("content", "members", "main").agg(F.min("cell").alias("cell"))
-    rows = cut_lineage(large.select("cell", "set_id", "component").join(cells.select("cell", "members", "main"), "cell"))
-    asking = rows.where("component <> main").groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("query_blocks"))
-    rows = rows.join(asking, "cell").withColumn("blocks", F.ceil(F.col("members") / BLOCK_DOCS)).join(set_bits(sketched), "set_id")
+    cells = large.groupBy("cell").agg(F.max(F.struct("popularity", "set_id", "component")).alias("top"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    cells = cells.where("lo <> hi").select("cell", F.col("top.set_id").alias("hub"), F.col("top.component").alias("main"))
+    rows = cut_lineage(large.select("cell", "set_id", "component").join(cells, "cell").select("hub", "main", "set_id", "component").distinct())
+    sizes = rows.groupBy("hub").agg(F.ceil(F.count_if(F.col("component") != F.col("main")) / BLOCK_DOCS).alias("query_blocks"), F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
+    rows = rows.join(sizes.where("query_blocks > 0"), "hub").join(set_bits(sketched), "set_id")
     dealt = lambda blocks: F.pmod(F.xxhash64("set_id"), blocks)
     each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
     sides = ["set_id", "component", "n", "bits"]
-    queries = rows.where("component <> main").select("cell", dealt("query_blocks").alias("x"), each("blocks").alias("y"), *sides, F.lit(True).alias("query"))
-    others = rows.select("cell", each("query_blocks").alias("x"), dealt("blocks").alias("y"), *sides, F.lit(False).alias("query"))
-    return queries.union(others).groupBy("cell", "x", "y").applyInPandas(lambda block: _compare_block(block, spanning), "a long, b long").distinct()
+    queries = rows.where("component <> main").select("hub", dealt("query_blocks").alias("x"), each("blocks").alias("y"), *sides, F.lit(True).alias("query"))
+    others = rows.select("hub", each("query_blocks").alias("x"), dealt("blocks").alias("y"), *sides, F.lit(False).alias("query"))
+    return queries.union(others).groupBy("hub", "x", "y").applyInPandas(lambda block: _compare_block(block, spanning), "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
