@@ -3,8 +3,10 @@
 Every document is measured against two kinds of rules. Hard rules reject it:
 too few words, or too large a share of text that repeats itself. Soft rules
 are weaker signs (many symbols, repeated lines, odd word lengths) that clean
-documents break now and then. They count only on hosts where breaking rules is
-the habit: there a document that breaks a soft rule is rejected too.
+documents show now and then. How strong they must be to reject a document
+depends on its host: the share of its documents that break rules gives the odds
+before reading, and every sign raises them. A document goes if it is then more
+likely bad than good.
 
 A host's failure rate is shrunk towards that of all hosts by a beta prior
 fitted to their rates, so that a few bad documents don't condemn a small host.
@@ -29,8 +31,8 @@ MOST_REPEATED_PERCENT = 30
 MOST_SYMBOLS_PER_WORD = 0.5
 MOST_REPEATED_LINES = 0.3
 WORD_CHARS = (2, 20)
-#: A host with a larger shrunk share of failing documents is a bad host.
-BAD_HOST_RATE = 0.5
+#: What signs add to the log-odds that a document is bad: a symbol per word, repeats of all lines, odd word lengths.
+SYMBOL_WEIGHT, LINE_WEIGHT, LENGTH_WEIGHT = 2.5, 2.0, 0.5
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,6 +50,13 @@ def repeated_words(windows: Column) -> Column:
     return F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(0).alias("until")), step, lambda a: a["n"])
 
 
+def _pair_hashes(hashes: Column, apart: int) -> Column:
+    """Each hash joined with the one so many places on; the last ones, which have no partner, are left out."""
+    later = lambda a: F.slice(a, F.lit(apart + 1), F.greatest(F.size(a) - apart, F.lit(0)))
+    both = lambda a: F.zip_with(a, later(a), lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y)))
+    return F.filter(_with(hashes, both), lambda h: h.isNotNull())
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """Per document row: doc_id, row_key, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_lines."""
     text = F.coalesce("text", F.lit(""))
@@ -59,8 +68,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.length(F.translate("text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
     )
-    starts = F.when(F.size("words") >= WINDOW_WORDS, F.sequence(F.lit(1), F.size("words") - WINDOW_WORDS + 1)).otherwise(F.array().cast("array<int>"))
-    rows = rows.withColumn("windows", F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, F.lit(WINDOW_WORDS)))))
+    # Hashes of pairs of words, then of pairs of pairs, then of eight words.
+    windows = _pair_hashes(_pair_hashes(_pair_hashes(F.col("words"), 1), 2), 4)
+    rows = rows.withColumn("windows", windows)
     some_repeat = F.size(F.array_distinct("windows")) < F.size("windows")
     return rows.select(
         "doc_id", "row_key", "source", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
@@ -94,10 +104,13 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     hard = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     chars = F.col("word_chars") / F.greatest("n_words", F.lit(1))
     soft = (F.col("n_symbols") > MOST_SYMBOLS_PER_WORD * F.col("n_words")) | (F.col("n_dup_lines") > MOST_REPEATED_LINES * F.col("n_lines")) | ~chars.between(*WORD_CHARS)
-    judged = cut_lineage(measured.withColumn("base_failed", hard).withColumn("soft_failed", soft).withColumn("failed", hard | soft))
+    words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
+    signs = SYMBOL_WEIGHT * F.col("n_symbols") / words + LINE_WEIGHT * F.col("n_dup_lines") / lines + F.when(chars.between(*WORD_CHARS), 0.0).otherwise(LENGTH_WEIGHT)
+    judged = cut_lineage(measured.withColumns({"base_failed": hard, "soft_failed": soft, "failed": hard | soft, "signs": signs}))
     hosts = host_rates(judged).withColumnRenamed("source", "host")
     judged = judged.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left")
-    kept = ~F.col("base_failed") & ~(F.col("soft_failed") & (F.col("host_rate") > BAD_HOST_RATE))
+    host_odds = F.log(F.col("host_rate") / F.greatest(1 - F.col("host_rate"), F.lit(1e-9)))
+    kept = ~F.col("base_failed") & ~(F.col("soft_failed") & F.coalesce(host_odds + F.col("signs") > 0, F.lit(False)))
     return judged.select("doc_id", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "soft_failed", "host_rate")
 
 
