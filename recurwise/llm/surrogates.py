@@ -2,7 +2,9 @@
 
 E-mail addresses, phone and card numbers, IP addresses and titled names are
 found in whole texts. Each gets a surrogate of its own kind: numbers keep
-their layout, names their gender and script, addresses get reserved domains.
+their layout, names their gender and script, addresses get reserved domains
+and ranges. In a text, all mentions of a person belong together: after "Mr John
+Smith", a plain "Smith", "Mr Smith" and "Dr Smith" get the same new surname.
 The same person, number or address has the same surrogate in every document
 (coreference), and different ones never share one: a surrogate that another
 entity has, or that is itself someone's real data, is drawn again.
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from recurwise.llm.rewriting import rewrite_texts
 from recurwise.llm.tables import cut_lineage, row_key
 
-#: Titles and the gender they give.
-TITLES = {"Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "господин": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Señora": "f", "госпожа": "f"}
+#: Titles and the gender they give: male, female or none.
+TITLES = {"Dr": "n", "Doctor": "n", "Prof": "n", "Professor": "n", "Docteur": "n", "Doctora": "n", "Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "господин": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Señora": "f", "госпожа": "f"}
 #: Surrogate names by script and gender; surnames have forms for both.
 FIRST_NAMES = {
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Noah Oscar Paul".split(),
@@ -48,7 +50,7 @@ _FOUND = re.compile(
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
     r"|(?<![\w])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
     r"|(?<![\w])(?P<phone>\+\d[\d ().-]{6,18}\d|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w)"
-    rf"|\b(?P<title>{'|'.join(TITLES)})\.? (?P<person>{_NAME}(?: {_NAME})?)"
+    rf"|\b(?P<title>{'|'.join(sorted(TITLES, reverse=True))})\.? (?P<person>{_NAME}(?: {_NAME})?)"
 )
 #: Texts without any of these have no personal data of the kinds above.
 _SIGNS = re.compile(rf"[@0-9]|\b(?:{'|'.join(TITLES)})\b")
@@ -67,20 +69,61 @@ def _matches(text: str) -> Iterator[re.Match]:
             at = m.end()
 
 
+def _persons(text: str, titled: list[tuple[int, int, str, str]]) -> list[Entity]:
+    """All mentions of the persons that are named with a title somewhere in the text, given those: (start, end, gender, name).
+
+    A surname belongs to the person of that name with a compatible title;
+    without a title, to the one named last. Words that the text also has in
+    small letters are no names where they stand alone.
+    """
+    known: dict[str, list[list[str]]] = {}  # surname: [gender, full name] of each person
+    for _, _, gender, name in sorted(titled, key=lambda t: " " not in t[3]):  # full names first
+        surname = name.split(" ")[-1]
+        person = next((p for p in known.get(surname, []) if (" " not in name or p[1] == name) and (gender == "n" or p[0] in (gender, "n"))), None)
+        if person is None:
+            known.setdefault(surname, []).append([gender, name])
+        elif person[0] == "n":
+            person[0] = gender
+    found, last = [], {}
+    names = {start: (end, gender, name) for start, end, gender, name in titled}
+    common = set(re.findall(r"(?<!\w)[^\W\dA-ZÀ-ÖØ-ÞА-Я][\w'’-]+", text))
+    parts = {part for people in known.values() for _, name in people for part in name.split(" ")}
+    done = 0
+    for m in re.finditer(rf"(?<![\w@.]){_NAME}", text):
+        start, end = m.span()
+        if start < done:
+            continue
+        if start in names:
+            end, gender, name = names[start]
+            person = next(p for p in known[name.split(" ")[-1]] if (" " not in name or p[1] == name) and (gender == "n" or p[0] in (gender, "n")))
+            last |= dict.fromkeys(person[1].split(" "), person)
+        elif m[0] in parts and m[0].lower() not in common:
+            person = last.get(m[0]) or next(p for people in known.values() for p in people if m[0] in p[1].split(" "))
+            if text.startswith(person[1], start) and not re.match(r"\w", text[start + len(person[1]) :]):
+                end = start + len(person[1])
+        else:
+            continue
+        found.append((start, end, "person", ":".join(person)))
+        done = end
+    return found
+
+
 def find_entities(text: str) -> list[Entity]:
-    """(start, end, kind, entity) of the personal data in a text; different spellings of one number or address are one entity."""
-    found = []
+    """(start, end, kind, entity) of the personal data in a text; different spellings of one number, address or person are one entity."""
+    found, titled = [], []
     for m in _matches(text) if _SIGNS.search(text) else ():
         kind = m.lastgroup
         value = m[kind]
         if kind == "ip" and any(int(part) > 255 for part in value.split(".")):
             continue
         if kind == "person":
-            entity = TITLES[m["title"]] + ":" + value
+            titled.append((*m.span(kind), TITLES[m["title"]], value))
         else:
-            entity = value.lower() if kind in ("email", "ip") else re.sub(r"[^\d+]", "", value)
-        found.append((*m.span(kind), kind, entity))
-    return found
+            found.append((*m.span(kind), kind, value.lower() if kind in ("email", "ip") else re.sub(r"[^\d+]", "", value)))
+    if titled:
+        taken = {at for start, end, *_ in found for at in range(start, end)}
+        found += [p for p in _persons(text, titled) if p[0] not in taken]
+    return sorted(found)
 
 
 class _Draws:
@@ -103,24 +146,34 @@ def surrogate(secret_key: str, kind: str, entity: str, attempt: int) -> str:
         parts = SURNAMES[script]
         # Later attempts have more surnames, so there are always names left.
         last = "-".join(parts[draw.below(len(parts))] for _ in range(1 + attempt))
-        first = FIRST_NAMES[script, gender]
+        first = [name for (of, g), names in FIRST_NAMES.items() if of == script and gender in (g, "n") for name in names]
         return f"{first[draw.below(len(first))]} {last}" if " " in name or attempt else last
     grown = max(0, attempt + 1 - SAME_SIZE_ATTEMPTS)
     if kind == "ip" and grown:
         return "2001:db8:" + ":".join(f"{draw.below(1 << 16):x}" for _ in range(6))  # reserved for examples
     if kind == "ip":
-        return ".".join(str(draw.below(256)) for _ in range(4))
+        return ".".join(str(n) for n in (240 + draw.below(15), *(draw.below(256) for _ in range(3))))  # never given to anyone
     if kind == "email":
         user = entity.split("@")[0]
         letters = lambda n: "".join(chr(97 + draw.below(26)) for _ in range(n))
         fresh = "".join(str(draw.below(10)) if c.isdigit() else letters(1) if c.isalpha() else c for c in user[:40])
         return f"{fresh}{letters(attempt + 2)}@{letters(5)}.example.org"
     keep = 2 if entity.startswith("+") else 1  # the country code or the card's issuer
-    return entity[:keep] + "".join(str(draw.below(10)) for _ in range(len(entity) - keep + grown))
+    fresh = entity[:keep] + "".join(str(draw.below(10)) for _ in range(len(entity) - keep + grown))
+    return fresh[:-1] + check_digit(fresh[:-1]) if kind == "card" else fresh
+
+
+def check_digit(number: str) -> str:
+    """The last digit that makes a card number pass its checksum: from the right, every other digit counts double."""
+    doubled = sum(sum(divmod(2 * int(c), 10)) for c in number[::-2])
+    return str(-(doubled + sum(int(c) for c in number[-2::-2])) % 10)
 
 
-def written_like(original: str, kind: str, fresh: str) -> str:
-    """A surrogate in the layout and letter case of the text that it replaces."""
+def written_like(original: str, kind: str, fresh: str, entity: str = "") -> str:
+    """A surrogate in the layout and letter case of the text that it replaces; part of a name gets the same part."""
+    name = entity.split(":")[-1]
+    if kind == "person" and " " in name and original != name:
+        fresh = fresh.split(" ")[original == name.split(" ")[-1]]
     if kind in ("phone", "card"):
         digits = iter(fresh.lstrip("+"))
         return "".join(next(digits) if c.isdigit() else c for c in original) + "".join(digits)
@@ -160,7 +213,7 @@ def _swap(text: str, swaps: list[dict]) -> tuple[str, int]:
     fresh = {(s["kind"], s["entity"]): s["fresh"] for s in swaps}
     parts, done, entities = [], 0, find_entities(text)
     for start, end, kind, entity in entities:
-        parts += text[done:start], written_like(text[start:end], kind, fresh[kind, entity])
+        parts += text[done:start], written_like(text[start:end], kind, fresh[kind, entity], entity)
         done = end
     return "".join(parts) + text[done:], len(entities)
 

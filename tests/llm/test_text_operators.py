@@ -5,6 +5,7 @@ extra columns with clashing names. All credentials and personal data are made up
 """
 
 import collections
+import hashlib
 import random
 import re
 
@@ -108,6 +109,26 @@ def test_contamination_counts_words_in_windows(spark, docs, texts, no_docs):
     assert decontamination.contamination(no_docs, benchmark).count() == 0
 
 
+def test_contamination_equals_brute_force(spark):
+    rng = random.Random(8)
+    vocabulary = "a b c d e f g".split()
+    items = [(str(i), " ".join(rng.choices(vocabulary, k=rng.choice([1, 3, 5, 7, 9, 10, 14, 30])))) for i in range(40)]
+    texts = [" ".join([*rng.choices(vocabulary, k=rng.randrange(60)), *rng.choice(items)[1].split()[rng.randrange(3) :], *rng.choices(vocabulary, k=9)]) for _ in range(150)]
+    want = {}
+    for doc, text in enumerate(texts):
+        w, hit, found = text.split(), set(), set()
+        for item, other in items:
+            o = other.split()
+            size = min(10, len(o))
+            windows = {tuple(o[i : i + size]) for i in range(len(o) - size + 1)}
+            at = [i for i in range(len(w) - size + 1) if tuple(w[i : i + size]) in windows]
+            hit |= {i + k for i in at for k in range(size)}
+            found |= {item} if at else set()
+        want[doc] = (len(w), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest())
+    got = decontamination.contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["n_items"], r["items_sha256"]) for r in got.collect()} == want
+
+
 def test_repeated_passages_are_cut_once(docs, texts, no_docs):
     rows = passages.remove_repeated_passages(docs)
     assert rows.columns == [*docs.columns, "n_removed"]
@@ -183,6 +204,26 @@ def test_surrogates_keep_identity_and_layout(spark, docs, no_docs):
     assert surrogates.replace_personal_data(no_docs, "k").count() == 0
 
 
+def test_mentions_of_a_person_get_one_surrogate(spark):
+    # Made-up persons: full name, surname with and without titles, a first name, and two people who share a surname.
+    texts = ["Mr John Smith called. Smith said that Mr Smith and Dr Smith agree. John left.", "Frau Schmidt met Herr Schmidt. Schmidt nodded.", "Mrs May Hill may go. May I?", "Smith"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in surrogates.replace_personal_data(df, "k").orderBy("doc_id").collect()]
+    m = re.fullmatch(r"Mr (\S+) (\S+) called\. (\S+) said that Mr (\S+) and Dr (\S+) agree\. (\S+) left\.", got[0])
+    assert len({m[i] for i in (2, 3, 4, 5)}) == 1 and m[1] == m[6] and not {"John", "Smith"} & set(m.groups())
+    m = re.fullmatch(r"Frau (.+) met Herr (.+)\. (.+) nodded\.", got[1])
+    assert m[1] != m[2] == m[3] and re.fullmatch(r"Mrs \S+ \S+ may go\. May I\?", got[2]) and got[3] == "Smith"
+
+
+def test_surrogate_numbers_are_reserved_or_pass_their_checksum():
+    # Made-up numbers; the first is a well-known test card.
+    assert surrogates.check_digit("411111111111111") == "1"
+    for i in range(50):
+        card = surrogates.surrogate("k", "card", f"41111111111{i:05}", i % 6)
+        assert surrogates.check_digit(card[:-1]) == card[-1]
+        assert 240 <= int(surrogates.surrogate("k", "ip", f"10.0.0.{i}", 0).split(".")[0]) < 255
+
+
 def test_many_surrogates_stay_distinct(spark):
     entities = spark.createDataFrame([("person", f"m:Name{i}") for i in range(200)], "kind string, entity string")
     got = surrogates.assign_surrogates(entities, "k")
