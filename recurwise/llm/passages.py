@@ -1,8 +1,9 @@
 """Repeated passages removed from texts, found by content-defined chunking.
 
 Texts are cut into chunks wherever a gear hash of the last 32 bytes has a
-certain pattern. Cuts depend on nearby text alone, so a passage that is
-repeated elsewhere has the same chunks there, whatever was inserted before it.
+certain pattern. The hash starts afresh with each text, so cuts depend on nearby
+text alone, and a passage that is repeated elsewhere has the same chunks there,
+whatever was inserted before it and in whatever order texts are read.
 Chunks are compared by digest. The first occurrence of a chunk stays; later
 ones go where they form a passage of some length, for single short chunks
 also repeat by chance.
@@ -31,11 +32,12 @@ _GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, 256, dtype=np
 _CUT = np.uint32(2**32 // CHUNK_BYTES)
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling gear hash after each byte: every step doubles it and adds the byte's code, modulo 2**32."""
+def gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The rolling gear hash after each byte of its text: every step doubles it and adds the byte's code, modulo 2**32."""
     rolled = _GEAR[data]
+    place = np.minimum(np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets)), 32).astype(np.int8)
     for span in (1, 2, 4, 8, 16):  # hashes of the last 2, 4, ... 32 bytes
-        earlier = rolled[:-span] << np.uint32(span)
+        earlier = (rolled[:-span] << np.uint32(span)) * (place[span:] >= span)
         rolled = rolled.copy()
         rolled[span:] += earlier
     return rolled
@@ -43,7 +45,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where chunks start in a group of texts; never within a character."""
-    cuts = np.flatnonzero(gear_hashes(data)[:-1] < _CUT) + 1
+    cuts = np.flatnonzero(gear_hashes(data, offsets)[:-1] < _CUT) + 1
     cuts = cuts[(data[cuts] & 0xC0) != 0x80]
     return np.unique(np.concatenate([cuts, offsets[:-1][offsets[:-1] < offsets[1:]]]))
 

@@ -52,9 +52,8 @@ def repeated_words(windows: Column) -> Column:
 
 def _pair_hashes(hashes: Column, apart: int) -> Column:
     """Each hash joined with the one so many places on; the last ones, which have no partner, are left out."""
-    later = lambda a: F.slice(a, F.lit(apart + 1), F.greatest(F.size(a) - apart, F.lit(0)))
-    both = lambda a: F.zip_with(a, later(a), lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y)))
-    return F.filter(_with(hashes, both), lambda h: h.isNotNull())
+    left = lambda a: F.greatest(F.size(a) - apart, F.lit(0))
+    return _with(hashes, lambda a: F.zip_with(F.slice(a, F.lit(1), left(a)), F.slice(a, F.lit(apart + 1), left(a)), lambda x, y: F.xxhash64(x, y)))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:

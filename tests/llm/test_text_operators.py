@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from recurwise.llm import decontamination, near_duplicates, passages, quality_rules, secrets, source_mix, surrogates, toxicity, url_rules
@@ -138,6 +139,26 @@ def test_repeated_passages_are_cut_once(docs, texts, no_docs):
     assert passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_copies_become_empty_in_any_order(spark):
+    texts = [" ".join(words(40 + i, 700 + i)) for i in range(30)]
+    rows = [(i, t) for i, t in enumerate([*texts, *texts, *texts[:5]])]
+    first = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [r["text"] for r in sorted(first)] == texts + [""] * 35
+    other = passages.remove_repeated_passages(spark.createDataFrame(random.Random(1).sample(rows, len(rows)), "doc_id long, text string").repartition(3)).collect()
+    assert sorted(first) == sorted(other)
+
+
+def test_chunks_hash_the_last_bytes_of_their_own_text():
+    data = np.frombuffer("".join(" ".join(words(30, i)) for i in range(3)).encode(), np.uint8)
+    offsets = np.array([0, 50, 50, 71, len(data)])
+    got = passages.gear_hashes(data, offsets)
+    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+        rolled = 0
+        for i in range(a, b):
+            rolled = (rolled * 2 + int(passages._GEAR[data[i]])) % 2**32
+            assert got[i] == rolled
+
+
 def test_quality_measures_and_host_verdicts(spark, docs, no_docs):
     good, bad = " ".join(words(30, 1)), " ".join(w + " # $ %" for w in words(30, 2))
     host = [(i, bad, "bad") for i in range(30)] + [(30, good, "bad"), (31, bad, "fine"), *((40 + i, good, "fine") for i in range(30)), (90, "a b c d e f g h " * 9, None)]
