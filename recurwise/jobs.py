@@ -517,9 +517,13 @@ def revenue_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams -----------------------------------------------------------------
 
-def _stream_of(spark: SparkSession, tables_dir: str, name: str):
+def _stream_path(tables_dir: str, name: str) -> str:
     # The braces make the path a pattern, which matches a table stored as one file and one stored as a folder.
-    return stream_marts.file_stream(spark, f"{tables_dir}/{{{name}}}.parquet", name)
+    return f"{tables_dir}/{{{name}}}.parquet"
+
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return stream_marts.file_stream(spark, _stream_path(tables_dir, name), name)
 
 
 def streaming_mrr_daily(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -561,17 +565,17 @@ def streaming_charge_outcome_ingest(spark: SparkSession, tables_dir: str, now: d
     """Payments appended from the processor outcome stream."""
     t = _tables(spark, tables_dir)
     state_dir = state_dir or new_work_dir(spark, "stream-ingest")
-    q = stream_ingest.start_charge_outcome_ingest(
-        spark, _stream_of(spark, tables_dir, "charge_outcomes"), t.payments, state_dir, now)
-    q.awaitTermination()
+    for query in stream_ingest.start_charge_outcome_ingest(
+            spark, _stream_of(spark, tables_dir, "charge_outcomes"), t.payments, state_dir, now):
+        query.awaitTermination()
     return stream_ingest.read_ingested(spark, state_dir)
 
 
 def incremental_mrr_daily(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
     """The daily revenue mart kept under ``state_dir``, refreshed from the
-    payments not processed by earlier runs; run it after every load."""
-    t = _tables(spark, tables_dir)
-    return incremental.refresh_mrr_daily(spark, t.payments, t.subscriptions, state_dir)
+    payments files that arrived since the last run; run it after every load."""
+    return incremental.refresh_mrr_daily(spark, _stream_path(tables_dir, "payments"),
+                                         _tables(spark, tables_dir).subscriptions, state_dir)
 
 
 # Approximate marts -------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -170,22 +171,24 @@ def daily_activity(users: DataFrame, subscriptions: DataFrame, payments: DataFra
     attempts (failures included), each a distinct count of ids, so repeated
     rows never inflate it. Days with no activity have no row.
 
-    The four sources are tagged and unioned, reduced to distinct (date,
-    kind, id) with map-side partial aggregation, then counted per day.
+    The sources are tagged and unioned, reduced to distinct (date, kind, id)
+    with map-side partial aggregation, then counted per day.
     """
-    events = (
-        users.select(F.col("signup_date").alias("date"), F.lit("u").alias("kind"),
-                     F.col("user_id").alias("id"))
-        .unionByName(subscriptions.select(F.col("start_date").alias("date"), F.lit("s").alias("kind"),
-                                          F.col("subscription_id").alias("id")))
-        .unionByName((cancellations_from if cancellations_from is not None else subscriptions)
-                     .select(F.col("cancelled_at").alias("date"), F.lit("c").alias("kind"),
-                             F.col("subscription_id").alias("id")))
-        .unionByName(payments.select(F.col("payment_date").alias("date"), F.lit("p").alias("kind"),
-                                     F.col("payment_id").alias("id")))
-        .where(F.col("date").isNotNull() & F.col("id").isNotNull())
-    )
-    return activity_counts(events.distinct())
+    return activity_counts(activity_events(users, subscriptions, payments, cancellations_from).distinct())
+
+
+def activity_events(users: DataFrame, subscriptions: DataFrame, payments: DataFrame,
+                    cancellations_from: DataFrame | None = None) -> DataFrame:
+    """Signups, starts, cancellations and payment attempts as (date, kind, id)
+    rows; rows without a date or id are left out."""
+    sources = [(users, "signup_date", "u", "user_id"),
+               (subscriptions, "start_date", "s", "subscription_id"),
+               (cancellations_from if cancellations_from is not None else subscriptions,
+                "cancelled_at", "c", "subscription_id"),
+               (payments, "payment_date", "p", "payment_id")]
+    tagged = [rows.select(F.col(date).alias("date"), F.lit(kind).alias("kind"), F.col(key).alias("id"))
+              for rows, date, kind, key in sources]
+    return reduce(DataFrame.unionByName, tagged).where(F.col("date").isNotNull() & F.col("id").isNotNull())
 
 
 def activity_counts(distinct_events: DataFrame) -> DataFrame:

@@ -20,12 +20,13 @@ from recurwise.functions import days_between, month_start, net_amount, pct_half_
 from recurwise.operators.star import dim_users
 
 
-def successful_payments(payments: DataFrame) -> DataFrame:
+def successful_payments(payments: DataFrame, *others: str) -> DataFrame:
     """Payments with status exactly 'success' (refunds included) and a
-    subscription id, with their signed ``net_amount``."""
+    subscription id, with their signed ``net_amount`` and the columns
+    ``others``."""
     return (payments
             .where((F.col("status") == "success") & F.col("subscription_id").isNotNull())
-            .select("subscription_id", "payment_date", net_amount().alias("net_amount")))
+            .select("subscription_id", "payment_date", net_amount().alias("net_amount"), *others))
 
 
 def paid_per_subscription(payments: DataFrame, period: str = "day") -> DataFrame:

@@ -1,39 +1,24 @@
 """Refreshing the daily revenue mart from newly loaded payments only.
 
-Each run takes the payments not processed by an earlier committed run
-(whatever their insert time: rows with a null or very late ``created_at``
-are picked up too, which a load keyed on insert time would miss), freezes
-them as the run's increment, folds them into the mart by recomputing only
-the months they touch, and commits. The frozen increments of committed runs
-are the record of which payments were processed. A run that stops half-way
-leaves an uncommitted attempt that nothing reads; the next run redoes it.
+Every load of payments arrives as new files in one folder. A refresh runs the
+stream of the daily revenue mart until it has read the files that no earlier
+refresh has read, and then stops. The stream's checkpoint records which files
+were processed, whatever the insert time of their rows, and only the mart rows
+that the new payments change are written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recurwise.streaming.marts import read_mrr_daily, update_mrr_daily
-from recurwise.streaming.partitions import last_committed, new_attempt, read_committed
+from recurwise.streaming.marts import file_stream, read_mrr_daily, start_mrr_daily
 
 
-def refresh_mrr_daily(spark: SparkSession, payments: DataFrame, subscriptions: DataFrame,
+def refresh_mrr_daily(spark: SparkSession, payments_dir: str, subscriptions: DataFrame,
                       state_dir: str) -> DataFrame:
-    """Fold every payment not processed by an earlier run into the daily
-    revenue mart kept under ``state_dir``; returns the mart.
-
-    Repeated rows of one payment id are copies, so they arrive and are
-    processed together and each copy counts, as in the full rebuild.
-    """
-    last = last_committed(spark, state_dir)
-    batch_id = 0 if last is None else last[0] + 1
-    new = payments
-    if last is not None:
-        processed = read_committed(spark, state_dir, "incoming", payments.schema)
-        new = payments.join(processed.select("payment_id").distinct(), "payment_id", "left_anti")
-    attempt = new_attempt()
-    incoming = f"{state_dir}/incoming/batch={batch_id}/attempt={attempt}"
-    new.write.mode("errorifexists").parquet(incoming)
-    new = spark.read.schema(new.schema).parquet(incoming)
-    update_mrr_daily(spark, new, subscriptions, state_dir, batch_id, attempt=attempt)
+    """Fold every new payments file in ``payments_dir`` into the daily revenue
+    mart kept under ``state_dir``; returns the mart. Files must not be changed
+    after they have arrived."""
+    payments = file_stream(spark, payments_dir, "payments")
+    start_mrr_daily(spark, payments, subscriptions, state_dir).awaitTermination()
     return read_mrr_daily(spark, state_dir)

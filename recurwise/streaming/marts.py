@@ -2,13 +2,17 @@
 
 Payments (and for activity also users and subscriptions) arrive as file
 streams in any order and any batch split; subscriptions and users are fixed
-lookups. The revenue marts need distinct counts per group, which a
-streaming aggregation cannot keep, so each micro-batch is reduced to the
-mart's exact grain and the touched months are recomputed (see
-``partitions``); the activity counts are distinct counts per day only, so
-they run on Spark's streaming deduplication and aggregation state. Either
-way, after the whole stream the mart equals the batch-built one, progress
-lives in the stream's checkpoint, and a restart resumes from it.
+lookups. Progress, seen pairs and running totals live in the checkpoint and
+state store of the stream, so a restart resumes where it stopped, and a row is
+never too late to count.
+
+A running aggregation can add amounts but not count distinct subscriptions.
+Each payment therefore enters twice: once with its amount, and once as a payer
+that streaming deduplication lets through only the first time its period
+shows it. Both meet in one aggregation, which emits just the mart rows that a
+batch changed. These are appended with their batch number, and readers take
+the newest version of each row. A batch repeated after a stop appends the same
+values again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -18,13 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recurwise import schemas
+from recurwise.functions import month_start
 from recurwise.operators import billing, marts
-from recurwise.streaming.partitions import (DEFAULT_COMPACT_EVERY, last_committed, new_attempt,
-                                           read_mart, record_commit, refresh_partitions)
+from recurwise.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from recurwise.sources.tables import read_if_present
 
 MRR_SCHEMA = "date date, plan_type string, paying_subscriptions long, daily_revenue long, arpu double"
 COUNTRY_SCHEMA = "country string, month date, revenue long, active_subscriptions long"
-ACTIVITY_COLUMNS = ["date", "new_users", "new_subscriptions", "cancellations", "payment_attempts"]
+ACTIVITY_SCHEMA = ("date date, new_users long, new_subscriptions long, cancellations long, "
+                   "payment_attempts long")
+
+#: Parts into which the payments of one subscription are dealt, so that a busy one doesn't fill one task.
+SLICES = 16
 
 
 def file_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str | None = None,
@@ -40,116 +49,95 @@ def file_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str
     return reader.parquet(source_dir)
 
 
-def merged_pairs(recorded: DataFrame, period: str) -> DataFrame:
-    """Recorded (period, subscription) rows of several batches merged."""
-    return (recorded.groupBy(period, "subscription_id")
-            .agg(F.sum("net").alias("net"), F.sum("rows").alias("rows")))
-
-
-def update_mrr_daily(spark: SparkSession, batch: DataFrame, subscriptions: DataFrame,
-                     state_dir: str, batch_id: int, compact_every: int = DEFAULT_COMPACT_EVERY,
-                     attempt: str | None = None) -> int:
-    """Fold one batch of payments into the daily revenue mart."""
-    reduced = marts.paid_per_subscription(batch, "day")
-    return refresh_partitions(
-        spark, reduced, "date", state_dir, batch_id,
-        lambda recorded: merged_pairs(recorded, "date"),
-        lambda merged: marts.mrr_from_paid(merged, subscriptions), compact_every, attempt)
-
-
-def update_revenue_by_country(spark: SparkSession, batch: DataFrame, subscriptions: DataFrame,
-                              users: DataFrame, state_dir: str, batch_id: int,
-                              compact_every: int = DEFAULT_COMPACT_EVERY) -> int:
-    """Fold one batch of payments into the monthly country mart."""
-    reduced = marts.paid_per_subscription(batch, "month")
-    return refresh_partitions(
-        spark, reduced, "month", state_dir, batch_id,
-        lambda recorded: merged_pairs(recorded, "month"),
-        lambda merged: marts.country_from_paid(merged, subscriptions, users), compact_every)
-
-
-def activity_events(users: DataFrame | None, subscriptions: DataFrame | None,
-                    payments: DataFrame | None) -> DataFrame:
-    """Tagged (date, kind, id) activity events of whichever inputs are given."""
-    parts = []
-    if users is not None:
-        parts.append(users.select(F.col("signup_date").alias("date"), F.lit("u").alias("kind"),
-                                  F.col("user_id").alias("id")))
-    if subscriptions is not None:
-        parts.append(subscriptions.select(F.col("start_date").alias("date"), F.lit("s").alias("kind"),
-                                          F.col("subscription_id").alias("id")))
-        parts.append(subscriptions.select(F.col("cancelled_at").alias("date"), F.lit("c").alias("kind"),
-                                          F.col("subscription_id").alias("id")))
-    if payments is not None:
-        parts.append(payments.select(F.col("payment_date").alias("date"), F.lit("p").alias("kind"),
-                                     F.col("payment_id").alias("id")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("date").isNotNull() & F.col("id").isNotNull())
-
-
-def _run(stream: DataFrame, handler, state_dir: str, trigger: dict | None) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(handler)
-              .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+def _look_up(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``rows`` joined to ``lookup`` on subscription_id: by broadcast if the
+    lookup is small, else with a copy of it for each slice of the rows."""
+    if lookup.limit(DEFAULT_MAX_BROADCAST_ROWS + 1).count() <= DEFAULT_MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), "subscription_id")
+    slices = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))
+    return rows.join(lookup.withColumn("slice", slices), ["subscription_id", "slice"])
+
+
+def _amounts_and_payers(payments: DataFrame, period: str) -> DataFrame:
+    """Successful payments as rows to add up: each payment with ``net`` and
+    ``paid_rows`` 1, and each (period, subscription) once with ``payers`` 1."""
+    date = F.col("payment_date")
+    paid = (marts.successful_payments(payments, "payment_id")
+            .select((date if period == "date" else month_start("payment_date")).alias(period), "subscription_id",
+                    "net_amount", F.pmod("payment_id", F.lit(SLICES)).alias("slice")))
+    amounts = paid.select("*", F.lit(1).alias("paid_rows"), F.lit(0).alias("payers"))
+    first = (paid.dropDuplicates([period, "subscription_id", "slice"])
+             .dropDuplicates([period, "subscription_id"])
+             .withColumn("net_amount", F.lit(0).cast("long")))
+    return amounts.unionByName(first.select("*", F.lit(0).alias("paid_rows"), F.lit(1).alias("payers")))
+
+
+def _keep(totals: DataFrame, state_dir: str, trigger: dict | None) -> StreamingQuery:
+    """Append the rows that each batch changes to ``<state_dir>/mart``, in one
+    file, so that a batch appears as a whole. ``trigger`` defaults to
+    processing what is available and stopping."""
+    def append(changed: DataFrame, batch_id: int) -> None:
+        (changed.withColumn("batch", F.lit(batch_id).cast("long")).repartition(1)
+         .write.mode("append").parquet(f"{state_dir}/mart"))
+
+    return (totals.writeStream.outputMode("update").foreachBatch(append)
+            .option("checkpointLocation", f"{state_dir}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def _read(spark: SparkSession, state_dir: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest version of every mart row."""
+    rows = read_if_present(spark, f"{state_dir}/mart", f"{schema}, batch long")
+    if rows is None:
+        raise ValueError(f"no mart under {state_dir}: the stream has finished no batch")
+    columns = [c for c in rows.columns if c != "batch"]
+    values = F.struct(*(c for c in columns if c not in keys))
+    return (rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("newest"))
+            .select(*keys, "newest.*").select(*columns))
 
 
 def start_mrr_daily(spark: SparkSession, payments: DataFrame, subscriptions: DataFrame,
                     state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start keeping ``<state_dir>/mart`` equal to the daily revenue mart of
-    every payment the stream has delivered. ``trigger`` defaults to
-    processing what is available and stopping."""
-    return _run(payments, lambda df, bid: update_mrr_daily(spark, df, subscriptions, state_dir, bid),
-                state_dir, trigger)
+    """Start keeping the daily revenue mart of every payment that the stream
+    has delivered; ``read_mrr_daily`` reads it. A payment whose subscription
+    isn't in ``subscriptions`` when it arrives never counts."""
+    plans = subscriptions.select("subscription_id", "plan_type")
+    totals = (_look_up(_amounts_and_payers(payments, "date"), plans)
+              .groupBy("date", "plan_type")
+              .agg(F.sum("payers").alias("paying_subscriptions"), F.sum("net_amount").alias("daily_revenue"),
+                   (F.sum("net_amount") / F.sum("paid_rows")).alias("arpu")))
+    return _keep(totals, state_dir, trigger)
 
 
 def start_revenue_by_country(spark: SparkSession, payments: DataFrame, subscriptions: DataFrame,
                              users: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start keeping ``<state_dir>/mart`` equal to the country mart."""
-    return _run(payments,
-                lambda df, bid: update_revenue_by_country(spark, df, subscriptions, users, state_dir, bid),
-                state_dir, trigger)
+    """Start keeping the country mart; ``read_revenue_by_country`` reads it.
+    A user with two versions counts its revenue twice, as in the full build."""
+    countries = (subscriptions.select("subscription_id", "user_id").join(marts.user_countries(users), "user_id")
+                 .select("subscription_id", "country", "versions"))
+    totals = (_look_up(_amounts_and_payers(payments, "month"), countries)
+              .groupBy("country", "month")
+              .agg(F.sum(F.col("net_amount") * F.col("versions")).alias("revenue"),
+                   F.sum("payers").alias("active_subscriptions")))
+    return _keep(totals, state_dir, trigger)
 
 
 def start_daily_activity(spark: SparkSession, users: DataFrame, subscriptions: DataFrame,
                          payments: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start keeping the daily activity counts of the three streams.
-
-    This one runs on Spark's own streaming state: tagged (date, kind, id)
-    events are deduplicated by the state store, so a repeated row never
-    counts twice however late it comes, and a streaming aggregation counts
-    them per day in complete mode. Its whole result (one row per day) is
-    published by every trigger as a new committed version, read with
-    ``read_daily_activity``.
-    """
-    events = activity_events(users, subscriptions, payments)
-    counts = billing.activity_counts(events.dropDuplicates(["date", "kind", "id"]))
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        attempt = new_attempt()
-        df.write.mode("errorifexists").parquet(f"{state_dir}/activity/batch={batch_id}/attempt={attempt}")
-        record_commit(spark, state_dir, batch_id, attempt, [])
-
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", f"{state_dir}/checkpoint")
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    """Start keeping the daily activity counts of the three streams;
+    ``read_daily_activity`` reads them. A repeated row never counts twice,
+    however late it comes."""
+    events = billing.activity_events(users, subscriptions, payments)
+    return _keep(billing.activity_counts(events.dropDuplicates(["date", "kind", "id"])), state_dir, trigger)
 
 
 def read_mrr_daily(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_mart(spark, state_dir, MRR_SCHEMA)
+    return _read(spark, state_dir, MRR_SCHEMA, ["date", "plan_type"])
 
 
 def read_revenue_by_country(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_mart(spark, state_dir, COUNTRY_SCHEMA)
+    return _read(spark, state_dir, COUNTRY_SCHEMA, ["country", "month"])
 
 
 def read_daily_activity(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest committed version of the daily activity counts."""
-    latest = last_committed(spark, state_dir)
-    if latest is None:
-        raise ValueError(f"no committed batch under {state_dir}")
-    return (spark.read.parquet(f"{state_dir}/activity/batch={latest[0]}/attempt={latest[1]}")
-            .select(*ACTIVITY_COLUMNS))
+    return _read(spark, state_dir, ACTIVITY_SCHEMA, ["date"])

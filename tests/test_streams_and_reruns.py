@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -41,21 +42,31 @@ def test_payment_stream_with_late_rows_and_restart(spark, data_root, scratch):
     assert same_rows(got, want)
 
 
-def test_compaction_keeps_results_exact(spark, data_root, scratch):
+def _forget_last_batch(checkpoint):
+    """Leaves the checkpoint as it is when a stream stops after writing a batch and before noting that it is done."""
+    commits = [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()]
+    last = max(commits, key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_batch_repeated_after_a_stop_counts_once(spark, data_root, scratch):
     t = SourceTables(spark, f"{data_root}/odd")
-    pays, state = t.payments, f"{scratch}/state"
-    def run(batch_id):
-        part = pays.where(F.pmod(F.col("payment_id"), F.lit(5)) == batch_id)
-        stream_marts.update_mrr_daily(spark, part, t.subscriptions, state, batch_id, compact_every=2)
-
-    for batch_id in range(5):
-        run(batch_id)
-        if batch_id in (2, 3):
-            # Retried after a stop, before the next batch: it overwrites its own
-            # records and base and never reads a base of its own.
-            run(batch_id)
-    got = collect(stream_marts.read_mrr_daily(spark, state))
-    assert same_rows(got, collect(marts.mart_mrr_daily(pays, t.subscriptions)))
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    for part in range(3):
+        _land(t.payments.where(F.pmod(F.col("payment_id"), F.lit(3)) == part), f"{landing}/{part}")
+        refresh_mrr_daily(spark, f"{landing}/*", t.subscriptions, state)
+        _forget_last_batch(f"{state}/checkpoint")
+    got = collect(refresh_mrr_daily(spark, f"{landing}/*", t.subscriptions, state))
+    assert same_rows(got, collect(marts.mart_mrr_daily(t.payments, t.subscriptions)))
+
+
+def test_country_stream_with_a_large_lookup(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(stream_marts, "DEFAULT_MAX_BROADCAST_ROWS", 10)
+    tables = f"{data_root}/odd"
+    got = collect(jobs.streaming_revenue_by_country(spark, tables, state_dir=f"{scratch}/s"))
+    assert got and same_rows(got, collect(jobs.mart_revenue_by_country(spark, tables)))
 
 
 def test_activity_from_three_streams(spark, data_root, scratch):
@@ -93,9 +104,9 @@ def test_outcome_stream_loads_each_charge_once(spark, data_root, scratch):
     _land(feed, f"{landing}/a")
     _land(feed.where(F.col("amount") > 20000), f"{landing}/b")
     stream = stream_marts.file_stream(spark, f"{landing}/*", "charge_outcomes", max_files_per_trigger=1)
-    q = stream_ingest.start_charge_outcome_ingest(spark, stream, t.payments, state,
-                                                  now=dt.datetime(2026, 8, 1))
-    q.awaitTermination()
+    for query in stream_ingest.start_charge_outcome_ingest(spark, stream, t.payments, state,
+                                                           now=dt.datetime(2026, 8, 1)):
+        query.awaitTermination()
     rows = stream_ingest.read_ingested(spark, state)
     good, _bad = ingest.split_outcomes(feed)
     assert rows.count() == good.count() == rows.select("charge_ref").distinct().count()
@@ -104,15 +115,37 @@ def test_outcome_stream_loads_each_charge_once(spark, data_root, scratch):
     assert ids[0] > top and len(set(ids)) == len(ids)
     _good, bad = ingest.split_outcomes(feed)
     quarantined = stream_ingest.read_quarantine(spark, state)
-    assert quarantined.select("charge_ref").distinct().count() == bad.count()
+    assert quarantined.count() == quarantined.select("charge_ref").distinct().count() == bad.count()
+
+
+def test_outcome_stream_restarts_with_fresh_ids(spark, data_root, scratch):
+    t = SourceTables(spark, f"{data_root}/odd")
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    half = F.pmod(F.xxhash64("charge_ref"), F.lit(2))
+    for part in range(2):
+        _land(t.charge_outcomes.where(half <= part), f"{landing}/{part}")
+        stream = stream_marts.file_stream(spark, f"{landing}/*", "charge_outcomes")
+        # Payments have grown between the runs, so the second starts from a higher id.
+        payments = t.payments.withColumn("payment_id", F.col("payment_id") + 5000 * part)
+        for query in stream_ingest.start_charge_outcome_ingest(spark, stream, payments, state):
+            query.awaitTermination()
+        if part == 0:
+            _forget_last_batch(f"{state}/checkpoint-ingested")
+    rows = stream_ingest.read_ingested(spark, state)
+    good, _bad = ingest.split_outcomes(t.charge_outcomes)
+    assert rows.count() == rows.select("payment_id").distinct().count() == good.count()
+    assert same_rows(collect(rows.drop("payment_id")), collect(ingest.outcome_to_payment(good)))
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch):
     t = SourceTables(spark, f"{data_root}/odd")
-    state = f"{scratch}/inc"
-    refresh_mrr_daily(spark, t.payments.where(F.col("created_at") <= "2026-07-01"), t.subscriptions, state)
-    refresh_mrr_daily(spark, t.payments, t.subscriptions, state)
-    again = refresh_mrr_daily(spark, t.payments, t.subscriptions, state)
+    landing, state = f"{scratch}/payments", f"{scratch}/inc"
+    early = F.coalesce(F.col("created_at") <= "2026-07-01", F.lit(False))
+    _land(t.payments.where(early), f"{landing}/1")
+    refresh_mrr_daily(spark, f"{landing}/*", t.subscriptions, state)
+    _land(t.payments.where(~early), f"{landing}/2")
+    refresh_mrr_daily(spark, f"{landing}/*", t.subscriptions, state)
+    again = refresh_mrr_daily(spark, f"{landing}/*", t.subscriptions, state)
     assert same_rows(collect(again), collect(marts.mart_mrr_daily(t.payments, t.subscriptions)))
 
 
