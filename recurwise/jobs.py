@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recurwise.operators import (approx, billing, charge_review, cohorts, history, maintenance, marts,
+from recurwise.operators import (approx, billing, charge_review, cohorts, forecast, history, maintenance, marts,
                                  people, quality, reports, risk_model, star, value)
 from recurwise.plans import billing_runs, incremental, ingest, published, refresh, validation
 from recurwise.session import new_work_dir
@@ -24,6 +24,8 @@ from recurwise.sources.warehouse import Warehouse, new_run_id
 from recurwise.sources.tables import SourceTables
 
 EXPORT_DAY = dt.date(2026, 7, 27)
+#: Far enough back for the export to hold what came of the forecast.
+FORECAST_ORIGIN = dt.date(2026, 6, 26)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> SourceTables:
@@ -509,6 +511,12 @@ def revenue_recognition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value.revenue_recognition(t.payments, t.subscriptions)
 
 
+def revenue_forecast(spark: SparkSession, tables_dir: str, origin: dt.date = FORECAST_ORIGIN) -> DataFrame:
+    """Each plan's daily net revenue in the 30 days after ``origin``, forecast from what was known then."""
+    t = _tables(spark, tables_dir)
+    return forecast.revenue_forecast(t.payments, t.subscriptions, t.cancellations, origin)
+
+
 def revenue_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every value that the daily refreshes showed for each day's revenue."""
     t = _tables(spark, tables_dir)

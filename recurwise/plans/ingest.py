@@ -49,22 +49,21 @@ def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _committed_loads(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Rows loaded by every committed run (None before the first commit)."""
+def _committed_rows(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
+    """Rows that every committed run wrote to ``name`` (None before the first commit)."""
     runs = read_if_present(spark, f"{state_dir}/commits", "run_id string")
     if runs is None:
         return None
-    loaded = spark.read.option("basePath", f"{state_dir}/ingested").parquet(f"{state_dir}/ingested")
-    return (loaded.withColumnRenamed("run", "run_id").join(runs, "run_id", "left_semi")
-            .drop("run_id"))
+    rows = spark.read.option("basePath", f"{state_dir}/{name}").parquet(f"{state_dir}/{name}")
+    return rows.withColumnRenamed("run", "run_id").join(runs, "run_id", "left_semi").drop("run_id")
 
 
 def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: DataFrame,
                            now: dt.datetime, state_dir: str, run_id: str) -> DataFrame:
     """Load the outcome feed into payments; returns this run's new rows.
 
-    Charges loaded by an earlier committed run are skipped, so a rerun
-    appends nothing twice. New rows get consecutive ids from one above the
+    Charges loaded or quarantined by an earlier committed run are skipped, so
+    a rerun writes nothing twice. New rows get consecutive ids from one above the
     largest id in payments and in earlier runs, in (payment_date,
     charge_ref) order. The run writes its rows to ``ingested/run=<run_id>``
     and its quarantined charges to ``quarantine/run=<run_id>``, then commits
@@ -75,10 +74,11 @@ def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: D
     """
     good, bad = split_outcomes(outcomes)
     start = payments.agg(F.max("payment_id")).first()[0] or 0
-    loaded = _committed_loads(spark, state_dir)
+    loaded = _committed_rows(spark, state_dir, "ingested")
     if loaded is not None:
         good = good.join(loaded.select("charge_ref"), "charge_ref", "left_anti")
-        bad = bad.join(loaded.select("charge_ref"), "charge_ref", "left_anti")
+        seen = loaded.select("charge_ref").union(_committed_rows(spark, state_dir, "quarantine").select("charge_ref"))
+        bad = bad.join(seen, "charge_ref", "left_anti")
         start = max(start, loaded.agg(F.max("payment_id")).first()[0] or 0)
     rows = outcome_to_payment(good)
     numbered = number_rows(rows, [F.col("payment_date"), F.col("charge_ref")], start=start + 1,
@@ -94,7 +94,7 @@ def ingest_charge_outcomes(spark: SparkSession, outcomes: DataFrame, payments: D
 def payments_with_loads(spark: SparkSession, payments: DataFrame, state_dir: str) -> DataFrame:
     """The payments table followed by the rows of every committed load."""
     columns = schemas.PAYMENTS.fieldNames()
-    loaded = _committed_loads(spark, state_dir)
+    loaded = _committed_rows(spark, state_dir, "ingested")
     payments = payments.select(*columns)
     return payments if loaded is None else payments.unionByName(loaded.select(*columns))
 

@@ -213,5 +213,7 @@ def test_ingest_rerun_appends_nothing(spark, data_root, scratch):
     second = ingest.ingest_charge_outcomes(spark, t.charge_outcomes, t.payments, dt.datetime(2026, 8, 1),
                                            state, "run2")
     assert first.count() > 0 and second.count() == 0
-    reasons = {r[0] for r in spark.read.parquet(f"{state}/quarantine").select("reason").collect()}
+    quarantine = spark.read.parquet(f"{state}/quarantine")
+    assert quarantine.count() == quarantine.select("charge_ref").distinct().count() > 0
+    reasons = {r[0] for r in quarantine.select("reason").collect()}
     assert reasons <= {"unknown_outcome", "bad_payment_date", "missing_subscription"}
