@@ -94,41 +94,43 @@ def byte_set(kind: object, value: object, ignore_case: bool) -> frozenset[int]:
     return ALL_BYTES - found if negated else frozenset(found)
 
 
-def compile_patterns(patterns: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A minimal automaton that looks for any of the patterns anywhere.
+def compile_patterns(patterns: list[bytes], anywhere: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A minimal automaton that looks for all of the patterns at once.
 
     Returns the transition array (states by bytes; the start is state 0) and
-    which states are final: a pattern ends with the byte that led there. Final
-    states have no way on, since a scan stops there.
+    for each state which patterns end with the byte that led there: the sum of
+    ``1 << number`` over them. With ``anywhere`` a match may begin at any byte
+    and the first end of any pattern is final: it has no way on and doesn't tell
+    patterns apart. Without, a match begins at the first byte.
     """
     nfa = _Nfa()
     start = nfa.state()
-    finals = {nfa.add(list(_parser.parse(p)), start) for p in patterns}
-    first = nfa.closure({start})
+    ends = [nfa.add(list(_parser.parse(p)), start) for p in patterns]
+    ended = lambda states: sum(1 << i for i, end in enumerate(ends) if end in states)
+    first, stop = nfa.closure({start}), frozenset(ends)
     # Bytes that no pattern tells apart share a column while states are built.
     kinds: dict[tuple, int] = {}
     sets = list({accepted for edges in nfa.edges for accepted, _ in edges})
     column = [kinds.setdefault(tuple(b in s for s in sets), len(kinds)) for b in range(256)]
     sample = [column.index(k) for k in range(len(kinds))]
 
-    numbers, rows, final = {first: 0}, [], []
+    numbers, rows = {first: 0}, []
     todo = [first]
     for states in todo:
-        final.append(not finals.isdisjoint(states))
         row = []
         for byte in sample:
-            to = frozenset() if final[-1] else nfa.closure({end for s in states for accepted, end in nfa.edges[s] if byte in accepted}) | first
-            if not finals.isdisjoint(to):
-                to = frozenset(finals)  # all hits are alike
-            if to and to not in numbers:
+            to = nfa.closure({end for s in states for accepted, end in nfa.edges[s] if byte in accepted})
+            if anywhere:
+                to = stop if states == stop or ended(to) else to | first
+            if to not in numbers:
                 numbers[to] = len(numbers)
                 todo.append(to)
-            row.append(numbers[to] if to else len(rows))
+            row.append(numbers[to])
         rows.append(row)
-    table, final = np.array(rows), np.array(final)
+    table, final = np.array(rows), np.array([ended(states) for states in todo])
 
     # Minimise: states stay together as long as every byte leads them to the same groups.
-    group = final.astype(int)
+    group = np.unique(final, return_inverse=True)[1]
     while True:
         _, refined = np.unique(np.column_stack([group, group[table]]), axis=0, return_inverse=True)
         refined = refined.reshape(-1)
@@ -141,6 +143,14 @@ def compile_patterns(patterns: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return number[refined[table[member]]][:, column], final[member]
 
 
+def still_possible(table: np.ndarray, final: np.ndarray) -> np.ndarray:
+    """For each state the patterns that end there or can end later, as a sum like ``final``."""
+    possible = final
+    while not np.array_equal(possible, more := possible | np.bitwise_or.reduce(possible[table], axis=1)):
+        possible = more
+    return possible
+
+
 def linked_rows(table: np.ndarray, final: np.ndarray) -> list:
     """The start row of the automaton as linked lists: ``row = row[byte]`` is one step, and a final state is None."""
     rows = [None if f else [] for f in final]

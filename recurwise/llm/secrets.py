@@ -1,9 +1,9 @@
 """Secrets in texts: credentials, access keys, long hexadecimal keys, tokens and private keys.
 
-One automaton of all rules' signs reads each text once. A sign is a pattern
-that every secret of its rule contains, kept short so that the automaton stays
-small. Where the automaton stops, the
-surrounding stretch of characters that secrets can have is searched for the
+All rules are compiled into one deterministic automaton, which reads each text
+once and stops where any rule's pattern ends. The surrounding stretch of
+characters that secrets can have is then read by the same rules' automaton for
+matches from a given byte on, whose states tell the rules apart; it gives the
 exact spans.
 """
 
@@ -17,30 +17,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurwise.llm.automaton import compile_patterns, find_hit, linked_rows
+from recurwise.llm.automaton import compile_patterns, find_hit, linked_rows, still_possible
 from recurwise.llm.tables import row_key
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: matches of ``pattern`` whose ``group`` has at least ``least`` characters."""
+    """A kind of secret: longest matches of ``pattern`` that go on for at least ``least`` characters, counted from the first with which the pattern is complete."""
 
     kind: str
     pattern: bytes
-    group: int
-    least: int
-    sign: bytes
+    least: int = 1
 
 
-_NAMES = rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 BASE_RULES = (
-    Rule("assign", rb"(" + _NAMES + rb")([A-Za-z0-9+/_.=-]+)", 2, 6, _NAMES + rb"[A-Za-z0-9+/_.=-]"),
-    Rule("access", rb"AKIA[A-Z0-9]+", 0, 20, rb"AKIA[A-Z0-9]{2}"),
-    Rule("hex", rb"[0-9a-f]+", 0, 24, rb"[0-9a-f]{12}"),
+    Rule("assign", rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""", 6),
+    Rule("access", rb"AKIA[A-Z0-9]+", 16),
+    Rule("hex", rb"[0-9a-f]{24,}"),
 )
 MORE_RULES = (
-    Rule("github", rb"gh[pousr]_[A-Za-z0-9]+", 0, 40, rb"gh[pousr]_[A-Za-z0-9]{2}"),
-    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, rb"-----BEGIN "),
+    Rule("github", rb"gh[pousr]_[A-Za-z0-9]+", 36),
+    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 #: Every character that a match of the rules can have.
 STRETCH = rb"""[A-Za-z0-9+/_.=:"'\x20-]"""
@@ -49,11 +46,40 @@ Span = tuple[int, int, int]
 
 
 def span_finder(rules: tuple[Rule, ...]) -> Callable[[bytes], list[Span]]:
-    """A function that lists (start, number of the rule, end) of a UTF-8 text's secrets, in characters and in order."""
-    start = linked_rows(*compile_patterns([r.sign for r in rules]))
-    patterns = [re.compile(r.pattern) for r in rules]
+    """A function that lists (start, number of the rule, end) of a UTF-8 text's secrets, in characters and in order.
+
+    Matches of one rule are leftmost and don't overlap; one that is too short still takes its characters.
+    """
+    patterns = [r.pattern for r in rules]
+    start = linked_rows(*compile_patterns(patterns))
+    table, final = compile_patterns(patterns, anywhere=False)
+    steps, ended, possible = table.tolist(), final.tolist(), still_possible(table, final).tolist()
     stretch, inside = re.compile(STRETCH + rb"*"), {b for b in range(256) if re.fullmatch(STRETCH, bytes([b]))}
 
+    def matches(text: bytes, begin: int, end: int) -> Iterator[Span]:
+        free = [begin] * len(rules)  # where each rule's next match may begin
+        wanted, until = 0, begin  # the rules that may begin a match, up to the next one that joins them
+        for at in range(begin, end):
+            if at == until:
+                wanted = sum(1 << n for n, since in enumerate(free) if since <= at)
+                until = min((since for since in free if since > at), default=end)
+            state = steps[0][text[at]]
+            if not possible[state] & wanted:
+                continue
+            first, last, to = {}, {}, at + 1
+            while possible[state] & wanted:
+                if hits := ended[state] & wanted:
+                    first.setdefault(hits, to)
+                    last[hits] = to
+                if to == end:
+                    break
+                state, to = steps[state][text[to]], to + 1
+            for n, rule in enumerate(rules):
+                if stops := [last[hits] for hits in last if hits >> n & 1]:
+                    free[n], until = max(stops), at + 1
+                    if free[n] - min(first[hits] for hits in first if hits >> n & 1) + 1 >= rule.least:
+                        yield at, n, free[n]
+
     def find(text: bytes) -> list[Span]:
         spans, done, chars = [], 0, 0
         while (hit := find_hit(start, text, done)) >= 0:
@@ -61,10 +87,7 @@ def span_finder(rules: tuple[Rule, ...]) -> Callable[[bytes], list[Span]]:
             while begin > done and text[begin - 1] in inside:
                 begin -= 1
             chars += len(text[done:begin].decode())
-            for number, (rule, pattern) in enumerate(zip(rules, patterns, strict=True)):
-                for m in pattern.finditer(text, begin, end):
-                    if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                        spans.append((chars + m.start() - begin, number, chars + m.end() - begin))
+            spans += [(chars + a - begin, n, chars + b - begin) for a, n, b in matches(text, begin, end)]
             chars, done = chars + end - begin, end
         return sorted(spans)
 

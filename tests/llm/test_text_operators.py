@@ -212,6 +212,29 @@ def test_secret_spans(spark):
     assert got == {1: [("assign", 2, 18), ("access", 20, 40)], 2: [], 3: [], 4: [("hex", 21, 45)], 5: [("assign", 100_000, 100_013)]}
 
 
+def test_secret_spans_equal_a_search_rule_by_rule():
+    # Made-up credentials, cut and joined at random.
+    plain = {
+        "assign": (rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+        "access": (rb"AKIA[A-Z0-9]+", 0, 20),
+        "hex": (rb"[0-9a-f]+", 0, 24),
+        "github": (rb"gh[pousr]_[A-Za-z0-9]+", 0, 40),
+        "private_key": (rb"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    }
+    pieces = ["token", "Secret", "api_key", "passwd", "=", ": ", " ", '"', "'", "AKIA", "A1B2C3D4E5", "0f3a" * 3, "ghp_", "x9" * 9, "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "\n", "é", ", "]
+    rules, rng, n_found = secrets.BASE_RULES + secrets.MORE_RULES, random.Random(11), 0
+    find = secrets.span_finder(rules)
+    for _ in range(4000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(14)))
+        want = []
+        for number, rule in enumerate(rules):
+            pattern, group, least = plain[rule.kind]
+            want += [(m.start(), number, m.end()) for m in re.finditer(pattern.decode(), text) if m.end(group) - m.start(group) >= least]
+        assert find(text.encode()) == sorted(want), text
+        n_found += len(want)
+    assert n_found > 300
+
+
 def test_surrogates_keep_identity_and_layout(spark, docs, no_docs):
     rows = [(1, "Mail jo.5@corp.com or +1 (202) 555-0143."), (2, "JO.5@CORP.COM, +1 202 555 0143 and 10.0.0.7"), (3, "Herr Schmidt, Frau Schmidt"), (4, None), (5, "nothing 12")]
     df = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, edits string")
