@@ -300,7 +300,10 @@ def pairs_apart(shared: DataFrame, sketched: DataFrame, components: DataFrame, s
     sides = ["set_id", "component", "n", "bits"]
     queries = rows.where("component <> main").select("hub", dealt("query_blocks").alias("x"), each("blocks").alias("y"), *sides, F.lit(True).alias("query"))
     others = rows.select("hub", each("query_blocks").alias("x"), dealt("blocks").alias("y"), *sides, F.lit(False).alias("query"))
-    return queries.union(others).groupBy("hub", "x", "y").applyInPandas(lambda block: _compare_block(block, spanning), "a long, b long").distinct()
+    # Blocks are small but slow to compare: with a stated number of partitions, adaptive execution doesn't merge them into a few tasks.
+    tasks = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt_blocks = queries.union(others).repartition(tasks, "hub", "x", "y")
+    return dealt_blocks.groupBy("hub", "x", "y").applyInPandas(lambda block: _compare_block(block, spanning), "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
