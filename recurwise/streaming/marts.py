@@ -7,7 +7,7 @@ state store of the stream, so a restart resumes where it stopped, and a row is
 never too late to count.
 
 A running aggregation can add amounts but not count distinct subscriptions.
-Each payment therefore enters twice: once with its amount, and once as a payer
+Payments therefore enter twice: once with their amounts, and once as payers
 that streaming deduplication lets through only the first time its period
 shows it. Both meet in one aggregation, which emits just the mart rows that a
 batch changed. These are appended with their batch number, and readers take
@@ -17,6 +17,9 @@ values again, which changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,9 +35,6 @@ COUNTRY_SCHEMA = "country string, month date, revenue long, active_subscriptions
 ACTIVITY_SCHEMA = ("date date, new_users long, new_subscriptions long, cancellations long, "
                    "payment_attempts long")
 
-#: Parts into which the payments of one subscription are dealt, so that a busy one doesn't fill one task.
-SLICES = 16
-
 
 def file_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,25 +51,36 @@ def file_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str
 
 def _look_up(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """``rows`` joined to ``lookup`` on subscription_id: by broadcast if the
-    lookup is small, else with a copy of it for each slice of the rows."""
-    if lookup.limit(DEFAULT_MAX_BROADCAST_ROWS + 1).count() <= DEFAULT_MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), "subscription_id")
-    slices = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))
-    return rows.join(lookup.withColumn("slice", slices), ["subscription_id", "slice"])
+    lookup has few rows, else by a shuffle. Spark's own choice goes by file
+    size, and compressed files of a few megabytes can hold millions of rows,
+    too many to gather on the driver for every batch."""
+    few = lookup.limit(DEFAULT_MAX_BROADCAST_ROWS + 1).count() <= DEFAULT_MAX_BROADCAST_ROWS
+    return rows.join(lookup.hint("broadcast" if few else "merge"), "subscription_id")
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        period = batch.schema.names[0]
+        sums = pa.Table.from_batches([batch]).group_by([period, "subscription_id"]).aggregate(
+            [("net_amount", "sum"), ([], "count_all")])
+        yield from (sums.select([period, "subscription_id", "net_amount_sum", "count_all"])
+                    .rename_columns([period, "subscription_id", "net_amount", "paid_rows"]).to_batches())
 
 
 def _amounts_and_payers(payments: DataFrame, period: str) -> DataFrame:
-    """Successful payments as rows to add up: each payment with ``net`` and
-    ``paid_rows`` 1, and each (period, subscription) once with ``payers`` 1."""
+    """Successful payments as rows to add up: their ``net_amount`` and number
+    (``paid_rows``), and each (period, subscription) once with ``payers`` 1.
+
+    Payments of one subscription are first added up within each piece of the
+    input, so that a busy subscription doesn't fill one task of the join."""
     date = F.col("payment_date")
-    paid = (marts.successful_payments(payments, "payment_id")
+    paid = (marts.successful_payments(payments)
             .select((date if period == "date" else month_start("payment_date")).alias(period), "subscription_id",
-                    "net_amount", F.pmod("payment_id", F.lit(SLICES)).alias("slice")))
-    amounts = paid.select("*", F.lit(1).alias("paid_rows"), F.lit(0).alias("payers"))
-    first = (paid.dropDuplicates([period, "subscription_id", "slice"])
-             .dropDuplicates([period, "subscription_id"])
-             .withColumn("net_amount", F.lit(0).cast("long")))
-    return amounts.unionByName(first.select("*", F.lit(0).alias("paid_rows"), F.lit(1).alias("payers")))
+                    F.col("net_amount").cast("long"))
+            .mapInArrow(_added_up, f"{period} date, subscription_id long, net_amount long, paid_rows long"))
+    none = F.lit(0).cast("long")
+    first = paid.dropDuplicates([period, "subscription_id"]).withColumns({"net_amount": none, "paid_rows": none})
+    return paid.withColumn("payers", F.lit(0)).unionByName(first.withColumn("payers", F.lit(1)))
 
 
 def _keep(totals: DataFrame, state_dir: str, trigger: dict | None) -> StreamingQuery:

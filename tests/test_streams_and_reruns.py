@@ -17,6 +17,7 @@ from recurwise.streaming import ingest as stream_ingest
 from recurwise.streaming import marts as stream_marts
 from recurwise.operators import star
 from tests.helpers import collect, same_rows
+from tests.test_plan_shapes import physical_plan
 
 
 def _land(df, path):
@@ -62,6 +63,15 @@ def test_batch_repeated_after_a_stop_counts_once(spark, data_root, scratch):
     assert same_rows(got, collect(marts.mart_mrr_daily(t.payments, t.subscriptions)))
 
 
+def test_lookup_of_many_rows_in_a_small_file_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(stream_marts, "DEFAULT_MAX_BROADCAST_ROWS", 10)
+    payments = spark.createDataFrame([(5, 0), (99, 1)], "subscription_id long, slice int")
+    subscriptions = spark.range(20).select(F.col("id").alias("subscription_id"), F.lit("Pro").alias("plan_type"))
+    joined = stream_marts._look_up(payments, subscriptions)
+    assert [r.subscription_id for r in joined.collect()] == [5]
+    assert "Broadcast" not in physical_plan(joined)
+
+
 def test_country_stream_with_a_large_lookup(spark, data_root, scratch, monkeypatch):
     monkeypatch.setattr(stream_marts, "DEFAULT_MAX_BROADCAST_ROWS", 10)
     tables = f"{data_root}/odd"
