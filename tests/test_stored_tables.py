@@ -54,8 +54,10 @@ def test_month_of_unknown_subscriptions_has_no_rows_and_no_error(spark, tmp_path
     values = dict(zip(("payment_id", "subscription_id", "amount", "payment_date", "status", "is_refund", "created_at"), payment, strict=True))
     payments = spark.range(1).select(*(F.lit(values.get(n)).cast(t).alias(n) for n, t in types.items()))
     subscriptions = spark.createDataFrame([], schemas.SUBSCRIPTIONS)
-    stream_marts.update_mrr_daily(spark, payments, subscriptions, str(tmp_path), 0)
-    assert stream_marts.read_mrr_daily(spark, str(tmp_path)).collect() == []
+    payments.write.parquet(f"{tmp_path}/payments")
+    stream = stream_marts.file_stream(spark, f"{tmp_path}/payments", "payments")
+    stream_marts.start_mrr_daily(spark, stream, subscriptions, f"{tmp_path}/state").awaitTermination()
+    assert stream_marts.read_mrr_daily(spark, f"{tmp_path}/state").collect() == []
 
 
 def test_only_a_missing_path_counts_as_absent(spark, tmp_path):

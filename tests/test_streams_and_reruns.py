@@ -72,6 +72,24 @@ def test_lookup_of_many_rows_in_a_small_file_is_not_broadcast(spark, monkeypatch
     assert "Broadcast" not in physical_plan(joined)
 
 
+def test_revenue_stream_joins_many_subscriptions_by_shuffle(spark, data_root, scratch, monkeypatch, capsys):
+    monkeypatch.setattr(stream_marts, "DEFAULT_MAX_BROADCAST_ROWS", 10)
+    t = SourceTables(spark, f"{data_root}/odd")
+    # One subscription pays many times a day, some of it in refunds.
+    busy = t.payments.where("status = 'success' and subscription_id is not null").limit(1).crossJoin(spark.range(500))
+    payments = t.payments.unionByName(busy.withColumn("refund_flag", F.col("id") % 5 == 0).drop("id"))
+    _land(payments, f"{scratch}/landing")
+    stream = stream_marts.file_stream(spark, f"{scratch}/landing", "payments")
+    query = stream_marts.start_mrr_daily(spark, stream, t.subscriptions, f"{scratch}/state")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    landed = spark.read.parquet(f"{scratch}/landing")
+    assert same_rows(collect(stream_marts.read_mrr_daily(spark, f"{scratch}/state")),
+                     collect(marts.mart_mrr_daily(landed, t.subscriptions)))
+
+
 def test_country_stream_with_a_large_lookup(spark, data_root, scratch, monkeypatch):
     monkeypatch.setattr(stream_marts, "DEFAULT_MAX_BROADCAST_ROWS", 10)
     tables = f"{data_root}/odd"
