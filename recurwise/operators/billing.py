@@ -21,6 +21,9 @@ from recurwise.operators.maintenance import number_rows
 
 CHARGE_COLUMNS = ["subscription_id", "payment_date", "amount", "charge_type"]
 
+#: Kinds of daily activity: signups of users, starts of subscriptions, cancellations and payment attempts.
+KINDS = "uscp"
+
 
 def cancellation_eligible(subscriptions: DataFrame, day: dt.date, min_days: int = 30) -> DataFrame:
     """Subscriptions a cancellation run on ``day`` may draw from: status
@@ -171,10 +174,29 @@ def daily_activity(users: DataFrame, subscriptions: DataFrame, payments: DataFra
     attempts (failures included), each a distinct count of ids, so repeated
     rows never inflate it. Days with no activity have no row.
 
-    The sources are tagged and unioned, reduced to distinct (date, kind, id)
-    with map-side partial aggregation, then counted per day.
+    The sources are tagged and unioned, reduced to distinct ids per day and
+    kind with map-side partial aggregation, then counted per day.
+    """
+    ids = ids_by_day(activity_events(users, subscriptions, payments, cancellations_from))
+    count = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == KINDS.index(kind), F.bit_count("ids"))), F.lit(0).cast("long"))
+    return (ids.groupBy("date")
+            .agg(count("u").alias("new_users"), count("s").alias("new_subscriptions"),
+                 count("c").alias("cancellations"), count("p").alias("payment_attempts")))
+
+
+def ids_by_day(events: DataFrame) -> DataFrame:
+    """The distinct ids of each day and kind, as (date, kind, ids) rows of up
+    to 64 neighbouring ids, one for each bit of ``ids``; ``kind`` is a
+    position in ``KINDS``.
+
+    Ids handed out in order share rows, so that the hash tables of the
+    aggregation stay small. Ids in no order need a row each, as many as
+    ``distinct`` does and no larger: block and kind share a column for that.
     """
-    return activity_counts(activity_events(users, subscriptions, payments, cancellations_from).distinct())
+    kind = F.instr(F.lit(KINDS), F.col("kind")) - 1
+    block = (F.shiftright("id", 6) * len(KINDS) + kind).alias("block")
+    return (events.groupBy("date", block).agg(F.bit_or(F.expr("shiftleft(1L, cast(id & 63 as int))")).alias("ids"))
+            .select("date", F.pmod("block", F.lit(len(KINDS))).alias("kind"), "ids"))
 
 
 def activity_events(users: DataFrame, subscriptions: DataFrame, payments: DataFrame,

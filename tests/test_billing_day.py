@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from recurwise import schemas
-from recurwise.operators import star
+from recurwise.operators import billing, star
 from recurwise.plans.billing_runs import (apply_requests_in_range, billing_day, charges_for_day,
                                           charges_for_days)
 
@@ -58,3 +60,14 @@ def test_range_matches_day_by_day(spark, scratch):
         one_by_one += [tuple(r) for r in charges_for_day(snapshot, prices, day).collect()]
     assert together == sorted(one_by_one)
     assert (1, DAY, 79000, "renewal") in together and (6, dt.date(2026, 7, 28), 79000, "renewal") in together
+
+
+def test_activity_keeps_ids_handed_out_in_order_in_few_rows(spark):
+    day = dt.date(2026, 7, 1)
+    ids = spark.range(-640, 640).union(spark.range(100))
+    events = ids.select(F.lit(day).alias("date"), F.explode(F.array(*map(F.lit, "uscp"))).alias("kind"), "id")
+    assert billing.ids_by_day(events).count() == 4 * 20
+    users = ids.select(F.lit(day).alias("signup_date"), F.col("id").alias("user_id"))
+    subscriptions = ids.where("id < 3").select(F.lit(day).alias("start_date"), F.when(F.col("id") == 2, F.lit(day)).alias("cancelled_at"), F.col("id").alias("subscription_id"))
+    payments = ids.where("id = 63").select(F.lit(day).alias("payment_date"), F.col("id").alias("payment_id"))
+    assert [tuple(r) for r in billing.daily_activity(users, subscriptions, payments).collect()] == [(day, 1280, 643, 1, 1)]
