@@ -187,9 +187,9 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     hubs = large.groupBy("cell", "class").agg(F.max(F.struct("popularity", "set_id", "n")).alias("h"))
     large = large.join(hubs, ["cell", "class"]).select(F.struct("set_id", "n").alias("a"), F.struct("h.set_id", "h.n").alias("b"))
 
-    ordered = small.union(large.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    similar = ordered.where(F.col("a.set_id") != F.col("b.set_id")).where(F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n"))
-    return similar.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    pairs = small.union(large).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
+    similar = pairs.where("a <> b").where((F.col("n_a") >= SIMILARITY * F.col("n_b")) & (F.col("n_b") >= SIMILARITY * F.col("n_a")))
+    return similar.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _most_different(n: float) -> float:
@@ -249,7 +249,8 @@ def _folded(bits: pd.Series, size: int) -> np.ndarray:
 def _compare_block(block: pd.DataFrame, spanning: bool) -> pd.DataFrame:
     """Pairs of a query and another set of the block, from different components, that may be similar.
 
-    ``spanning``: only as many as would join all that may be similar.
+    ``spanning``: only as many as would join all that may be similar, and
+    first of all those that probably are.
     """
     joined: dict[int, int] = {}
 
@@ -258,24 +259,33 @@ def _compare_block(block: pd.DataFrame, spanning: bool) -> pd.DataFrame:
             x = joined[x]
         return x
 
+    def joining(q: int, others: np.ndarray) -> np.ndarray:
+        new = []
+        for other in others:
+            a, b = root(part[q]), root(part[other])
+            if a != b:
+                joined[a] = b
+                new.append(other)
+        return np.array(new, np.int64)
+
     found, lengths = [np.empty((0, 2), np.int64)], block["bits"].str.len()
     for size in sorted(set(lengths)):
         # Similar sets have sketches of the same length, or one is twice as long.
         near = block[lengths.isin([size, 2 * size])]
         bits, n, ids, part, short = _folded(near["bits"], size), near["n"].to_numpy(), near["set_id"].to_numpy(), near["component"].to_numpy(), (lengths[near.index] == size).to_numpy()
-        held = np.flatnonzero(~near["query"].to_numpy())
+        held, unsure = np.flatnonzero(~near["query"].to_numpy()), []
+        pairs = lambda q, t: np.stack([np.minimum(ids[t], ids[q]), np.maximum(ids[t], ids[q])], axis=1)
         for q in np.flatnonzero(near["query"].to_numpy()):
             t = held[(part[held] != part[q]) & (short[held] | short[q]) & (np.minimum(n[held], n[q]) >= SIMILARITY * np.maximum(n[held], n[q]))]
-            t = t[np.bitwise_count(bits[t] ^ bits[q]).sum(axis=1) <= _most_different(n[t] + n[q])]
+            differ, most = np.bitwise_count(bits[t] ^ bits[q]).sum(axis=1), _most_different(n[t] + n[q])
+            near_by = differ <= most
             if spanning:
-                apart = []
-                for other in t:
-                    a, b = root(part[q]), root(part[other])
-                    if a != b:
-                        joined[a] = b
-                        apart.append(other)
-                t = np.array(apart, np.int64)
-            found.append(np.stack([np.minimum(ids[t], ids[q]), np.maximum(ids[t], ids[q])], axis=1))
+                likely = differ <= 4 * size * -np.expm1(-most / (4 * size))  # as many bits as ``most`` shingles flip on average
+                unsure.append((q, t[near_by & ~likely]))
+                found.append(pairs(q, joining(q, t[likely])))
+            else:
+                found.append(pairs(q, t[near_by]))
+        found += [pairs(q, joining(q, t)) for q, t in unsure]
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
@@ -320,14 +330,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = shared_cells(sketched)
     links = verified_links(docs, sketched, cut_lineage(sketch_filter(candidate_pairs(shared), sketched)))
     components = connected_components(links)
-    # Few pairs first join large groups; then all pairs that are still apart are looked at.
+    # Few pairs first join large groups. If some of them aren't similar, all pairs that are still apart are looked at.
     for spanning in (True, False):
         pairs = cut_lineage(pairs_apart(shared, sketched, components, spanning))
-        if pairs.isEmpty():
+        n_pairs = pairs.count()
+        if n_pairs == 0:
             break
         more = verified_links(docs, sketched, pairs)
-        if not more.isEmpty():
+        n_more = more.count()
+        if n_more > 0:
             components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+        if n_more == n_pairs:
+            break
     # Copies come down to one row for each set before sets meet their groups.
     sets = sketched.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
     sets = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "lowest", F.coalesce("component", "set_id").alias("group"))

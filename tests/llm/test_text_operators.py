@@ -10,11 +10,13 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from recurwise.llm import decontamination, near_duplicates, passages, quality_rules, secrets, source_mix, surrogates, toxicity, url_rules
 from recurwise.llm.automaton import compile_patterns, find_hit, linked_rows
 from recurwise.llm.chat_format import format_chats
+from recurwise.operators import components
 from recurwise.operators.components import connected_components
 
 DOCS = "doc_id long, text string, source string, row_key long, count string, size string"
@@ -92,6 +94,28 @@ def test_pages_from_frequent_phrases_are_linked(spark, monkeypatch):
     assert dict(map(tuple, got)) == dict(enumerate(group))
 
 
+def test_probable_links_join_sets_before_doubtful_ones():
+    shingles_from = lambda start: np.arange(start, start + 400, dtype=np.uint64)
+    sets = {1: shingles_from(0), 2: shingles_from(61), 3: shingles_from(30)}
+    bits = {i: near_duplicates.parity_bits(s) for i, s in sets.items()}
+    # 1 and 2 aren't similar, but their sketches can't rule it out.
+    assert 103 <= near_duplicates.least_difference(bits[1], bits[2]) <= 114
+    rows = [(i, i, 400, bits[i], query) for query, ids in ((True, (1, 3)), (False, (1, 2, 3))) for i in ids]
+    block = pd.DataFrame(rows, columns=["set_id", "component", "n", "bits", "query"])
+    pairs = near_duplicates._compare_block(block, spanning=True)
+    assert sorted(map(tuple, pairs.to_numpy().tolist())) == [(1, 3), (2, 3)]
+    pairs = near_duplicates._compare_block(block, spanning=False)
+    assert set(map(tuple, pairs.to_numpy().tolist())) == {(1, 2), (1, 3), (2, 3)}
+
+
+def test_links_that_are_stars_take_no_pass(spark, monkeypatch):
+    stored, store = [], components._stored
+    monkeypatch.setattr(components, "_stored", lambda df: stored.append(df) or store(df))
+    links = spark.createDataFrame([(1, 2), (3, 1), (7, 8)], "a long, b long")
+    assert sorted(map(tuple, connected_components(links).collect())) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)]
+    assert len(stored) == 1
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
